@@ -153,7 +153,8 @@ def run_stages(source: DataFrame, stages: Sequence[Stage]) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run caller-written Spark SQL over the named DataFrames."""
+    """Run caller-written Spark SQL over the named DataFrames, which the
+    text references as ``{name}``."""
     return spark.sql(query, **tables)
 
 

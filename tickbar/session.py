@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -34,22 +35,24 @@ def build_session(master: str | None = None, app_name: str = "tickbar",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, stream state and job tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or
-    set with ``SparkContext.setCheckpointDir``), which every executor can
-    reach.  Only when neither is set, as in a local test session, a fresh
-    folder is made and registered so that ``DataFrame.checkpoint`` works.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
+    every executor can reach and which outlives one application, so a
+    restarted stream finds its checkpoint there.  Only when it is unset, as
+    in a local test session, a fresh folder is made and registered.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         configured = tempfile.mkdtemp(prefix="tickbar-work-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
