@@ -10,6 +10,7 @@ that one row per symbol reaches Python, where a 5×5 system is solved.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from tickbar.functions.timecols import utc_date
 from tickbar.operators.ordering import null_safe_join, with_next, with_position
 from tickbar.schemas import FEATURES
+from tickbar.session import ship_package
 
 TEST_FRACTION = 0.2
 
@@ -43,7 +45,8 @@ def chronological_split(labelled: DataFrame, test_fraction: float = TEST_FRACTIO
     positioned = with_position(labelled, ["symbol"], ["ts"], utc_date("ts"), name="_pos")
     totals = labelled.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     joined = null_safe_join(positioned, totals, ["symbol"])
-    n_test = F.ceil(F.col("_n") * F.lit(test_fraction))
+    # Exact decimal arithmetic: ceil(0.2 * 15) is 3, not 4 as in binary floating point.
+    n_test = F.ceil(F.col("_n") * F.lit(Decimal(str(test_fraction))))
     split = F.when(F.col("_pos") > F.col("_n") - n_test, "test").otherwise("train")
     return joined.withColumn("split", split).drop("_pos", "_n")
 
@@ -98,6 +101,7 @@ def solve_least_squares(stats: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def fit_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
     """Solve every row of ``sufficient_stats`` output (one per model) with
     ``mapInPandas``: the rows are tiny, the solve is a few microseconds."""
+    ship_package(stats.sparkSession)
     key_fields = [stats.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + [
         T.StructField("features", T.ArrayType(T.StringType())),

@@ -91,3 +91,76 @@ def model_symbols(spark: SparkSession, root: str) -> DataFrame:
     return trained_models(spark, root).select("symbol")
 
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the queries above return; tests compare the two.  A value is
+# "a number" when it is finite or infinite: that excludes NaN without
+# isnan(), which DuckDB may fold away from Parquet statistics.
+_NEWEST_BARS_SQL = """
+newest AS (
+  SELECT symbol, bar_ts AS ts, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, bar_ts ORDER BY fetched_at DESC) AS rn
+    FROM bar_history) WHERE rn = 1),
+complete AS (
+  SELECT * FROM newest
+  WHERE open IS NOT NULL AND (isfinite(open) OR isinf(open))
+    AND high IS NOT NULL AND (isfinite(high) OR isinf(high))
+    AND low IS NOT NULL AND (isfinite(low) OR isinf(low))
+    AND close IS NOT NULL AND (isfinite(close) OR isinf(close))
+    AND volume IS NOT NULL)"""
+
+NORMALIZE_BARS_SQL = f"WITH {_NEWEST_BARS_SQL} SELECT * FROM newest"
+
+DROP_INCOMPLETE_SQL = f"WITH {_NEWEST_BARS_SQL} SELECT * FROM complete"
+
+LABEL_NEXT_CLOSE_SQL = f"""
+WITH {_NEWEST_BARS_SQL},
+labelled AS (SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS target FROM complete)
+SELECT symbol, ts, open, high, low, close, volume, target FROM labelled WHERE target IS NOT NULL"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH {_NEWEST_BARS_SQL},
+labelled AS (SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS target FROM complete),
+numbered AS (
+  SELECT symbol, ts, target, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS pos,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM labelled WHERE target IS NOT NULL)
+SELECT symbol, ts, target, CASE WHEN pos > n - (n + 4) // 5 THEN 'test' ELSE 'train' END AS split
+FROM numbered"""
+
+LATEST_BAR_SQL = f"""
+WITH {_NEWEST_BARS_SQL}
+SELECT symbol, ts, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM complete) WHERE rn = 1"""
+
+BARS_5MIN_FROM_HISTORY_SQL = f"""
+WITH {_NEWEST_BARS_SQL}
+SELECT symbol, to_timestamp((epoch_us(ts) // 300000000) * 300) AS bucket_ts,
+       first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY ts) AS close, sum(volume)::BIGINT AS volume, count(*) AS bars
+FROM complete GROUP BY ALL"""
+
+BAR_HISTORY_REVISIONS_SQL = """
+WITH distinct_rows AS (
+  SELECT symbol, bar_ts, fetched_at, open, high, low, close, volume, count(*) AS copies,
+         (open IS NOT NULL AND (isfinite(open) OR isinf(open)) AND high IS NOT NULL AND (isfinite(high) OR isinf(high))
+          AND low IS NOT NULL AND (isfinite(low) OR isinf(low)) AND close IS NOT NULL AND (isfinite(close) OR isinf(close))
+          AND volume IS NOT NULL) AS complete
+  FROM bar_history GROUP BY symbol, bar_ts, fetched_at, open, high, low, close, volume),
+per_bar AS (
+  SELECT symbol, bar_ts, sum(copies) AS rows_, count(*) AS distinct_rows, count(DISTINCT fetched_at) AS downloads,
+         arg_max(complete, fetched_at) AS newest_complete
+  FROM distinct_rows GROUP BY symbol, bar_ts)
+SELECT symbol, sum(rows_)::BIGINT AS rows, count(*) AS bars, sum(rows_ - distinct_rows)::BIGINT AS repeated_rows,
+       count(*) FILTER (WHERE downloads > 1) AS revised_bars,
+       count(*) FILTER (WHERE NOT newest_complete) AS incomplete_bars,
+       min(bar_ts) AS first_ts, max(bar_ts) AS last_ts
+FROM per_bar GROUP BY symbol"""
+
+SCAN_BARS_SQL = """
+WITH days AS (SELECT DISTINCT symbol, CAST(bar_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM bar_history),
+chosen AS (SELECT symbol, day FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY day DESC) AS rn FROM days) WHERE rn <= 6)
+SELECT h.symbol, h.bar_ts, h.open, h.high, h.low, h.close, h.volume, h.fetched_at
+FROM bar_history h JOIN chosen c ON h.symbol = c.symbol AND CAST(h.bar_ts AT TIME ZONE 'UTC' AS DATE) = c.day"""

@@ -152,3 +152,168 @@ def scalar_answer(spark: SparkSession, root: str, stages: list[AH.Stage] | None
     ]
     result = AH.run_stages(read_predictions(spark, root), stages or default)
     return AH.scalar_answer(result)
+
+
+# Reference SQL (DuckDB) for the queries above; tests compare the two.  A
+# value is "a number" when finite or infinite (NaN excluded without isnan(),
+# which DuckDB may fold away from Parquet statistics).
+_PREDICTIONS_SQL = r"""
+p AS (
+  SELECT _id, symbol,
+         CASE WHEN regexp_matches(trim(timestamp), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+              THEN TRY_CAST(trim(timestamp) AS TIMESTAMPTZ) END AS ts,
+         open, high, low, close, volume, predicted_price
+  FROM prediction_docs),
+timed AS (SELECT * FROM p WHERE ts IS NOT NULL),
+anchors AS (SELECT symbol, max(ts) AS anchor, count(*) AS documents FROM timed GROUP BY symbol)"""
+
+_BARS_SQL = """
+bars AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY _id DESC) AS rn
+  FROM p WHERE ts IS NOT NULL AND symbol IS NOT NULL) WHERE rn = 1),
+nexts AS (SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS next_close FROM bars),
+errs AS (
+  SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, predicted_price - next_close AS err FROM nexts
+  WHERE predicted_price IS NOT NULL AND (isfinite(predicted_price) OR isinf(predicted_price))
+    AND close IS NOT NULL AND (isfinite(close) OR isinf(close))
+    AND next_close IS NOT NULL AND (isfinite(next_close) OR isinf(next_close)))"""
+
+READ_PREDICTIONS_SQL = f"WITH {_PREDICTIONS_SQL} SELECT * FROM p"
+
+LATEST_TIMESTAMP_SQL = f"WITH {_PREDICTIONS_SQL} SELECT * FROM anchors"
+
+TRAILING_WINDOW_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT t._id, t.symbol, t.ts, t.open, t.high, t.low, t.close, t.volume, t.predicted_price
+FROM timed t JOIN anchors a ON t.symbol IS NOT DISTINCT FROM a.symbol
+WHERE t.ts >= a.anchor - INTERVAL 5 MINUTE"""
+
+FRAME_ROW_COUNTS_SQL = f"""
+WITH {_PREDICTIONS_SQL},
+frames(frame_minutes) AS (VALUES (1), (3), (5), (10), (15), (30), (60), (120), (240), (360), (720), (1440),
+                                 (10080), (43200), (525600), (999999))
+SELECT a.symbol, CAST(f.frame_minutes AS INTEGER) AS frame_minutes, count(*) AS documents,
+       count(DISTINCT t.ts) AS bars, min(t.ts) AS first_ts
+FROM anchors a CROSS JOIN frames f
+JOIN timed t ON t.symbol IS NOT DISTINCT FROM a.symbol AND t.ts >= a.anchor - to_minutes(f.frame_minutes)
+GROUP BY a.symbol, f.frame_minutes"""
+
+CANDLESTICK_SERIES_SQL = f"""
+WITH {_PREDICTIONS_SQL},
+w AS (SELECT t.* FROM timed t JOIN anchors a ON t.symbol IS NOT DISTINCT FROM a.symbol
+      WHERE t.ts >= a.anchor - INTERVAL 5 MINUTE)
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY ts, _id) AS INTEGER) AS position,
+       ts, open, high, low, close FROM w"""
+
+SORT_BY_TIME_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT row_number() OVER (ORDER BY ts ASC NULLS LAST, _id) AS position, _id, symbol, ts, close, predicted_price
+FROM p"""
+
+LATEST_INSIGHT_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT symbol, ts, close, predicted_price, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, _id DESC) AS rn FROM timed) WHERE rn = 1"""
+
+INSIGHT_TEXT_SQL = f"""
+WITH {_PREDICTIONS_SQL},
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, _id DESC) AS rn FROM timed) WHERE rn = 1)
+SELECT symbol,
+       'Latest Close: ' || CASE WHEN isfinite(close) OR isinf(close) THEN printf('%.2f', close) ELSE 'nan' END
+       || ' | Predicted Price: '
+       || CASE WHEN isfinite(predicted_price) OR isinf(predicted_price) THEN CAST(predicted_price AS VARCHAR) ELSE 'nan' END
+       || '  ' AS text
+FROM latest"""
+
+PREDICTION_ERROR_BY_SYMBOL_SQL = f"""
+WITH {_PREDICTIONS_SQL}, {_BARS_SQL}
+SELECT symbol, count(*) AS n, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse, avg(err) AS bias,
+       CASE WHEN var_pop(next_close) * count(*) > 0
+            THEN 1 - sum(err * err) / (var_pop(next_close) * count(*)) END AS r2
+FROM errs GROUP BY symbol"""
+
+DIRECTION_HIT_RATE_SQL = f"""
+WITH {_PREDICTIONS_SQL}, {_BARS_SQL}
+SELECT symbol, count(*) AS n, count(*) FILTER (WHERE sign(predicted_price - close) = sign(next_close - close)) AS hits,
+       count(*) FILTER (WHERE sign(predicted_price - close) = sign(next_close - close)) / count(*) AS hit_rate
+FROM errs WHERE predicted_price <> close AND next_close <> close GROUP BY symbol"""
+
+DAILY_ERROR_REPORT_SQL = f"""
+WITH {_PREDICTIONS_SQL}, {_BARS_SQL}
+SELECT symbol, day, count(*) AS n, avg(abs(err)) AS mae, max(abs(err)) AS max_abs_err, avg(err) AS bias
+FROM errs GROUP BY symbol, day"""
+
+ADHOC_FILTER_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT _id, symbol, ts, close, predicted_price, 100.0 * (predicted_price - close) / close AS gap_pct
+FROM p
+WHERE predicted_price IS NOT NULL AND (isfinite(predicted_price) OR isinf(predicted_price))
+  AND close IS NOT NULL AND (isfinite(close) OR isinf(close)) AND close <> 0
+  AND abs(predicted_price - close) > 0.01 * abs(close)"""
+
+ADHOC_DERIVE_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT _id, symbol, ts, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       predicted_price - close AS gap, high - low AS bar_range,
+       CASE WHEN NOT (open IS NOT NULL AND (isfinite(open) OR isinf(open))
+                      AND close IS NOT NULL AND (isfinite(close) OR isinf(close))) THEN NULL
+            WHEN close > open THEN 'up' WHEN close < open THEN 'down' ELSE 'flat' END AS direction
+FROM timed"""
+
+ADHOC_SUMMARY_SQL = f"""
+WITH {_PREDICTIONS_SQL},
+n AS (SELECT *, CASE WHEN isfinite(close) OR isinf(close) THEN close END AS c,
+             CASE WHEN isfinite(predicted_price) OR isinf(predicted_price) THEN predicted_price END AS pp FROM p)
+SELECT count(*) AS documents, count(ts) AS with_time, count(DISTINCT symbol) AS symbols,
+       sum(volume)::BIGINT AS total_volume, avg(c) AS avg_close, min(c) AS min_close, max(c) AS max_close,
+       stddev_samp(c) AS stddev_close, avg(pp) AS avg_predicted
+FROM n"""
+
+ADHOC_GROUP_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT symbol, count(*) AS documents,
+       avg(CASE WHEN isfinite(close) OR isinf(close) THEN close END) AS avg_close,
+       min(CASE WHEN isfinite(low) OR isinf(low) THEN low END) AS min_low,
+       max(CASE WHEN isfinite(high) OR isinf(high) THEN high END) AS max_high,
+       first(close ORDER BY ts, _id) AS first_close, last(close ORDER BY ts, _id) AS last_close,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM timed GROUP BY symbol HAVING count(*) >= 10"""
+
+ADHOC_TIME_ROLLUP_SQL = f"""
+WITH {_PREDICTIONS_SQL}, {_BARS_SQL}
+SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       first(open ORDER BY ts) AS open, max(CASE WHEN isfinite(high) OR isinf(high) THEN high END) AS high,
+       min(CASE WHEN isfinite(low) OR isinf(low) THEN low END) AS low, last(close ORDER BY ts) AS close,
+       sum(volume)::BIGINT AS volume, count(*) AS bars
+FROM bars GROUP BY ALL"""
+
+ADHOC_FREQUENCIES_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT symbol, CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS documents, count(DISTINCT ts) AS bars
+FROM timed GROUP BY ALL"""
+
+ERROR_HISTOGRAM_SQL = f"""
+WITH {_PREDICTIONS_SQL},
+b AS (
+  SELECT CAST(least(greatest(floor(1000 * ((predicted_price - close) / close)), -11), 10) AS INTEGER) AS bucket
+  FROM p
+  WHERE predicted_price IS NOT NULL AND (isfinite(predicted_price) OR isinf(predicted_price))
+    AND close IS NOT NULL AND (isfinite(close) OR isinf(close)) AND close <> 0)
+SELECT bucket, CASE WHEN bucket >= -10 THEN bucket / 1000.0 END AS lower,
+       CASE WHEN bucket <= 9 THEN (bucket + 1) / 1000.0 END AS upper, count(*) AS documents
+FROM b GROUP BY bucket"""
+
+ADHOC_TOP_K_SQL = f"""
+WITH {_PREDICTIONS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY volume DESC, _id) AS INTEGER) AS position, _id, symbol, ts, volume, close
+FROM p WHERE volume IS NOT NULL QUALIFY position <= 10"""
+
+ADHOC_WINDOW_SQL = f"""
+WITH {_PREDICTIONS_SQL}, {_BARS_SQL}
+SELECT symbol, ts, close, lag(close) OVER w AS prev_close, close - lag(close) OVER w AS change,
+       sum(volume) OVER (PARTITION BY symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) ORDER BY ts
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS running_volume,
+       avg(CASE WHEN isfinite(close) OR isinf(close) THEN close END)
+         OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS ma5_close
+FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts)"""

@@ -54,3 +54,42 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the queries above; tests compare the two.
+DEDUPE_TRADES_SQL = "SELECT DISTINCT * FROM trades"
+
+BLOCK_TRADES_SQL = """
+SELECT DISTINCT trade_id, symbol, ts, price, size, venue FROM trades WHERE size >= 10000"""
+
+_TRADE_BARS_SQL = """
+WITH t AS (SELECT DISTINCT trade_id, symbol, ts, seq, price, size FROM trades
+           WHERE price IS NOT NULL AND size IS NOT NULL)
+SELECT symbol, to_timestamp((epoch_us(ts) // {micros}) * {seconds}) AS bar_ts,
+       first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, seq) AS close, sum(size)::BIGINT AS volume, count(*) AS trades
+FROM t GROUP BY ALL"""
+
+TRADES_TO_MINUTE_BARS_SQL = _TRADE_BARS_SQL.format(micros=60_000_000, seconds=60)
+
+TRADES_TO_HOURLY_BARS_SQL = _TRADE_BARS_SQL.format(micros=3_600_000_000, seconds=3600)
+
+LATE_TRADE_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT trade_id, symbol, ts, received_at FROM trades),
+d AS (SELECT *, epoch_us(received_at) - epoch_us(ts) AS delay_us, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM t)
+SELECT symbol, day, count(*) AS trades, count(*) FILTER (WHERE delay_us > 60000000) AS late,
+       floor(max(delay_us) / 1000000.0)::BIGINT AS max_delay_seconds,
+       count(*) FILTER (WHERE delay_us > 60000000) / count(*) AS late_share
+FROM d GROUP BY symbol, day"""
+
+PREVIEW_LATEST_TRADES_SQL = """
+WITH t AS (SELECT DISTINCT trade_id, symbol, ts, price, size, received_at FROM trades)
+SELECT CAST(row_number() OVER (ORDER BY received_at DESC, trade_id DESC) AS INTEGER) AS position,
+       trade_id, symbol, ts, price, size, received_at
+FROM t QUALIFY position <= 20"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'trades' AS table_name, count(*) AS rows, count(DISTINCT trade_id) AS distinct_records FROM trades
+UNION ALL SELECT 'bar_history', count(*), (SELECT count(*) FROM (SELECT DISTINCT symbol, bar_ts FROM bar_history)) FROM bar_history
+UNION ALL SELECT 'bar_messages', count(*), (SELECT count(*) FROM (SELECT DISTINCT "partition", "offset" FROM bar_messages)) FROM bar_messages
+UNION ALL SELECT 'prediction_docs', count(*), count(DISTINCT _id) FROM prediction_docs"""
