@@ -12,20 +12,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _missing(c: Column) -> Column:
-    return c.isNull() | F.isnan(c)
+def _fixed_udf(places: int):
+    @F.pandas_udf(T.StringType())
+    def fixed(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: "nan" if v is None or v != v else f"{float(v):.{places}f}")
+
+    return fixed
 
 
 def fixed_decimals(c, places: int) -> Column:
     """``c`` with exactly ``places`` decimals, rounded half to even from the
-    exact binary value (227.125 gives 227.12); NULL and NaN give ``nan``.
+    exact binary value (227.125 gives 227.12, 0.00005 gives 0.0001);
+    NULL and NaN give ``nan``.
 
-    ``format_number`` with a plain pattern rounds the exact binary value,
-    unlike ``format_string``, which rounds half up.
+    Spark's ``format_number`` and ``bround`` round the shortest decimal
+    rendering instead of the binary value, and ``format_string`` rounds
+    half up, so this small helper runs in Python.  It is only applied to
+    one row per symbol.
     """
-    x = _col(c)
-    pattern = "0." + "0" * places if places > 0 else "0"
-    return F.when(_missing(x), F.lit("nan")).otherwise(F.call_function("format_number", x, F.lit(pattern)))
+    return _fixed_udf(places)(_col(c))
 
 
 @F.pandas_udf(T.StringType())
