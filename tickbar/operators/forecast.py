@@ -19,21 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbar.functions.timecols import utc_date
-from tickbar.operators.ordering import null_safe_join, with_next, with_position
+from tickbar.operators.ordering import SEGMENT, null_safe_join, with_next, with_position
 from tickbar.schemas import FEATURES
-from tickbar.session import ship_package
+from tickbar.session import ship_package, work_dir
 
 TEST_FRACTION = 0.2
 
 
-def label_next_close(bars: DataFrame) -> DataFrame:
+def label_next_close(bars: DataFrame, keep_segment: bool = False) -> DataFrame:
     """Each bar with the close of its symbol's next bar as ``target``; the
     last bar of a symbol has none and is left out.  Gaps, nights and
     weekends are crossed: the next bar is the next row, not the next minute."""
     labelled = with_next(bars.select("symbol", "ts", *FEATURES), ["symbol"], ["ts"], utc_date("ts"),
-                         ["close"], prefix="_next_")
+                         ["close"], prefix="_next_", keep_segment=keep_segment)
+    extra = [SEGMENT] if keep_segment else []
     return (labelled.where(F.col("_next_close").isNotNull())
-            .select("symbol", "ts", *FEATURES, F.col("_next_close").alias("target")))
+            .select("symbol", "ts", *FEATURES, F.col("_next_close").alias("target"), *extra))
 
 
 def chronological_split(labelled: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
@@ -42,13 +43,21 @@ def chronological_split(labelled: DataFrame, test_fraction: float = TEST_FRACTIO
     Positions come from per-(symbol, day) numbering plus day offsets, and
     n from the same small count table, so no task holds a whole symbol.
     """
-    positioned = with_position(labelled, ["symbol"], ["ts"], utc_date("ts"), name="_pos")
-    totals = labelled.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    joined = null_safe_join(positioned, totals, ["symbol"])
+    segment = SEGMENT if SEGMENT in labelled.columns else utc_date("ts")
+    positioned = with_position(labelled, ["symbol"], ["ts"], segment, name="_pos", total="_n")
     # Exact decimal arithmetic: ceil(0.2 * 15) is 3, not 4 as in binary floating point.
     n_test = F.ceil(F.col("_n") * F.lit(Decimal(str(test_fraction))))
     split = F.when(F.col("_pos") > F.col("_n") - n_test, "test").otherwise("train")
-    return joined.withColumn("split", split).drop("_pos", "_n")
+    return positioned.withColumn("split", split).drop("_pos", "_n", SEGMENT)
+
+
+def labelled_split(bars: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
+    """Labelled bars with their split, checkpointed to the shared work
+    folder: the fit, the scoring and the evaluation all read it, so it is
+    computed once and its lineage is cut."""
+    work_dir(bars.sparkSession)
+    split = chronological_split(label_next_close(bars, keep_segment=True), test_fraction)
+    return split.drop(SEGMENT).checkpoint(eager=True)
 
 
 def _pair_name(a: str, b: str) -> str:
@@ -155,14 +164,14 @@ def r2_from(target: str = "target", predicted: str = "predicted_price") -> Colum
 def train_models(bars: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """One model row per symbol with train rows: features, weights,
     intercept, n_train, n_test and hold-out r2."""
-    split = chronological_split(label_next_close(bars), test_fraction)
-    return models_from_split(split)
+    return models_from_split(labelled_split(bars, test_fraction))
 
 
 def models_from_split(split: DataFrame) -> DataFrame:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    fits = fit_from_stats(sufficient_stats(train, ["symbol"]), ["symbol"])
+    # One row per symbol, read twice below: materialise it once.
+    fits = fit_from_stats(sufficient_stats(train, ["symbol"]), ["symbol"]).checkpoint(eager=True)
     evaluation = (score(test, fits).groupBy("symbol")
                   .agg(F.count(F.lit(1)).alias("n_test"), r2_from().alias("r2")))
     models = null_safe_join(fits, evaluation, ["symbol"], "left")

@@ -36,7 +36,7 @@ def label_next_close(spark: SparkSession, root: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     """Labelled bars marked train or test: the latest fifth per symbol is test."""
-    split = M.chronological_split(label_next_close(spark, root))
+    split = M.chronological_split(M.label_next_close(drop_incomplete(spark, root), keep_segment=True))
     return split.select("symbol", "ts", "target", "split")
 
 
@@ -47,7 +47,7 @@ def trained_models(spark: SparkSession, root: str) -> DataFrame:
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Test bars with their true next close and the train-split model's prediction."""
-    split = M.chronological_split(label_next_close(spark, root))
+    split = M.labelled_split(drop_incomplete(spark, root))
     test = split.where(F.col("split") == "test")
     fits = M.fit_from_stats(M.sufficient_stats(split.where(F.col("split") == "train"), ["symbol"]), ["symbol"])
     return M.score(test, fits).select("symbol", "ts", "target", "predicted_price")
@@ -55,7 +55,7 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_pooled_next_close(spark: SparkSession, root: str) -> DataFrame:
     """One model fitted over every symbol's train bars together."""
-    return M.pooled_model(M.chronological_split(label_next_close(spark, root)))
+    return M.pooled_model(M.labelled_split(drop_incomplete(spark, root)))
 
 
 def holdout_r2(spark: SparkSession, root: str) -> DataFrame:
