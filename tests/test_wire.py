@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tickbar.functions.wire import decoded_columns, encode_key, encode_value
+from tickbar.functions.wire import decode_frame, encode_key, encode_value
 from tickbar.plans import jobs, topic
 
 UTC = dt.timezone.utc
@@ -18,8 +18,7 @@ GOOD = '{"timestamp":"2024-01-02 14:30:00+00:00","open":1.5,"high":2,"low":1,"cl
 
 def decode(spark, pairs):
     df = spark.createDataFrame(pairs, "key binary, value binary")
-    cols = decoded_columns()
-    return df.select(*[cols[c].alias(c) for c in ["valid", "reason", "symbol", "ts", "open", "close", "volume"]]).collect()
+    return decode_frame(df, keep=[]).select("valid", "reason", "symbol", "ts", "open", "close", "volume").collect()
 
 
 def b(s):
@@ -87,8 +86,11 @@ def test_encode_then_decode_round_trip(spark, bars):
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, open double, high double, low double, close double, volume bigint")
     msgs = df.select("symbol", "ts", "open", "high", "low", "close", "volume",
                      encode_key("symbol").alias("key"), encode_value().alias("value"))
-    cols = decoded_columns()
-    back = msgs.select("*", *[cols[c].alias(f"d_{c}") for c in ["valid", "symbol", "ts", "open", "high", "low", "close", "volume"]])
+    decoded = decode_frame(msgs.withColumnRenamed("symbol", "in_symbol").withColumnRenamed("ts", "in_ts")
+                           .select("in_symbol", "in_ts", *[F.col(c).alias(f"in_{c}") for c in ["open", "high", "low", "close", "volume"]],
+                                   "key", "value"))
+    back = decoded.select(*[F.col(f"in_{c}").alias(c) for c in ["symbol", "ts", "open", "high", "low", "close", "volume"]],
+                          "value", *[F.col(c).alias(f"d_{c}") for c in ["valid", "symbol", "ts", "open", "high", "low", "close", "volume"]])
     for r in back.collect():
         assert r.d_valid
         assert (r.d_symbol, r.d_ts, r.d_open, r.d_high, r.d_low, r.d_close, r.d_volume) == (

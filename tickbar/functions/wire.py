@@ -8,7 +8,7 @@ alone lets NaN, infinities, empty values and unrelated objects through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,50 +60,70 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def decoded_columns(key="key", value="value") -> dict[str, Column]:
-    """Columns that decode one message and judge it.
+def decode_frame(df: DataFrame, key: str = "key", value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Decode and judge every message of ``df``.
 
-    Returns ``valid`` (boolean, never NULL), ``reason`` (NULL when valid,
-    otherwise the first problem found) and the decoded bar fields ``symbol``,
-    ``ts``, ``open``, ``high``, ``low``, ``close``, ``volume`` (NULL on
-    invalid rows).  Use them in one ``select``; Catalyst shares the parse.
+    Adds ``valid`` (never NULL), ``reason`` (NULL when valid, otherwise the
+    first problem found) and the bar fields ``symbol``, ``ts``, ``open``,
+    ``high``, ``low``, ``close``, ``volume`` (NULL on invalid rows) to the
+    columns in ``keep`` (all columns when None).
+
+    The JSON is parsed once per message in its own projection: the checks
+    refer to the parsed struct many times, and Catalyst keeps a projection
+    apart when folding it into the next would repeat an expensive
+    expression.  The text-typed parse that tells a missing field from a
+    mistyped one runs only for invalid messages.
     """
-    k = F.col(key) if isinstance(key, str) else key
-    v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    trimmed = F.trim(text)
-    parsed = F.from_json(text, _TYPED, {"columnNameOfCorruptRecord": _CORRUPT})
-    raw = F.from_json(text, _RAW)
-    symbol = clean_symbol(k)
-    ts = parse_iso_instant(parsed["timestamp"])
-
-    no_fields = F.coalesce(*[parsed[f.name].isNotNull() for f in WIRE_VALUE.fields], F.lit(False))
-    checks: list[tuple[Column, str]] = [
-        (k.isNull(), "missing key"),
-        (F.coalesce(symbol, F.lit("")) == "", "empty key"),
-        (v.isNull(), "missing value"),
-        (trimmed == "", "empty value"),
-        (~(trimmed.startswith("{") & trimmed.endswith("}")), "not a json object"),
-        (parsed.isNull() | (parsed[_CORRUPT].isNotNull() & ~no_fields), "malformed json"),
-        (raw["timestamp"].isNull(), "missing timestamp"),
-        (ts.isNull(), "bad timestamp"),
+    keep = list(df.columns) if keep is None else list(keep)
+    text = F.col(value).cast("string")
+    parsed = df.select(
+        *keep,
+        F.col(key).isNull().alias("_no_key"),
+        clean_symbol(key).alias("_symbol"),
+        F.col(value).isNull().alias("_no_value"),
+        text.alias("_text"),
+        F.trim(text).alias("_trimmed"),
+        F.from_json(text, _TYPED, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_p"))
+    p = F.col("_p")
+    ts = parse_iso_instant(p["timestamp"])
+    any_field = F.coalesce(*[p[f.name].isNotNull() for f in WIRE_VALUE.fields], F.lit(False))
+    structural: list[tuple[Column, str]] = [
+        (F.col("_no_key"), "missing key"),
+        (F.coalesce(F.col("_symbol"), F.lit("")) == "", "empty key"),
+        (F.col("_no_value"), "missing value"),
+        (F.col("_trimmed") == "", "empty value"),
+        (~(F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}")), "not a json object"),
+        (p.isNull() | (p[_CORRUPT].isNotNull() & ~any_field), "malformed json"),
+    ]
+    valid = F.lit(True)
+    for cond, _ in structural:
+        valid = valid & ~F.coalesce(cond, F.lit(True))
+    valid = valid & ts.isNotNull()
+    for name in PRICE_COLUMNS:
+        valid = valid & F.coalesce(_finite(p[name]), F.lit(False))
+    valid = valid & p["volume"].isNotNull()
+    judged = parsed.select("*", F.coalesce(valid, F.lit(False)).alias("valid"), ts.alias("_ts"))
+    raw = F.when(~F.col("valid"), F.from_json(F.col("_text"), _RAW))
+    judged = judged.select("*", raw.alias("_raw"))
+    r = F.col("_raw")
+    checks = structural + [
+        (r["timestamp"].isNull(), "missing timestamp"),
+        (F.col("_ts").isNull(), "bad timestamp"),
     ]
     for name in PRICE_COLUMNS:
         checks += [
-            (raw[name].isNull(), f"missing {name}"),
-            (parsed[name].isNull(), f"{name} not a number"),
-            (~_finite(parsed[name]), f"{name} not finite"),
+            (r[name].isNull(), f"missing {name}"),
+            (p[name].isNull(), f"{name} not a number"),
+            (~_finite(p[name]), f"{name} not finite"),
         ]
     checks += [
-        (raw["volume"].isNull(), "missing volume"),
-        (parsed["volume"].isNull(), "volume not a 64-bit integer"),
+        (r["volume"].isNull(), "missing volume"),
+        (p["volume"].isNull(), "volume not a 64-bit integer"),
     ]
     reason = F.lit(None).cast("string")
     for cond, label in reversed(checks):
         reason = F.when(F.coalesce(cond, F.lit(True)), F.lit(label)).otherwise(reason)
-    valid = reason.isNull()
-
-    out = {"valid": valid, "reason": reason, "symbol": F.when(valid, symbol), "ts": F.when(valid, ts)}
-    for name in PRICE_COLUMNS + ["volume"]:
-        out[name] = F.when(valid, parsed[name])
-    return out
+    v = F.col("valid")
+    out = [F.when(v, F.col("_symbol")).alias("symbol"), F.when(v, F.col("_ts")).alias("ts")]
+    out += [F.when(v, p[name]).alias(name) for name in PRICE_COLUMNS + ["volume"]]
+    return judged.select(*keep, "valid", F.when(~v, reason).alias("reason"), *out)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import MICROS_PER_SECOND, utc_date
-from tickbar.functions.wire import decoded_columns
+from tickbar.functions.wire import decode_frame
 from tickbar.schemas import FEATURES
 
 BAR_FIELDS = ["symbol", "ts", *FEATURES]
@@ -15,10 +15,8 @@ BAR_FIELDS = ["symbol", "ts", *FEATURES]
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every message with ``valid``, ``reason`` and the decoded bar fields
     (NULL on invalid rows), plus the message columns named in ``keep``."""
-    cols = decoded_columns("key", "value")
     keep = keep if keep is not None else ["partition", "offset"]
-    return messages.select(*keep, cols["valid"].alias("valid"), cols["reason"].alias("reason"),
-                           *[cols[c].alias(c) for c in BAR_FIELDS])
+    return decode_frame(messages, "key", "value", keep)
 
 
 def valid_bars(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

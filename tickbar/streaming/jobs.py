@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import floor_time, utc_date
-from tickbar.functions.wire import decoded_columns, encode_key, encode_value
+from tickbar.functions.wire import decode_frame, encode_key, encode_value
 from tickbar.operators import forecast as M
 from tickbar.operators import predictions as P
 from tickbar.operators.bars import is_complete
@@ -37,11 +37,8 @@ def score_bar_stream(spark: SparkSession, source: StreamSource, models: DataFram
     """
     snapshot = models.select("symbol", "weights", "intercept").persist()
     snapshot.count()
-    cols = decoded_columns("key", "value")
-    decoded = source.read(spark).select(
-        "key", "value", "topic", "partition", "offset", "timestamp",
-        cols["valid"].alias("valid"), cols["reason"].alias("reason"),
-        *[cols[c].alias(c) for c in MESSAGE_FIELDS])
+    decoded = decode_frame(source.read(spark), "key", "value",
+                           ["key", "value", "topic", "partition", "offset", "timestamp"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
