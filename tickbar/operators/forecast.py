@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tickbar.functions.timecols import utc_date
 from tickbar.operators.ordering import SEGMENT, null_safe_join, with_next, with_position
 from tickbar.schemas import FEATURES
-from tickbar.session import ship_package, work_dir
+from tickbar.session import materialize, ship_package
 
 TEST_FRACTION = 0.2
 
@@ -52,12 +52,11 @@ def chronological_split(labelled: DataFrame, test_fraction: float = TEST_FRACTIO
 
 
 def labelled_split(bars: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Labelled bars with their split, checkpointed to the shared work
+    """Labelled bars with their split, written once to the shared work
     folder: the fit, the scoring and the evaluation all read it, so it is
     computed once and its lineage is cut."""
-    work_dir(bars.sparkSession)
     split = chronological_split(label_next_close(bars, keep_segment=True), test_fraction)
-    return split.drop(SEGMENT).checkpoint(eager=True)
+    return materialize(split.drop(SEGMENT), "labelled_split")
 
 
 def _pair_name(a: str, b: str) -> str:
@@ -171,7 +170,7 @@ def models_from_split(split: DataFrame) -> DataFrame:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     # One row per symbol, read twice below: materialise it once.
-    fits = fit_from_stats(sufficient_stats(train, ["symbol"]), ["symbol"]).checkpoint(eager=True)
+    fits = materialize(fit_from_stats(sufficient_stats(train, ["symbol"]), ["symbol"]), "fits")
     evaluation = (score(test, fits).groupBy("symbol")
                   .agg(F.count(F.lit(1)).alias("n_test"), r2_from().alias("r2")))
     models = null_safe_join(fits, evaluation, ["symbol"], "left")

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbar.session import materialize
+
 _SEG = "_segment"
 SEGMENT = _SEG
 
@@ -121,19 +123,17 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     Instead the table is range-partitioned on the order, each partition is
     sorted and numbered locally, and partition offsets come from the
     per-partition counts (one row per partition).  The numbered table is
-    checkpointed so that both uses see the same partitioning.
+    written once to the shared work folder so that both uses see the same
+    partitioning.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     spark = df.sparkSession
-    from tickbar.session import work_dir
-
-    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     numbered = (sorted_rows
                 .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33))
-                .checkpoint(eager=True))
+                .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33)))
+    numbered = materialize(numbered, "numbered")
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library is written against.  UTC is pinned so
 # that anything Spark renders (show, CSV) agrees with the UTC arithmetic the
@@ -84,3 +85,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once to a new folder in the shared work folder and read it
+    back: later uses read the files instead of recomputing the plan, and the
+    lineage is cut, so a lost executor costs a re-read, not a recompute.
+    (``DataFrame.checkpoint`` would compute an uncached plan twice.)"""
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/_materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
