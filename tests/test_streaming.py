@@ -118,7 +118,7 @@ def test_stream_bars_equal_batch_bars_across_a_restart(spark, scratch):
     run(S.stream_minute_bars(spark, source, out, ckpt))
     from tickbar.plans.trades import TRADES_TO_MINUTE_BARS_SQL
 
-    assert diff(spark.read.parquet(out).drop("date"), duck(folder), TRADES_TO_MINUTE_BARS_SQL) is None
+    assert diff(spark.read.parquet(out).drop("date", "hour"), duck(folder), TRADES_TO_MINUTE_BARS_SQL) is None
 
 
 def test_latest_prediction_stream_equals_batch(spark, scratch):

@@ -77,6 +77,7 @@ def read_topic(spark: SparkSession, root: str, kafka: dict[str, str] | None = No
     broker; otherwise from the stored messages table of the same shape.
     """
     if kafka:
+        # minPartitions in ``kafka`` splits a hot topic partition over several tasks.
         return (spark.read.format("kafka").options(**kafka)
                 .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
     return tables.bar_messages(spark, root)

@@ -67,7 +67,7 @@ def stream_trades_to_bars(spark: SparkSession, root: str, base: str | None = Non
     """Minute bars kept up to date from the trade stream; returns the bar table."""
     base = base or job_dir(spark, "stream_bars", root)
     _run(S.stream_minute_bars(spark, _source(root, "trades", TRADES), f"{base}/bars", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/bars").drop("date")
+    return spark.read.parquet(f"{base}/bars").drop("date", "hour")
 
 
 def stream_latest_prediction(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -59,34 +59,57 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if row is None else spark.read.parquet(row["path"])
 
 
-def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
+def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: str | Sequence[str]) -> None:
     """Upsert ``updates`` into the Parquet table at ``path``.
 
     Rows of the target whose key appears in ``updates`` are replaced; other
     rows stay.  Only partitions that ``updates`` touches are read and
-    rewritten: the touched partition values (a short list, e.g. days) are
-    collected, the merged rows are staged in the shared work folder (a
-    table cannot be read and overwritten in one job), and the staged rows
-    then overwrite those partitions.  Replaying the same updates gives the
-    same table.
+    rewritten: the touched partition values (a short list, e.g. days and
+    hours) are collected, the merged rows are staged in the shared work
+    folder (a table cannot be read and overwritten in one job), and the
+    staged rows then overwrite those partitions.  Replaying the same updates
+    gives the same table.
     """
     spark = updates.sparkSession
+    parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     staging = f"{work_dir(spark)}/_staging/{uuid.uuid4().hex}"
     updates.write.parquet(f"{staging}/updates")
     staged_updates = spark.read.parquet(f"{staging}/updates")
-    touched = [r[0] for r in staged_updates.select(partition_col).distinct().collect()]
+    touched = [tuple(r) for r in staged_updates.select(*parts).distinct().collect()]
     if not touched:
         _remove_own_folder(spark, staging)
         return
     existing = read_if_exists(spark, path)
     merged = staged_updates
     if existing is not None:
-        cond = F.col(partition_col).isin(touched)
-        if any(t is None for t in touched):
-            cond = cond | F.col(partition_col).isNull()
-        current = existing.where(cond)
+        current = existing.where(_partition_filter(parts, touched))
         kept = null_safe_join(current, staged_updates.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(staged_updates, allowMissingColumns=True)
     merged.write.parquet(f"{staging}/merged")
-    overwrite_partitions(spark.read.parquet(f"{staging}/merged"), path, [partition_col])
+    overwrite_partitions(spark.read.parquet(f"{staging}/merged"), path, parts)
     _remove_own_folder(spark, staging)
+
+
+def _partition_filter(parts: list[str], touched: list[tuple]) -> Column:
+    """Rows in the touched partitions: an exact OR of equalities when the
+    list is short, otherwise one IN list per column (a superset, still
+    pruned per column; the extra partitions are rewritten unchanged)."""
+    def equal(c: str, v) -> Column:
+        return F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
+
+    if len(touched) <= 200:
+        cond = None
+        for values in touched:
+            one = None
+            for c, v in zip(parts, values):
+                one = equal(c, v) if one is None else one & equal(c, v)
+            cond = one if cond is None else cond | one
+        return cond
+    cond = F.lit(True)
+    for i, c in enumerate(parts):
+        values = {t[i] for t in touched}
+        col_cond = F.col(c).isin([v for v in values if v is not None])
+        if None in values:
+            col_cond = col_cond | F.col(c).isNull()
+        cond = cond & col_cond
+    return cond

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbar.functions.timecols import floor_time, utc_date
+from tickbar.functions.timecols import floor_time, utc_date, utc_hour
 from tickbar.functions.wire import decode_frame, encode_key, encode_value
 from tickbar.operators import forecast as M
 from tickbar.operators import predictions as P
@@ -129,7 +129,9 @@ def stream_minute_bars(spark: SparkSession, source: StreamSource, out: str, chec
     only while the event-time watermark (newest trade time minus
     ``late_limit``) has not passed, so state stays bounded while trades up to
     ``late_limit`` late still update their minute.  Changed minutes are
-    merged into the bar table (partitioned by date) by (symbol, bar_ts).
+    merged into the bar table by (symbol, bar_ts); the table is partitioned
+    by date and hour, so a micro-batch rewrites only the hours it touched
+    (usually the current one), not whole days.
     """
     trades = (source.read(spark)
               .withWatermark("ts", late_limit)
@@ -143,7 +145,8 @@ def stream_minute_bars(spark: SparkSession, source: StreamSource, out: str, chec
                  F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trades")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_by_key(batch.withColumn("date", utc_date("bar_ts")), out, ["symbol", "bar_ts"], "date")
+        parted = batch.withColumn("date", utc_date("bar_ts")).withColumn("hour", utc_hour("bar_ts"))
+        sinks.merge_by_key(parted, out, ["symbol", "bar_ts"], ["date", "hour"])
 
     writer = bars.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)

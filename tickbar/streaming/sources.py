@@ -15,7 +15,10 @@ class StreamSource:
 
     ``kafka`` options (``kafka.bootstrap.servers`` and ``subscribe``) read a
     topic from its earliest offsets; otherwise ``path`` is read as a file
-    stream of ``fmt`` with the given ``schema``.
+    stream of ``fmt`` with the given ``schema``.  ``min_partitions`` lets
+    Spark split a large topic partition's offset range over several tasks,
+    so one hot partition (one symbol can dominate a partition) does not
+    become one task.
     """
 
     path: str | None = None
@@ -24,12 +27,15 @@ class StreamSource:
     kafka: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.kafka:
             reader = spark.readStream.format("kafka").options(**self.kafka).option("startingOffsets", "earliest")
             if self.max_offsets_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(self.max_offsets_per_trigger))
+            if self.min_partitions:
+                reader = reader.option("minPartitions", str(self.min_partitions))
             return reader.load()
         reader = spark.readStream.schema(self.schema).format(self.fmt)
         if self.max_files_per_trigger:
