@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tickbar.schemas import TABLES
 
@@ -19,10 +20,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """One input table by name, read with its declared schema."""
+               schema: T.StructType | None = None, fmt: str = "parquet", missing_ok: bool = False) -> DataFrame:
+    """One input table by name, read with its declared schema.  With
+    ``missing_ok``, a table that was never written reads as empty."""
     schema = schema or TABLES[name]
-    return spark.read.schema(schema).format(fmt).load(table_path(root, name))
+    try:
+        return spark.read.schema(schema).format(fmt).load(table_path(root, name))
+    except AnalysisException:
+        if missing_ok:
+            return empty(spark, schema)
+        raise
 
 
 def trades(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +45,8 @@ def bar_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "prediction_docs")
+    """The prediction store; before the first write it is an empty table."""
+    return read_table(spark, root, "prediction_docs", missing_ok=True)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
