@@ -140,3 +140,10 @@ def test_latest_close_forecast_uses_latest_bar(spark):
     assert got.keys() == latest.keys()
     for s, r in got.items():
         assert r.ts == latest[s].ts and r.close == latest[s].close
+
+
+def test_model_symbols_are_the_trained_ones(spark):
+    for sf in ("sf0.001", "odd"):
+        fitted = {r.symbol for r in history.trained_models(spark, data_dir(sf)).collect()}
+        counted = {r.symbol for r in history.model_symbols(spark, data_dir(sf)).collect()}
+        assert fitted == counted

@@ -88,7 +88,12 @@ def bar_history_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_symbols(spark: SparkSession, root: str) -> DataFrame:
-    return trained_models(spark, root).select("symbol")
+    """Symbols the training job gives a model, without fitting: a symbol has
+    one exactly when it has a train row.  n complete bars give n - 1
+    labelled bars, of which n - 1 - ceil((n - 1) / 5) are train rows; that
+    is at least one exactly when n >= 3."""
+    bars = drop_incomplete(spark, root)
+    return bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 3).select("symbol")
 
 
 

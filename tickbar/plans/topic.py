@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbar.operators import bars as B
 from tickbar.operators import messages as MSG
-from tickbar.plans.history import trained_models
+from tickbar.plans.history import model_symbols
 from tickbar.sources import tables
 
 
@@ -38,7 +38,7 @@ def message_lag_report(spark: SparkSession, root: str, late_seconds: int = 300)
 
 def unmodelled_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Symbols on the topic that have no trained model."""
-    return MSG.unmodelled(valid_topic_bars(spark, root), trained_models(spark, root))
+    return MSG.unmodelled(valid_topic_bars(spark, root), model_symbols(spark, root))
 
 
 def bar_message_reconcile(spark: SparkSession, root: str) -> DataFrame:
