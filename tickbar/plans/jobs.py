@@ -95,7 +95,7 @@ def ingest_bar_messages_job(spark: SparkSession, root: str, out: str | None = No
         valid = (decoded.where("valid")
                  .select(*MSG.BAR_FIELDS, "partition", "offset", F.col("timestamp").alias("message_ts"))
                  .withColumn("day", utc_date("ts")))
-        valid.write.mode("overwrite").partitionBy("day").parquet(f"{out}/bars")
+        valid.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/bars")
         (decoded.where(~F.col("valid"))
          .select("partition", "offset", "key", "value", "timestamp", "reason")
          .write.mode("overwrite").parquet(f"{out}/rejects"))

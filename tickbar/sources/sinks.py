@@ -24,8 +24,13 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite);
-    rerunning a job replaces its rows instead of appending them."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rerunning a job replaces its rows instead of appending them.
+
+    The ``rebalance`` hint lets AQE group rows by partition value before the
+    write: small partitions become a few files instead of one per task, and
+    a large (skewed) partition is split over several tasks.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
@@ -80,11 +85,14 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_c
         _remove_own_folder(spark, staging)
         return
     existing = read_if_exists(spark, path)
-    merged = staged_updates
-    if existing is not None:
-        current = existing.where(_partition_filter(parts, touched))
-        kept = null_safe_join(current, staged_updates.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.unionByName(staged_updates, allowMissingColumns=True)
+    if existing is None:
+        # Nothing to merge with yet: the updates are the table.
+        overwrite_partitions(staged_updates, path, parts)
+        _remove_own_folder(spark, staging)
+        return
+    current = existing.where(_partition_filter(parts, touched))
+    kept = null_safe_join(current, staged_updates.select(*keys).distinct(), list(keys), "left_anti")
+    merged = kept.unionByName(staged_updates, allowMissingColumns=True)
     merged.write.parquet(f"{staging}/merged")
     overwrite_partitions(spark.read.parquet(f"{staging}/merged"), path, parts)
     _remove_own_folder(spark, staging)
