@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query, ignoring row order."""
+"""Compare a Spark result with a DuckDB query stating the expected rows, ignoring row order."""
 
 from __future__ import annotations
 

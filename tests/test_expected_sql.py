@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as it, on the
+"""Every query that has expected-result SQL returns the same rows as it, on the
 regular tables and on the odd copy (NULLs, repeats, repeated keys)."""
 
 import pytest
@@ -55,7 +55,7 @@ CASES = {
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, scratch, name, sf):
+def test_matches_expected_sql(spark, scratch, name, sf):
     query, sql = CASES[name]
     folder = data_dir(sf)
     if name in ("minute_bars_job", "minute_bars_stream"):

@@ -98,7 +98,7 @@ def model_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) that
+# Expected-result SQL (DuckDB, tables registered as views under their names) that
 # states what the queries above return; tests compare the two.  A value is
 # "a number" when it is finite or infinite: that excludes NaN without
 # isnan(), which DuckDB may fold away from Parquet statistics.

@@ -154,7 +154,7 @@ def scalar_answer(spark: SparkSession, root: str, stages: list[AH.Stage] | None
     return AH.scalar_answer(result)
 
 
-# Reference SQL (DuckDB) for the queries above; tests compare the two.  A
+# Expected-result SQL (DuckDB) for the queries above; tests compare the two.  A
 # value is "a number" when finite or infinite (NaN excluded without isnan(),
 # which DuckDB may fold away from Parquet statistics).
 _PREDICTIONS_SQL = r"""

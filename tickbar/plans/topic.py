@@ -47,7 +47,7 @@ def bar_message_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return MSG.reconcile(valid_topic_bars(spark, root), history)
 
 
-# Reference SQL (DuckDB) for the queries above; tests compare the two.
+# Expected-result SQL (DuckDB) for the queries above; tests compare the two.
 _DECODED_SQL = r"""
 decoded_raw AS (
   SELECT "partition", "offset", "timestamp" AS message_ts,

@@ -56,7 +56,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) for the queries above; tests compare the two.
+# Expected-result SQL (DuckDB) for the queries above; tests compare the two.
 DEDUPE_TRADES_SQL = "SELECT DISTINCT * FROM trades"
 
 BLOCK_TRADES_SQL = """
