@@ -3,25 +3,22 @@ per symbol (or pooled), scoring and hold-out R².
 
 The fit never moves bars to the driver or into one task per symbol: one
 grouped aggregate reduces each symbol's training rows to its sufficient
-statistics (means and population co-moments, combined map-side), and only
-that one row per symbol reaches Python, where a 5×5 system is solved.
+statistics (means and population co-moments, combined map-side), and the
+5×5 normal equations of each symbol are then solved with column
+expressions over that one row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickbar.functions.timecols import utc_date
 from tickbar.operators.ordering import SEGMENT, null_safe_join, with_next, with_position
 from tickbar.schemas import FEATURES
-from tickbar.session import materialize, ship_package
+from tickbar.session import materialize
 
 TEST_FRACTION = 0.2
 
@@ -77,60 +74,68 @@ def sufficient_stats(rows: DataFrame, keys: list[str], target: str = "target") -
     return rows.agg(*aggs)
 
 
-def solve_least_squares(stats: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and intercepts from one row of statistics per model.
-
-    Features are scaled to unit variance first (prices and volumes differ by
-    orders of magnitude); the pseudo-inverse then gives the minimum-norm
-    least-squares solution, so rank-deficient designs still get a fit.
-    """
-    k = len(FEATURES)
-    weights = np.zeros((len(stats), k))
-    intercepts = np.zeros(len(stats))
-    for r, d in enumerate(stats.to_dict("records")):
-        cov = np.empty((k, k))
-        for i, a in enumerate(FEATURES):
-            for j in range(i, k):
-                v = d[_pair_name(a, FEATURES[j])]
-                cov[i, j] = cov[j, i] = 0.0 if v is None or np.isnan(v) else v
-        cxy = np.array([d[_pair_name(a, "y")] for a in FEATURES], dtype=float)
-        cxy = np.nan_to_num(cxy)
-        means = np.array([d[f"_mean_{f}"] for f in FEATURES], dtype=float)
-        std = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-        scale = np.where(std > 0, std, 1.0)
-        corr = cov / np.outer(scale, scale)
-        v = np.linalg.pinv(corr, rcond=1e-12, hermitian=True) @ (cxy / scale)
-        w = v / scale
-        weights[r] = w
-        intercepts[r] = d["_mean_y"] - float(w @ means)
-    return weights, intercepts
+# Relative pivot below which a feature adds nothing the earlier ones do not
+# already explain (its share of unexplained variance, on the unit-variance
+# scale); such a feature gets weight 0, which still solves the normal
+# equations.
+PIVOT_TOLERANCE = 1e-12
 
 
 def fit_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Solve every row of ``sufficient_stats`` output (one per model) with
-    ``mapInPandas``: the rows are tiny, the solve is a few microseconds."""
-    ship_package(stats.sparkSession)
-    key_fields = [stats.schema[k] for k in keys]
-    out_schema = T.StructType(key_fields + [
-        T.StructField("features", T.ArrayType(T.StringType())),
-        T.StructField("weights", T.ArrayType(T.DoubleType())),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("n_train", T.LongType()),
-    ])
-
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            w, b = solve_least_squares(pdf)
-            out = pdf[keys].copy() if keys else pd.DataFrame(index=pdf.index)
-            out["features"] = [list(FEATURES)] * len(pdf)
-            out["weights"] = [list(map(float, row)) for row in w]
-            out["intercept"] = b
-            out["n_train"] = pdf["_n"].astype("int64")
-            yield out
-
-    return stats.mapInPandas(solve, out_schema)
+    """Least-squares weights and intercept from one row of statistics per
+    model, solved with SQL expressions (no Python on executors).
+
+    Features are scaled to unit variance (prices and volumes differ by
+    orders of magnitude), the scaled covariance C is factored as L·D·Lᵀ and
+    C·v = b is solved by substitution.  A pivot of D that is (nearly) zero
+    marks a feature that is constant or a combination of earlier ones; its
+    weight is set to 0, so rank-deficient designs still get a least-squares
+    solution.  Each pivot step is one projection, so expressions stay small;
+    they are written as SQL text, one call per projection.
+    """
+    k = len(FEATURES)
+    key_sql = [f"`{c}`" for c in keys]
+
+    def cov(i: int, j: int) -> str:
+        a, b = (FEATURES[i], FEATURES[j]) if i <= j else (FEATURES[j], FEATURES[i])
+        return f"coalesce({_pair_name(a, b)}, 0D)"
+
+    means = ["_n", "_mean_y", *[f"_mean_{f}" for f in FEATURES]]
+    first = [*key_sql, *means,
+             *[f"{cov(i, j)} AS _c{i}{j}" for i in range(k) for j in range(k)],
+             *[f"coalesce({_pair_name(f, 'y')}, 0D) AS _b{i}" for i, f in enumerate(FEATURES)],
+             *[f"CASE WHEN {cov(i, i)} > 0 THEN sqrt({cov(i, i)}) ELSE 1D END AS _s{i}" for i in range(k)]]
+    df = stats.selectExpr(*first)
+    scales = [f"_s{i}" for i in range(k)]
+    df = df.selectExpr(*key_sql, *means, *scales,
+                       *[f"_c{i}{j} / (_s{i} * _s{j}) AS _r{i}{j}" for i in range(k) for j in range(k)],
+                       *[f"_b{i} / _s{i} AS _q{i}" for i in range(k)])
+    carried = [*key_sql, *means, *scales, *[f"_q{i}" for i in range(k)],
+               *[f"_r{i}{j}" for i in range(k) for j in range(k)]]
+    done: list[str] = []
+    for col in range(k):
+        # Pivot D[col], column col of L and z[col] of L·z = q, from earlier columns.
+        d = f"_r{col}{col}" + "".join(f" - _l{col}{m} * _l{col}{m} * _d{m}" for m in range(col))
+        ok = f"({d}) > {PIVOT_TOLERANCE!r}D"
+        new_cols = [f"CASE WHEN {ok} THEN {d} ELSE 0D END AS _d{col}"]
+        for i in range(col + 1, k):
+            num = f"_r{i}{col}" + "".join(f" - _l{i}{m} * _l{col}{m} * _d{m}" for m in range(col))
+            new_cols.append(f"CASE WHEN {ok} THEN ({num}) / ({d}) ELSE 0D END AS _l{i}{col}")
+        z = f"_q{col}" + "".join(f" - _l{col}{m} * _z{m}" for m in range(col))
+        new_cols.append(f"{z} AS _z{col}")
+        df = df.selectExpr(*carried, *done, *new_cols)
+        done += [f"_d{col}", *[f"_l{i}{col}" for i in range(col + 1, k)], f"_z{col}"]
+    # y = z / D (0 where the pivot is 0), then back substitution Lᵀ·v = y.
+    df = df.selectExpr(*key_sql, *means, *scales, *done,
+                       *[f"CASE WHEN _d{i} > 0 THEN _z{i} / _d{i} ELSE 0D END AS _y{i}" for i in range(k)])
+    for i in reversed(range(k)):
+        v = f"_y{i}" + "".join(f" - _l{m}{i} * _v{m}" for m in range(i + 1, k))
+        df = df.selectExpr("*", f"{v} AS _v{i}")
+    weights = [f"_v{i} / _s{i}" for i in range(k)]
+    intercept = "_mean_y" + "".join(f" - ({w}) * _mean_{f}" for w, f in zip(weights, FEATURES))
+    feature_list = ", ".join(f"'{f}'" for f in FEATURES)
+    return df.selectExpr(*key_sql, f"array({feature_list}) AS features", f"array({', '.join(weights)}) AS weights",
+                         f"{intercept} AS intercept", "CAST(_n AS BIGINT) AS n_train")
 
 
 def predict(weights: Column | str = "weights", intercept: Column | str = "intercept") -> Column:
