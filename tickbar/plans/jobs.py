@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbar import __version__
 from tickbar.functions.timecols import parse_iso_instant, utc_date
 from tickbar.functions.wire import encode_key, encode_value
 from tickbar.operators import adhoc as AH
@@ -25,9 +26,14 @@ from tickbar.sources import sinks, tables
 
 
 def job_dir(spark: SparkSession, job: str, root: str) -> str:
-    """Default output folder of ``job`` for the inputs in ``root``."""
+    """Default output folder of ``job`` for the inputs in ``root``.
+
+    The name holds the package version: a stream resumes from its checkpoint
+    in this folder, and a release that changes a table's layout or a
+    stream's state must not resume from an older one.
+    """
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    return output_dir(spark, f"{job}-{tag}")
+    return output_dir(spark, f"{job}-{tag}-v{__version__}")
 
 
 def train_next_close_job(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
