@@ -12,6 +12,8 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The pandas functions are built inside factories so that they are shipped
+# to Python workers by value: executors need pandas, not this package.
 def _fixed_udf(places: int):
     @F.pandas_udf(T.StringType())
     def fixed(values: pd.Series) -> pd.Series:
@@ -33,15 +35,22 @@ def fixed_decimals(c, places: int) -> Column:
     return _fixed_udf(places)(_col(c))
 
 
-@F.pandas_udf(T.StringType())
-def shortest_text(values: pd.Series) -> pd.Series:
+def _shortest_udf():
+    @F.pandas_udf(T.StringType())
+    def shortest(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: "nan" if v is None or v != v else repr(float(v)))
+
+    return shortest
+
+
+def shortest_text(c) -> Column:
     """The shortest decimal that reads back as the same double, as Python
     prints a float (101.0, 17.18224790480844); NULL and NaN give ``nan``.
 
     Java's renderer on JDK 17 is not always shortest and switches to
     exponents at other bounds, so this small helper runs in Python.
     """
-    return values.map(lambda v: "nan" if v is None or v != v else repr(float(v)))
+    return _shortest_udf()(_col(c))
 
 
 def r2_line(r2) -> Column:

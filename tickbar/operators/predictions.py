@@ -10,7 +10,6 @@ from tickbar.functions.text import fixed_decimals, shortest_text
 from tickbar.functions.timecols import minutes_before, parse_iso_instant, utc_date
 from tickbar.operators.ordering import global_position, null_safe_join, with_next, with_position
 from tickbar.schemas import DEFAULT_FRAME_MINUTES, FRAME_MINUTES
-from tickbar.session import ship_package
 
 PREDICTION_COLUMNS = ["_id", "symbol", "ts", "open", "high", "low", "close", "volume", "predicted_price"]
 
@@ -100,7 +99,6 @@ def latest_per_symbol(preds: DataFrame) -> DataFrame:
 
 def insight_text(latest: DataFrame) -> DataFrame:
     """The dashboard line: close to 2 decimals, prediction unrounded."""
-    ship_package(latest.sparkSession)
     text = F.concat(F.lit("Latest Close: "), fixed_decimals("close", 2),
                     F.lit(" | Predicted Price: "), shortest_text(F.col("predicted_price")), F.lit("  "))
     return latest.select("symbol", text.alias("text"))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,32 +64,6 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers.
-
-    Operators that run Python on executors (the model solve, one text
-    helper) need the package there.  When it is not installed on the
-    executors, a zip of it is added with ``addPyFile``, once per context.
-    """
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    target = os.path.join(tempfile.mkdtemp(prefix="tickbar-py-"), "tickbar.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
-
-
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once to a new folder in the shared work folder and read it
     back: later uses read the files instead of recomputing the plan, and the
