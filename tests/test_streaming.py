@@ -14,7 +14,7 @@ from tests.conftest import data_dir
 from tickbar.functions.wire import encode_key, encode_value
 
 from tickbar.operators import predictions as P
-from tickbar.plans import history, predictions, streams
+from tickbar.plans import history, jobs, predictions, streams
 from tickbar.schemas import BAR_HISTORY, BAR_MESSAGES, MODELS, TRADES
 from tickbar.sources import tables
 from tickbar.streaming import jobs as S
@@ -162,3 +162,15 @@ def test_score_stream_job_covers_valid_messages(spark, scratch):
     assert again.count() == scored.count()
 
 
+
+
+def test_serving_rows_on_a_day_partitioned_store(spark, scratch):
+    folder = data_dir("odd")
+    migrated = jobs.migrate_prediction_docs(spark, folder, scratch)
+    raw = predictions.read_predictions(spark, folder)
+    for minutes in (5, 1440, None):
+        a = S.serving_rows(migrated.drop("day"), minutes)
+        b = S.serving_rows(spark.read.parquet(f"{scratch}/predictions"), minutes)
+        c = S.serving_rows(raw, minutes)
+        assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+        assert b.exceptAll(c).count() == 0 and c.count() == b.count()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbar.plans.jobs import job_dir, saved_models
 from tickbar.schemas import BAR_HISTORY, BAR_MESSAGES, DEFAULT_FRAME_MINUTES, PREDICTION_DOCS, TRADES
+from tickbar.operators.predictions import read_predictions
 from tickbar.sources import tables
 from tickbar.streaming import jobs as S
 from tickbar.streaming.sources import StreamSource
@@ -57,7 +58,7 @@ def dashboard_refresh_job(spark: SparkSession, root: str, minutes: int | None =
                           base: str | None = None) -> DataFrame:
     """Rebuild the dashboard serving table; returns it."""
     base = base or job_dir(spark, f"dashboard_{minutes}", root)
-    store = tables.prediction_docs(spark, root)
+    store = read_predictions(tables.prediction_docs(spark, root))
     _run(S.refresh_dashboard(spark, _source(root, "prediction_docs", PREDICTION_DOCS), store,
                              f"{base}/serving", f"{base}/checkpoint", minutes, trigger=None))
     return spark.read.parquet(f"{base}/serving")

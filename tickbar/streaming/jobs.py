@@ -8,10 +8,12 @@ a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbar.functions.timecols import floor_time, utc_date, utc_hour
+from tickbar.functions.timecols import floor_time, minutes_before, utc_date, utc_hour
 from tickbar.functions.wire import decode_frame, encode_key, encode_value
 from tickbar.operators import forecast as M
 from tickbar.operators import predictions as P
@@ -91,30 +93,53 @@ def latest_messages(spark: SparkSession, out: str) -> DataFrame:
     return sent.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
-def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES) -> DataFrame:
+def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES,
+                 latest: DataFrame | None = None) -> DataFrame:
     """The dashboard's serving table: each symbol's trailing-window rows with
-    a position and the latest close, prediction and volume on every row."""
-    window = P.trailing_window(preds, minutes)
-    positioned = with_position(window, ["symbol"], ["ts", "_id"], utc_date("ts"))
-    latest = P.latest_per_symbol(preds).select(
-        "symbol", F.col("close").alias("latest_close"), F.col("predicted_price").alias("latest_predicted"),
-        F.col("volume").alias("latest_volume"))
-    joined = null_safe_join(positioned, latest, ["symbol"])
-    return joined.select("symbol", "_id", "ts", "open", "high", "low", "close",
-                         F.col("position").cast("int").alias("position"),
-                         "latest_close", "latest_predicted", "latest_volume")
+    a position and the latest close, prediction and volume on every row.
+
+    ``latest`` (one row per symbol: symbol, ts, _id, close, predicted_price,
+    volume) may come from the table the latest-prediction stream maintains;
+    otherwise it is aggregated from ``preds``.  Every window starts at or
+    after the smallest anchor minus the frame, so that bound is applied to
+    the store as a literal first: on a store partitioned by ``day`` it
+    prunes partitions, and it shrinks the join input on any store.
+    """
+    latest = latest if latest is not None else P.latest_per_symbol(preds)
+    rows = P.timed(preds)
+    if minutes is not None:
+        low = latest.agg(F.min("ts")).first()[0]
+        if low is not None:
+            bound = low - dt.timedelta(minutes=minutes)
+            rows = rows.where(F.col("ts") >= F.lit(bound))
+            if "day" in rows.columns:
+                # A day early: the bound is safe whatever zone renders it.
+                rows = rows.where(F.col("day") >= F.lit(bound.date() - dt.timedelta(days=1)))
+    anchors = latest.select("symbol", F.col("ts").alias("_anchor"),
+                            F.col("close").alias("latest_close"),
+                            F.col("predicted_price").alias("latest_predicted"),
+                            F.col("volume").alias("latest_volume"))
+    joined = null_safe_join(rows, anchors, ["symbol"])
+    if minutes is not None:
+        joined = joined.where(F.col("ts") >= minutes_before("_anchor", minutes))
+    positioned = with_position(joined, ["symbol"], ["ts", "_id"], utc_date("ts"))
+    return positioned.select("symbol", "_id", "ts", "open", "high", "low", "close",
+                             F.col("position").cast("int").alias("position"),
+                             "latest_close", "latest_predicted", "latest_volume")
 
 
 def refresh_dashboard(spark: SparkSession, source: StreamSource, store: DataFrame, out: str, checkpoint: str,
-                      minutes: int | None = DEFAULT_FRAME_MINUTES, trigger: str | None = "60 seconds"):
+                      minutes: int | None = DEFAULT_FRAME_MINUTES, trigger: str | None = "60 seconds",
+                      latest: DataFrame | None = None):
     """Every trigger, rebuild the serving table from the prediction store.
 
     The stream over new documents only paces the refresh; each refresh
-    recomputes the windows from ``store`` and overwrites the serving table
-    in one write.
+    recomputes the windows from ``store`` (typed predictions, as
+    ``read_predictions`` gives them) and overwrites the serving table in one
+    write.  ``latest`` is passed on to ``serving_rows``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        serving_rows(P.read_predictions(store), minutes).write.mode("overwrite").parquet(out)
+        serving_rows(store, minutes, latest).write.mode("overwrite").parquet(out)
 
     writer = source.read(spark).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
