@@ -148,13 +148,22 @@ def predict(weights: Column | str = "weights", intercept: Column | str = "interc
     return total
 
 
-def score(rows: DataFrame, models: DataFrame, name: str = "predicted_price") -> DataFrame:
+def score(rows: DataFrame, models: DataFrame, name: str = "predicted_price",
+          symbols_present: bool = False) -> DataFrame:
     """Left-join each row to its symbol's model and add the prediction;
     NULL for symbols without a model.  The model table has one row per
     symbol; AQE turns the join into a broadcast when its measured size is
-    under the broadcast threshold and keeps a shuffle join otherwise."""
+    under the broadcast threshold and keeps a shuffle join otherwise.
+
+    With ``symbols_present`` (no row has a NULL symbol) the join is a plain
+    equi-join on ``symbol``, so a model table already hash-partitioned by
+    symbol is joined without shuffling it again.
+    """
     m = models.select("symbol", F.col("weights").alias("_w"), F.col("intercept").alias("_b"))
-    joined = null_safe_join(rows, m, ["symbol"], "left")
+    if symbols_present:
+        joined = rows.join(m, "symbol", "left")
+    else:
+        joined = null_safe_join(rows, m, ["symbol"], "left")
     return joined.withColumn(name, predict("_w", "_b")).drop("_w", "_b")
 
 

@@ -30,14 +30,16 @@ def score_bar_stream(spark: SparkSession, source: StreamSource, models: DataFram
                      checkpoint: str, trigger: str | None = None):
     """Decode, validate and score every message of the topic.
 
-    The model table is read once, before the stream starts, and kept in
-    memory; each micro-batch joins it on symbol (broadcast while it is
-    small).  Valid bars go to ``out/predictions`` and invalid messages with
+    The model table is read once, before the stream starts, hash-partitioned
+    by symbol and kept (memory, then disk); each micro-batch joins it on
+    symbol, as a broadcast while it is small, otherwise by shuffling only
+    the batch to the snapshot's partitioning.  Valid bars go to ``out/predictions`` and invalid messages with
     a reason to ``out/rejects``, both partitioned by batch id, so replaying
     a batch overwrites its own partition.  No watermark: late and repeated
     bars are stored like any other.
     """
-    snapshot = models.select("symbol", "weights", "intercept").persist()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    snapshot = models.select("symbol", "weights", "intercept").repartition(partitions, "symbol").persist()
     snapshot.count()
     decoded = decode_frame(source.read(spark), "key", "value",
                            ["key", "value", "topic", "partition", "offset", "timestamp"])
@@ -46,7 +48,7 @@ def score_bar_stream(spark: SparkSession, source: StreamSource, models: DataFram
         batch = batch.persist()
         try:
             valid = batch.where("valid").select(*MESSAGE_FIELDS, "partition", "offset")
-            scored = M.score(valid, snapshot).withColumn("batch_id", F.lit(batch_id))
+            scored = M.score(valid, snapshot, symbols_present=True).withColumn("batch_id", F.lit(batch_id))
             sinks.overwrite_partitions(scored, f"{out}/predictions", ["batch_id"])
             bad = (batch.where(~F.col("valid"))
                    .select("partition", "offset", "key", "value", "timestamp", "reason")
