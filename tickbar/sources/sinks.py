@@ -64,7 +64,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if row is None else spark.read.parquet(row["path"])
 
 
-def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: str | Sequence[str]) -> None:
+def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: str | Sequence[str],
+                 session: SparkSession | None = None) -> None:
     """Upsert ``updates`` into the Parquet table at ``path``.
 
     Rows of the target whose key appears in ``updates`` are replaced; other
@@ -74,8 +75,12 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_c
     folder (a table cannot be read and overwritten in one job), and the
     staged rows then overwrite those partitions.  Replaying the same updates
     gives the same table.
+
+    Inside ``foreachBatch`` the batch belongs to the stream's own session,
+    where adaptive execution is off; pass the job's ``session`` so that the
+    merge itself runs with it (coalesced, rebalanced writes).
     """
-    spark = updates.sparkSession
+    spark = session or updates.sparkSession
     parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     staging = f"{work_dir(spark)}/_staging/{uuid.uuid4().hex}"
     updates.write.parquet(f"{staging}/updates")

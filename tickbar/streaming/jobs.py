@@ -173,7 +173,7 @@ def stream_minute_bars(spark: SparkSession, source: StreamSource, out: str, chec
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parted = batch.withColumn("date", utc_date("bar_ts")).withColumn("hour", utc_hour("bar_ts"))
-        sinks.merge_by_key(parted, out, ["symbol", "bar_ts"], ["date", "hour"])
+        sinks.merge_by_key(parted, out, ["symbol", "bar_ts"], ["date", "hour"], session=spark)
 
     writer = bars.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
@@ -196,7 +196,7 @@ def stream_latest_predictions(spark: SparkSession, source: StreamSource, out: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64(F.coalesce("symbol", F.lit(""))), F.lit(buckets)).cast("int")
-        sinks.merge_by_key(batch.withColumn("bucket", bucket), out, ["symbol"], "bucket")
+        sinks.merge_by_key(batch.withColumn("bucket", bucket), out, ["symbol"], "bucket", session=spark)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
