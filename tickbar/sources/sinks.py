@@ -26,11 +26,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     """Replace exactly the partitions present in ``df`` (dynamic overwrite);
     rerunning a job replaces its rows instead of appending them.
 
-    The ``rebalance`` hint lets AQE group rows by partition value before the
-    write: small partitions become a few files instead of one per task, and
-    a large (skewed) partition is split over several tasks.
+    With adaptive execution on, the ``rebalance`` hint groups rows by
+    partition value before the write: small partitions become a few files
+    instead of one per task, and a large (skewed) partition is split over
+    several tasks.  Without it (a stream's micro-batch session) the hint
+    would be a plain hash repartition that sends each partition value to one
+    task, so it is left out.
     """
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        df = df.hint("rebalance", *partition_cols)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
