@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import MICROS_PER_SECOND, floor_time, utc_date
+from tickbar.session import materialize
 
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "seq", "price", "size", "venue", "cond", "received_at"]
 
@@ -79,7 +80,8 @@ def latest_received(trades: DataFrame, k: int = 20) -> DataFrame:
     total = None
     m = 2
     while True:
-        candidates = trades.select(*cols).orderBy(*order).limit(k * m)
+        # One scan of the table per attempt; the checks read the written rows.
+        candidates = materialize(trades.select(*cols).orderBy(*order).limit(k * m), "latest_trades")
         keys = candidates.select("trade_id").distinct().count()
         if keys >= k:
             break
