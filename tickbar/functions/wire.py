@@ -27,7 +27,7 @@ def _col(c) -> Column:
 
 def encode_key(symbol) -> Column:
     """Symbol as UTF-8 bytes."""
-    return F.encode(F.col(symbol) if isinstance(symbol, str) else symbol, "UTF-8")
+    return F.encode(_col(symbol), "UTF-8")
 
 
 def encode_value(ts="ts", open_="open", high="high", low="low", close="close",
@@ -37,7 +37,7 @@ def encode_value(ts="ts", open_="open", high="high", low="low", close="close",
     Doubles are written as Java renders them, which always reads back as the
     same double; the time is UTC text with an explicit +00:00 offset.
     """
-    c = _col
+    c = _col  # a short name keeps the field list readable
     record = F.struct(
         iso_utc_text(c(ts)).alias("timestamp"),
         c(open_).cast("double").alias("open"),
@@ -51,8 +51,7 @@ def encode_value(ts="ts", open_="open", high="high", low="low", close="close",
 
 def clean_symbol(key) -> Column:
     """Message key read as UTF-8, trimmed of white space and upper-cased."""
-    k = F.col(key) if isinstance(key, str) else key
-    text = F.regexp_replace(k.cast("string"), r"^\s+|\s+$", "")
+    text = F.regexp_replace(_col(key).cast("string"), r"^\s+|\s+$", "")
     return F.upper(text)
 
 
