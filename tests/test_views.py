@@ -116,3 +116,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     text = plan_text(trades.block_trades(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(size), GreaterThanOrEqual(size,10000)]" in text
     assert "ReadSchema: struct<trade_id:bigint,symbol:string,ts:timestamp,price:double,size:bigint,venue:string>" in text
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_scan_bars_reads_other_formats(spark, scratch, fmt):
+    from tickbar.sources.tables import FORMAT_OPTIONS
+
+    folder = data_dir("odd")
+    history_rows = spark.read.parquet(f"{folder}/bar_history.parquet")
+    history_rows.write.options(**FORMAT_OPTIONS[fmt]).format(fmt).save(f"{scratch}/bar_history.{fmt}")
+    got = history.scan_bars(spark, scratch, ["HQ0TX", "BA2AF"], 2, fmt=fmt)
+    want = history.scan_bars(spark, folder, ["HQ0TX", "BA2AF"], 2)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0

@@ -14,9 +14,11 @@ from tickbar.operators import forecast as M
 from tickbar.sources import tables
 
 
-def scan_bars(spark: SparkSession, root: str, symbols: Iterable[str] | None = None, days: int = 6) -> DataFrame:
-    """Rows of ``symbols`` (all when None) on their ``days`` latest UTC dates, as stored."""
-    return B.scan_bars(tables.bar_history(spark, root), symbols, days)
+def scan_bars(spark: SparkSession, root: str, symbols: Iterable[str] | None = None, days: int = 6,
+              fmt: str = "parquet") -> DataFrame:
+    """Rows of ``symbols`` (all when None) on their ``days`` latest UTC dates,
+    as stored; the history may be Parquet, CSV or JSON."""
+    return B.scan_bars(tables.read_table(spark, root, "bar_history", fmt=fmt), symbols, days)
 
 
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -15,17 +15,28 @@ from pyspark.sql.utils import AnalysisException
 from tickbar.schemas import TABLES
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
+
+
+# Reader options per file format: CSV files carry a header line and ISO
+# times with an offset; JSON files hold one object per line.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "nanValue": "NaN"},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"},
+}
 
 
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None, fmt: str = "parquet", missing_ok: bool = False) -> DataFrame:
-    """One input table by name, read with its declared schema.  With
-    ``missing_ok``, a table that was never written reads as empty."""
+    """One input table by name (``<root>/<name>.<fmt>``), read with its
+    declared schema: Parquet, CSV or JSON.  With ``missing_ok``, a table
+    that was never written reads as empty."""
     schema = schema or TABLES[name]
     try:
-        return spark.read.schema(schema).format(fmt).load(table_path(root, name))
+        reader = spark.read.schema(schema).format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
+        return reader.load(table_path(root, name, fmt))
     except AnalysisException:
         if missing_ok:
             return empty(spark, schema)
