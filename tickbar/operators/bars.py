@@ -25,13 +25,14 @@ def is_complete(prefix: str = "") -> Column:
 def normalize_bars(history: DataFrame) -> DataFrame:
     """One bar per (symbol, bar_ts): the row of the latest download.
 
-    Rows that share symbol, bar_ts and fetched_at are copies, so the maximum
-    of (fetched_at, values) picks the newest download; it is an aggregate,
-    so each task pre-reduces its rows before the shuffle.
+    Rows that share symbol, bar_ts and fetched_at are copies, so taking each
+    field by the greatest fetched_at reads one and the same row (NULL and
+    NaN included).  ``max_by`` with a timestamp ordering is a hash
+    aggregate, computed partially in each task before the shuffle.
     """
-    newest = F.max(F.struct("fetched_at", *FEATURES)).alias("_newest")
-    return (history.groupBy("symbol", "bar_ts").agg(newest)
-            .select("symbol", F.col("bar_ts").alias("ts"), *[F.col(f"_newest.{f}").alias(f) for f in FEATURES]))
+    fields = [F.max_by(f, "fetched_at").alias(f) for f in FEATURES]
+    return (history.groupBy("symbol", "bar_ts").agg(*fields)
+            .select("symbol", F.col("bar_ts").alias("ts"), *FEATURES))
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:
@@ -45,9 +46,10 @@ def complete_bars(history: DataFrame) -> DataFrame:
 
 
 def latest_bar(bars: DataFrame) -> DataFrame:
-    """Each symbol's bar with the greatest ts ((symbol, ts) is unique)."""
-    top = F.max(F.struct("ts", *FEATURES)).alias("_top")
-    return bars.groupBy("symbol").agg(top).select("symbol", *[F.col(f"_top.{c}").alias(c) for c in ["ts", *FEATURES]])
+    """Each symbol's bar with the greatest ts ((symbol, ts) is unique, so
+    every field taken by the greatest ts comes from that one bar)."""
+    fields = [F.max_by(f, "ts").alias(f) for f in FEATURES]
+    return bars.groupBy("symbol").agg(F.max("ts").alias("ts"), *fields).select("symbol", "ts", *FEATURES)
 
 
 def scan_bars(history: DataFrame, symbols: Iterable[str] | None = None, days: int = 6) -> DataFrame:

@@ -67,9 +67,16 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment:
     keys, order, values = list(keys), list(order), list(values)
     base = _segmented(df, segment)
     payload = list(dict.fromkeys(order + values))
-    firsts = (base.groupBy(*keys, _SEG)
-              .agg(F.min(F.struct(*_cols(order), *[F.col(v).alias(f"_v_{v}") for v in values]))
-                   .alias("_first")))
+    if len(order) == 1:
+        # One ordering column: min and min_by keep a hash aggregate.
+        o = order[0]
+        first_fields = [F.min(o).alias(o), *[F.min_by(v, o).alias(f"_v_{v}") for v in values if v != o]]
+        firsts = (base.groupBy(*keys, _SEG).agg(*first_fields)
+                  .select(*keys, _SEG, F.struct(o, *[f"_v_{v}" for v in values if v != o]).alias("_first")))
+    else:
+        firsts = (base.groupBy(*keys, _SEG)
+                  .agg(F.min(F.struct(*_cols(order), *[F.col(v).alias(f"_v_{v}") for v in values]))
+                       .alias("_first")))
     seg_order = Window.partitionBy(*keys).orderBy(_SEG)
     context = (firsts
                .withColumn("_prev_seg", F.lag(_SEG).over(seg_order))
