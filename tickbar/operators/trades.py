@@ -25,22 +25,34 @@ def trades_to_bars(trades: DataFrame, seconds: int = 60) -> DataFrame:
     """OHLCV bars per symbol over UTC buckets of ``seconds``.
 
     Copies count once; trades with NULL price or size are left out.  open and
-    close are the first and last price by (ts, seq).  The grouping key holds
-    the bucket, so a hot symbol's trades spread over many groups, and every
-    aggregate is computed partially before the shuffle.
+    close are the first and last price by (ts, seq).
+
+    Plan: one shuffle by (symbol, bucket, ts) spreads even a hot symbol over
+    every task and already satisfies the next two groupings, so copies are
+    dropped (by trade_id) and each timestamp's first and last price by seq
+    are found without moving rows again; a shuffle of those per-timestamp
+    rows then combines each bucket, taking open and close by ts.  Every
+    aggregate is a hash aggregate (a struct ordering would force sorting).
     """
-    cols = ["trade_id", "symbol", "ts", "seq", "price", "size"]
+    partitions = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clean = (trades.where(F.col("price").isNotNull() & F.col("size").isNotNull())
-             .select(*cols).distinct())
-    order = F.struct("ts", "seq")
-    return (clean.withColumn("bar_ts", floor_time("ts", seconds))
-            .groupBy("symbol", "bar_ts")
-            .agg(F.min_by("price", order).alias("open"),
-                 F.max("price").alias("high"),
-                 F.min("price").alias("low"),
-                 F.max_by("price", order).alias("close"),
-                 F.sum("size").alias("volume"),
-                 F.count(F.lit(1)).alias("trades")))
+             .select("trade_id", "symbol", "ts", "seq", "price", "size")
+             .withColumn("bar_ts", floor_time("ts", seconds))
+             .repartition(partitions, "symbol", "bar_ts", "ts"))
+    # Copies are equal in every column: any one stands for the trade.
+    trade = (clean.groupBy("symbol", "bar_ts", "ts", "trade_id")
+             .agg(F.first("seq").alias("seq"), F.first("price").alias("price"), F.first("size").alias("size")))
+    per_ts = (trade.groupBy("symbol", "bar_ts", "ts")
+              .agg(F.min_by("price", "seq").alias("_first"), F.max_by("price", "seq").alias("_last"),
+                   F.max("price").alias("_high"), F.min("price").alias("_low"),
+                   F.sum("size").alias("_volume"), F.count(F.lit(1)).alias("_trades")))
+    return (per_ts.groupBy("symbol", "bar_ts")
+            .agg(F.min_by("_first", "ts").alias("open"),
+                 F.max("_high").alias("high"),
+                 F.min("_low").alias("low"),
+                 F.max_by("_last", "ts").alias("close"),
+                 F.sum("_volume").alias("volume"),
+                 F.sum("_trades").alias("trades")))
 
 
 def block_trades(trades: DataFrame, min_size: int = 10_000) -> DataFrame:
