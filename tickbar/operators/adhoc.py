@@ -88,10 +88,12 @@ def daily_bars(preds: DataFrame) -> DataFrame:
 
 
 def per_symbol_hour(preds: DataFrame) -> DataFrame:
-    """Documents and distinct bar times per symbol and UTC hour."""
-    return (timed(preds).withColumn("hour", utc_hour("ts"))
-            .groupBy("symbol", "hour")
-            .agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("ts").alias("bars")))
+    """Documents and distinct bar times per symbol and UTC hour, as two
+    nested hash aggregates (no COUNT DISTINCT expansion)."""
+    per_time = (timed(preds).withColumn("hour", utc_hour("ts"))
+                .groupBy("symbol", "hour", "ts").agg(F.count(F.lit(1)).alias("_docs")))
+    return (per_time.groupBy("symbol", "hour")
+            .agg(F.sum("_docs").cast("long").alias("documents"), F.count(F.lit(1)).alias("bars")))
 
 
 def gap_histogram(preds: DataFrame, per_unit: int = 1000, low: int = -10, high: int = 9) -> DataFrame:

@@ -99,13 +99,13 @@ def history_report(history: DataFrame) -> DataFrame:
                .groupBy("symbol", "bar_ts")
                .agg(F.sum("_copies").alias("_rows"),
                     F.count(F.lit(1)).alias("_distinct_rows"),
-                    F.count_distinct("fetched_at").alias("_downloads"),
                     F.max_by("_complete", "fetched_at").alias("_newest_complete")))
     return (per_bar.groupBy("symbol")
             .agg(F.sum("_rows").alias("rows"),
                  F.count(F.lit(1)).alias("bars"),
                  F.sum(F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-                 F.sum(F.when(F.col("_downloads") > 1, 1).otherwise(0)).cast("long").alias("revised_bars"),
+                 # Rows sharing a fetch time are copies: distinct rows are downloads.
+                 F.sum(F.when(F.col("_distinct_rows") > 1, 1).otherwise(0)).cast("long").alias("revised_bars"),
                  F.sum(F.when(~F.col("_newest_complete"), 1).otherwise(0)).cast("long").alias("incomplete_bars"),
                  F.min("bar_ts").alias("first_ts"),
                  F.max("bar_ts").alias("last_ts")))
