@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import utc_date, utc_hour
 from tickbar.operators.predictions import bars_from_predictions, timed
+from tickbar.session import materialize
 
 
 def _number(c: str) -> Column:
@@ -162,12 +163,21 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
 
 def with_outcome(result: DataFrame) -> DataFrame:
     """Every row of ``result`` plus ``outcome`` = 'rows'; a result with no
-    rows becomes one row with outcome 'no rows' and NULL fields."""
+    rows becomes one row with outcome 'no rows' and NULL fields.
+
+    The result is computed once and written to the shared work folder; its
+    rows are never joined to anything: the 'no rows' marker is a single row
+    kept only when an anti join against one row of the written result finds
+    nothing, so a large result keeps its partitioning.
+    """
     spark = result.sparkSession
+    result = materialize(result, "answer")
     marker = spark.range(1).select(F.lit(1).alias("_k"))
-    tagged = result.withColumn("_k", F.lit(1)).withColumn("outcome", F.lit("rows"))
-    joined = marker.join(tagged, "_k", "left").drop("_k")
-    return joined.withColumn("outcome", F.coalesce("outcome", F.lit("no rows")))
+    any_row = result.limit(1).select(F.lit(1).alias("_k"))
+    empty = marker.join(any_row, "_k", "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in result.schema.fields]
+    marker_row = empty.select(*nulls, F.lit("no rows").alias("outcome"))
+    return result.withColumn("outcome", F.lit("rows")).unionByName(marker_row)
 
 
 def scalar_answer(result: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
