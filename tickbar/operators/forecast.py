@@ -41,7 +41,8 @@ def chronological_split(labelled: DataFrame, test_fraction: float = TEST_FRACTIO
     n from the same small count table, so no task holds a whole symbol.
     """
     segment = SEGMENT if SEGMENT in labelled.columns else utc_date("ts")
-    positioned = with_position(labelled, ["symbol"], ["ts"], segment, name="_pos", total="_n")
+    # Bar symbols are never NULL, so the offsets join can reuse the partitioning.
+    positioned = with_position(labelled, ["symbol"], ["ts"], segment, name="_pos", total="_n", null_keys=False)
     # Exact decimal arithmetic: ceil(0.2 * 15) is 3, not 4 as in binary floating point.
     n_test = F.ceil(F.col("_n") * F.lit(Decimal(str(test_fraction))))
     split = F.when(F.col("_pos") > F.col("_n") - n_test, "test").otherwise("train")

@@ -99,26 +99,34 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment:
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], segment: Column | str,
-                  name: str = "position", total: str | None = None) -> DataFrame:
+                  name: str = "position", total: str | None = None, null_keys: bool = True) -> DataFrame:
     """1-based position of each row within its key, in ``order``; with
     ``total``, also the key's row count under that name.
 
     ``order`` must be a total order within a key and ``segment`` must not
     decrease along it.  Rows are numbered inside ``(key, segment)``; each
     segment is offset by the row counts of the key's earlier segments,
-    which a window over the small per-segment count table gives.
+    which a window over the small per-segment count table gives.  When the
+    keys are never NULL (``null_keys=False``) the offsets are joined with a
+    plain equi-join, which reuses the rows' (key, segment) partitioning if
+    the offsets are too large to broadcast.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     base = _segmented(df, segment)
-    counts = base.groupBy(*keys, _SEG).agg(F.count(F.lit(1)).alias("_n"))
+    local = base.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, _SEG).orderBy(*order_cols)))
+    # Counted from the numbered rows, which are already partitioned by
+    # (key, segment): the count needs no shuffle of its own.
+    counts = local.groupBy(*keys, _SEG).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     summary = [*keys, _SEG, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")]
     if total:
         summary.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(total))
     offsets = counts.select(*summary)
-    local = base.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, _SEG).orderBy(*order_cols)))
-    joined = null_safe_join(local, offsets, keys + [_SEG], "inner")
+    if null_keys:
+        joined = null_safe_join(local, offsets, keys + [_SEG], "inner")
+    else:
+        joined = local.join(offsets, keys + [_SEG], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_offset", "_local", _SEG)
 
 
