@@ -129,3 +129,23 @@ def test_scan_bars_reads_other_formats(spark, scratch, fmt):
     want = history.scan_bars(spark, folder, ["HQ0TX", "BA2AF"], 2)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_preview_with_many_copies_of_the_newest_trades(spark):
+    """Copies crowd the first candidates, so the candidate set must grow."""
+    from tickbar.operators.trades import latest_received
+    from tickbar.schemas import TRADES
+
+    base = dt.datetime(2025, 6, 2, 14, 0, tzinfo=UTC)
+    rows = []
+    for i in range(30):
+        trade = (1000 + i, "AAA", base, i, 10.0 + i, 100, "X", None, base + dt.timedelta(seconds=i))
+        rows += [trade] * (60 if i >= 25 else 1)
+    got = latest_received(spark.createDataFrame(rows, TRADES), 20).collect()
+    assert [r.trade_id for r in got] == [1029 - i for i in range(20)]
+    assert [r.position for r in got] == list(range(1, 21))
+
+
+def test_symbol_filter_reaches_the_scan(spark):
+    text = plan_text(history.scan_bars(spark, data_dir("sf0.01"), ["HQ0TX"], 2))
+    assert "PushedFilters: [In(symbol, [HQ0TX])" in text or "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,HQ0TX)" in text
