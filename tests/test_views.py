@@ -149,3 +149,15 @@ def test_preview_with_many_copies_of_the_newest_trades(spark):
 def test_symbol_filter_reaches_the_scan(spark):
     text = plan_text(history.scan_bars(spark, data_dir("sf0.01"), ["HQ0TX"], 2))
     assert "PushedFilters: [In(symbol, [HQ0TX])" in text or "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,HQ0TX)" in text
+
+
+def test_scan_bars_lookback_days(spark):
+    folder = data_dir("odd")
+    rows = spark.read.parquet(f"{folder}/bar_history.parquet")
+    one = history.scan_bars(spark, folder, None, 1)
+    latest_day = rows.groupBy("symbol").agg(F.max(F.to_date("bar_ts")).alias("d"))
+    expected = rows.join(latest_day, "symbol").where(F.to_date("bar_ts") == F.col("d")).drop("d")
+    assert one.exceptAll(expected).count() == 0 and expected.exceptAll(one).count() == 0
+    everything = history.scan_bars(spark, folder, ["HQ0TX"], 10_000)
+    assert everything.count() == rows.where("symbol = 'HQ0TX'").count()
+    assert history.scan_bars(spark, folder, ["hq0tx"], 6).count() == 0
