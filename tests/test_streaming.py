@@ -15,7 +15,7 @@ from tickbar.functions.wire import encode_key, encode_value
 
 from tickbar.operators import predictions as P
 from tickbar.plans import history, jobs, predictions, streams
-from tickbar.schemas import BAR_HISTORY, BAR_MESSAGES, MODELS, TRADES
+from tickbar.schemas import BAR_HISTORY, BAR_MESSAGES, MODELS, PREDICTION_DOCS, TRADES
 from tickbar.sources import tables
 from tickbar.streaming import jobs as S
 from tickbar.streaming.sources import StreamSource
@@ -174,3 +174,29 @@ def test_serving_rows_on_a_day_partitioned_store(spark, scratch):
         c = S.serving_rows(raw, minutes)
         assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
         assert b.exceptAll(c).count() == 0 and c.count() == b.count()
+
+
+def test_late_document_never_replaces_a_newer_one(spark, scratch):
+    source_dir = os.path.join(scratch, "docs")
+    os.makedirs(source_dir)
+    out, ckpt = os.path.join(scratch, "serving"), os.path.join(scratch, "ckpt")
+    source = StreamSource(path=source_dir, schema=PREDICTION_DOCS)
+
+    def write(name, docs):
+        table = pa.table({
+            "_id": [d[0] for d in docs], "timestamp": [d[1] for d in docs],
+            **{c: pa.array([d[2] for d in docs], pa.float64()) for c in ["open", "high", "low", "close"]},
+            "volume": pa.array([100] * len(docs), pa.int64()),
+            "predicted_price": pa.array([d[2] + 1 for d in docs], pa.float64()),
+            "symbol": [d[3] for d in docs]})
+        pq.write_table(table, os.path.join(source_dir, name))
+
+    write("part-0.parquet", [("b" * 24, "2024-01-02 15:00:00+00:00", 2.0, "AAA"),
+                             ("c" * 24, "2024-01-02T15:00:00Z", 3.0, None)])
+    run(S.stream_latest_predictions(spark, source, out, ckpt))
+    write("part-1.parquet", [("d" * 24, "2024-01-02 09:59:00-05:00", 9.0, "AAA"),
+                             ("e" * 24, "not a time", 7.0, "AAA")])
+    run(S.stream_latest_predictions(spark, source, out, ckpt))
+    rows = {r.symbol: r for r in spark.read.parquet(out).collect()}
+    assert rows["AAA"].close == 2.0 and rows["AAA"]._id == "b" * 24
+    assert rows[None].close == 3.0
