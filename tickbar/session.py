@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library is written against.  UTC is pinned so
@@ -43,8 +46,9 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
     every executor can reach and which outlives one application, so a
-    restarted stream finds its checkpoint there.  Only when it is unset, as
-    in a local test session, a fresh folder is made and registered.
+    restarted stream finds its checkpoint there.  A local session without
+    that setting gets a fresh folder; a cluster without it is refused, since
+    each executor would write to a disk of its own.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,6 +56,8 @@ def work_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tickbar-work-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not sc.getCheckpointDir():
@@ -64,12 +70,57 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this library made earlier in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+class WorkTables:
+    """Tables written to cut the lineage of one computation, removed when its
+    ``with`` block ends.
+
+    ``write`` stores a DataFrame once and reads it back: later uses read the
+    files instead of recomputing the plan, and a lost executor costs a
+    re-read.  What leaves the block must not depend on these tables; write it
+    with ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = f"{work_dir(spark)}/_tables/{name}-{uuid.uuid4().hex}"
+        self.count = 0
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        remove_own_folder(self.spark, self.path)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.path}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once to a new folder in the shared work folder and read it
-    back: later uses read the files instead of recomputing the plan, and the
-    lineage is cut, so a lost executor costs a re-read, not a recompute.
+    back.  The folder backs the returned DataFrame, so it is removed only
+    when the Python process ends.
     (``DataFrame.checkpoint`` would compute an uncached plan twice.)"""
     spark = df.sparkSession
     path = f"{work_dir(spark)}/_materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    atexit.register(_remove_at_exit, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """The session may have been stopped or its JVM may be gone by then."""
+    try:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop
+        hpath = hadoop.fs.Path(path)
+        hpath.getFileSystem(hadoop.conf.Configuration()).delete(hpath, True)
+    except (Py4JError, OSError, AttributeError):
+        pass

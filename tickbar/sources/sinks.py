@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickbar.operators.ordering import null_safe_join
-from tickbar.session import work_dir
+from tickbar.session import remove_own_folder, work_dir
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -39,13 +39,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def publish_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version under ``root`` and point readers at it.
 
@@ -92,20 +85,20 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_c
     staged_updates = spark.read.parquet(f"{staging}/updates")
     touched = [tuple(r) for r in staged_updates.select(*parts).distinct().collect()]
     if not touched:
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
         return
     existing = read_if_exists(spark, path)
     if existing is None:
         # Nothing to merge with yet: the updates are the table.
         overwrite_partitions(staged_updates, path, parts)
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
         return
     current = existing.where(_partition_filter(parts, touched))
     kept = null_safe_join(current, staged_updates.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(staged_updates, allowMissingColumns=True)
     merged.write.parquet(f"{staging}/merged")
     overwrite_partitions(spark.read.parquet(f"{staging}/merged"), path, parts)
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
 
 
 def _partition_filter(parts: list[str], touched: list[tuple]) -> Column:
