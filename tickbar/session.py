@@ -101,6 +101,10 @@ class WorkTables:
         self.count += 1
         path = f"{self.path}/{self.count}"
         df.write.parquet(path)
+        # Spark removes a finished job's shuffle files once the driver's JVM
+        # has collected garbage, which an idle one may put off for half an
+        # hour.  Asking for it bounds the disk in use to one step's shuffles.
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
 
