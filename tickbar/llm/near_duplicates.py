@@ -128,12 +128,18 @@ def similar_pairs(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFr
     return total.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
 
 
-def _leader_pairs(segments: DataFrame) -> DataFrame:
+def _sizes_allow(n: str, m: str, percent: int) -> Column:
+    """Whether sets of n and m n-grams can reach the similarity."""
+    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
+
+
+def _leader_pairs(segments: DataFrame, percent: int) -> DataFrame:
     """Each document with the smallest one whose segment begins alike."""
-    heads = segments.select("doc_id", "fragment", F.element_at("grams", 1).alias("head"))
-    leaders = heads.groupBy("fragment", "head").agg(F.min("doc_id").alias("a"))
-    return (heads.join(leaders, ["fragment", "head"]).where("a <> doc_id")
-            .select("a", F.col("doc_id").alias("b")).distinct())
+    heads = segments.select("doc_id", "n", "fragment", F.element_at("grams", 1).alias("head"))
+    leaders = heads.groupBy("fragment", "head").agg(F.min(F.struct("doc_id", "n")).alias("first"))
+    return (heads.join(leaders, ["fragment", "head"])
+            .where((F.col("first.doc_id") != F.col("doc_id")) & _sizes_allow("n", "first.n", percent))
+            .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
 
 
 def _apart_pairs(segments: DataFrame, groups: DataFrame, percent: int, tables: WorkTables) -> DataFrame:
@@ -157,8 +163,8 @@ def _apart_pairs(segments: DataFrame, groups: DataFrame, percent: int, tables: W
     # Every pair across groups has a document outside the n-gram's main group.
     other = mixed.where("component <> main").select("gram", F.col("doc_id").alias("x"), F.col("n").alias("n_x"),
                                                     F.col("component").alias("component_x"))
-    fits = F.expr(f"100 * least(n, n_x) >= {percent} * greatest(n, n_x)")
-    return (other.join(mixed, "gram").where((F.col("component") != F.col("component_x")) & fits)
+    return (other.join(mixed, "gram")
+            .where((F.col("component") != F.col("component_x")) & _sizes_allow("n", "n_x", percent))
             .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
 
 
@@ -184,7 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         reps = profiles.join(classes, (F.col("doc_id") == F.col("class_id")), "left_semi")
         screened = tables.write(_may_have_partner(reps, percent))
         segments = tables.write(gram_segments(docs.join(screened, "doc_id", "left_semi"), words))
-        near = tables.write(similar_pairs(_leader_pairs(segments), segments, percent))
+        near = tables.write(similar_pairs(_leader_pairs(segments, percent), segments, percent))
         groups = connected_components(near, tables)
         more = similar_pairs(_apart_pairs(segments, groups, percent, tables), segments, percent)
         groups = connected_components(near.union(more), tables)
