@@ -30,6 +30,9 @@ DEFAULT_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "tickbar",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings applied."""
@@ -100,11 +103,14 @@ class WorkTables:
     def write(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.path}/{self.count}"
-        df.write.parquet(path)
-        # Spark removes a finished job's shuffle files once the driver's JVM
-        # has collected garbage, which an idle one may put off for half an
-        # hour.  Asking for it bounds the disk in use to one step's shuffles.
-        self.spark.sparkContext._jvm.System.gc()
+        # The plan is not run again, so its shuffle files can go at once: the
+        # disk in use then never exceeds one step's shuffles.
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
