@@ -33,6 +33,7 @@ from tickbar.llm.words import SPACED_WORDS, split_words, window_hashes
 from tickbar.session import WorkTables, materialize
 
 FRAGMENTS = 8
+SKETCH_LONGS = 8
 
 
 def _gram_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -65,6 +66,14 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit per bucket of n-grams, set if the set has an odd number there.
+    Each n-gram that two sets don't share changes one bit, so the bits in
+    which their sketches differ are at most as many as those n-grams."""
+    buckets = (grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % (64 * SKETCH_LONGS)
+    return np.packbits(np.bincount(buckets, minlength=64 * SKETCH_LONGS) & 1).view(np.int64)
+
+
 def gram_profiles(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """(doc_id, text) to doc_id, n_shingles, set_key (equal for equal sets) and
     the early n-grams in hash order."""
@@ -88,23 +97,26 @@ def gram_profiles(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 def gram_segments(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, text) to one row for each fragment of the n-gram order that the
-    document has n-grams in: doc_id, n, fragment, grams."""
+    document has n-grams in: doc_id, n, sketch, fragment, grams."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
         for batch in batches:
-            ids, sizes, fragments, segments = [], [], [], []
+            ids, sizes, sketches, fragments, segments = [], [], [], [], []
             for doc_id, grams in zip(batch["doc_id"].to_pylist(), _gram_sets(batch["text"], length)):
+                sketch = _sketch(grams)
                 for k, part in enumerate(np.split(grams, np.searchsorted(grams, edges))):
                     if len(part):
                         ids.append(doc_id)
                         sizes.append(len(grams))
+                        sketches.append(sketch)
                         fragments.append(k)
                         segments.append(part)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(fragments, pa.int32()),
-                 _lists(segments)], ["doc_id", "n", "fragment", "grams"])
+                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), _lists(sketches),
+                 pa.array(fragments, pa.int32()), _lists(segments)], ["doc_id", "n", "sketch", "fragment", "grams"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, n long, fragment int, grams array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, "doc_id long, n long, sketch array<long>, fragment int, grams array<long>")
 
 
 def _may_have_partner(reps: DataFrame, percent: int) -> DataFrame:
@@ -128,44 +140,55 @@ def similar_pairs(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFr
     return total.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
 
 
-def _sizes_allow(n: str, m: str, percent: int) -> Column:
-    """Whether sets of n and m n-grams can reach the similarity."""
-    return F.expr(f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and sketches of two documents allow the similarity.
+    ``a`` and ``b`` are structs with n and sketch."""
+    differ = " + ".join(f"bit_count({a}.sketch[{k}] ^ {b}.sketch[{k}])" for k in range(SKETCH_LONGS))
+    return F.expr(f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
+                  f" and {100 + percent} * ({differ}) <= {100 - percent} * ({a}.n + {b}.n)")
 
 
 def _leader_pairs(segments: DataFrame, percent: int) -> DataFrame:
     """Each document with the smallest one whose segment begins alike."""
-    heads = segments.select("doc_id", "n", "fragment", F.element_at("grams", 1).alias("head"))
-    leaders = heads.groupBy("fragment", "head").agg(F.min(F.struct("doc_id", "n")).alias("first"))
+    heads = segments.select(F.struct("doc_id", "n", "sketch").alias("doc"), "fragment",
+                            F.element_at("grams", 1).alias("head"))
+    leaders = heads.groupBy("fragment", "head").agg(F.min("doc").alias("first"))
     return (heads.join(leaders, ["fragment", "head"])
-            .where((F.col("first.doc_id") != F.col("doc_id")) & _sizes_allow("n", "first.n", percent))
-            .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+            .where((F.col("first.doc_id") != F.col("doc.doc_id")) & _may_be_similar("doc", "first", percent))
+            .select(F.col("first.doc_id").alias("a"), F.col("doc.doc_id").alias("b")).distinct())
 
 
 def _apart_pairs(segments: DataFrame, groups: DataFrame, percent: int, tables: WorkTables) -> DataFrame:
-    """Pairs of documents in different groups that share one of their rarest
-    n-grams, as any similar pair does, and have sizes that allow the similarity."""
-    grams = segments.select("doc_id", "n", F.explode("grams").alias("gram"))
+    """Pairs of documents in different groups that may be similar: they share
+    one of their rarest n-grams, as any similar pair does."""
+    grams = segments.select("doc_id", F.explode("grams").alias("gram"))
     repeated = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
     # N-grams of one document only come first in the order and match nothing.
-    ranked = grams.join(repeated, "gram").groupBy("doc_id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("order"))
+    ranked = (grams.join(repeated, "gram").groupBy("doc_id")
+              .agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("order")))
+    sizes = segments.groupBy("doc_id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    alone = F.expr("n - size(order)")
     kept = F.expr(f"n - (n * {percent} + 99) div 100 + 1 - (n - size(order))")
-    rare = (ranked.where(kept > 0).join(groups, F.col("doc_id") == F.col("id"), "left")
-            .select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
-                    F.explode(F.slice("order", F.lit(1), kept.cast("int"))).alias("x"))
-            .select("doc_id", "n", "component", F.col("x.gram").alias("gram")))
+    rare = (ranked.join(sizes, "doc_id").where(kept > 0).join(groups, F.col("doc_id") == F.col("id"), "left")
+            .select(F.struct("doc_id", "n", "sketch").alias("doc"), F.coalesce("component", "doc_id").alias("component"),
+                    alone.alias("alone"), F.posexplode(F.slice("order", F.lit(1), kept.cast("int"))).alias("at", "x"))
+            .select("doc", "component", (F.col("alone") + F.col("at")).alias("before"), F.col("x.gram").alias("gram")))
     rare = tables.write(rare)
-    sizes = rare.groupBy("gram", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                     F.count("*").alias("groups")).where("groups > 1").select("gram", "main")
+    held = rare.groupBy("gram", "component").agg(F.count("*").alias("size"))
+    main = held.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                    F.count("*").alias("groups")).where("groups > 1").select("gram", "main")
     mixed = rare.join(main, "gram")
     # Every pair across groups has a document outside the n-gram's main group.
-    other = mixed.where("component <> main").select("gram", F.col("doc_id").alias("x"), F.col("n").alias("n_x"),
-                                                    F.col("component").alias("component_x"))
+    other = mixed.where("component <> main").select(
+        "gram", F.col("doc").alias("other"), F.col("component").alias("other_component"),
+        F.col("before").alias("other_before"))
+    # At the first n-gram that two documents share, all before it are unshared.
+    early = F.expr(f"{percent} * (before + other_before) <= "
+                   f"{100 - percent} * least(doc.n - before, other.n - other_before)")
     return (other.join(mixed, "gram")
-            .where((F.col("component") != F.col("component_x")) & _sizes_allow("n", "n_x", percent))
-            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
+            .where((F.col("component") != F.col("other_component")) & early & _may_be_similar("doc", "other", percent))
+            .select(F.least("other.doc_id", "doc.doc_id").alias("a"), F.greatest("other.doc_id", "doc.doc_id").alias("b"))
+            .distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str | Column = "doc_id",
@@ -190,9 +213,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         reps = profiles.join(classes, (F.col("doc_id") == F.col("class_id")), "left_semi")
         screened = tables.write(_may_have_partner(reps, percent))
         segments = tables.write(gram_segments(docs.join(screened, "doc_id", "left_semi"), words))
-        near = tables.write(similar_pairs(_leader_pairs(segments, percent), segments, percent))
+        near = tables.write(similar_pairs(tables.write(_leader_pairs(segments, percent)), segments, percent))
         groups = connected_components(near, tables)
-        more = similar_pairs(_apart_pairs(segments, groups, percent, tables), segments, percent)
+        more = similar_pairs(tables.write(_apart_pairs(segments, groups, percent, tables)), segments, percent)
         groups = connected_components(near.union(more), tables)
         of_class = classes.join(groups, F.col("class_id") == F.col("id"), "left").select(
             "set_key", F.coalesce("component", "class_id").alias("component_id"))
