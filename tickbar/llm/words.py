@@ -45,6 +45,7 @@ class Words:
     ends: np.ndarray      # byte after each word
     hashes: np.ndarray    # uint64 per word
     first: np.ndarray     # index of each text's first word; one entry more than texts
+    offsets: np.ndarray   # first byte of each text; one entry more than texts
 
     def text(self, word: int, count: int) -> tuple[bytes, ...]:
         """The given consecutive words as byte strings."""
@@ -84,7 +85,7 @@ def _split(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray, up: np.
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
-    return Words(data, starts, stops, hashes, np.searchsorted(starts, bounds))
+    return Words(data, starts, stops, hashes, np.searchsorted(starts, bounds), bounds)
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Iterator[tuple[int, Words]]:
