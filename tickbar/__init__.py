@@ -8,4 +8,4 @@ about stored predictions.  Every operator is a DataFrame -> DataFrame
 function keyed by symbol, so the same code runs on one symbol or millions.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

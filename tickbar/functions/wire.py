@@ -55,6 +55,10 @@ def clean_symbol(key) -> Column:
     return F.upper(text)
 
 
+# Standard JSON only: Spark's reader would also take single quotes and NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -81,8 +85,11 @@ def decode_frame(df: DataFrame, key: str = "key", value: str = "value", keep: li
         clean_symbol(key).alias("_symbol"),
         F.col(value).isNull().alias("_no_value"),
         text.alias("_text"),
-        F.trim(text).alias("_trimmed"),
-        F.from_json(text, _TYPED, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_p"))
+        F.btrim(text, F.lit(" \t\r\n")).alias("_trimmed"),
+        # The parser stops after the first value; inside an array, anything
+        # that follows it changes the number of elements or breaks the array.
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).alias("_values"),
+        F.from_json(text, _TYPED, {**STRICT, "columnNameOfCorruptRecord": _CORRUPT}).alias("_p"))
     p = F.col("_p")
     ts = parse_iso_instant(p["timestamp"])
     any_field = F.coalesce(*[p[f.name].isNotNull() for f in WIRE_VALUE.fields], F.lit(False))
@@ -92,6 +99,7 @@ def decode_frame(df: DataFrame, key: str = "key", value: str = "value", keep: li
         (F.col("_no_value"), "missing value"),
         (F.col("_trimmed") == "", "empty value"),
         (~(F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}")), "not a json object"),
+        (F.coalesce(F.col("_values"), F.lit(0)) != 2, "malformed json"),
         (p.isNull() | (p[_CORRUPT].isNotNull() & ~any_field), "malformed json"),
     ]
     valid = F.lit(True)
@@ -102,7 +110,7 @@ def decode_frame(df: DataFrame, key: str = "key", value: str = "value", keep: li
         valid = valid & F.coalesce(_finite(p[name]), F.lit(False))
     valid = valid & p["volume"].isNotNull()
     judged = parsed.select("*", F.coalesce(valid, F.lit(False)).alias("valid"), ts.alias("_ts"))
-    raw = F.when(~F.col("valid"), F.from_json(F.col("_text"), _RAW))
+    raw = F.when(~F.col("valid"), F.from_json(F.col("_text"), _RAW, STRICT))
     judged = judged.select("*", raw.alias("_raw"))
     r = F.col("_raw")
     checks = structural + [

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import utc_date, utc_hour
 from tickbar.operators.predictions import bars_from_predictions, timed
-from tickbar.session import materialize
 
 
 def _number(c: str) -> Column:
@@ -165,13 +164,11 @@ def with_outcome(result: DataFrame) -> DataFrame:
     """Every row of ``result`` plus ``outcome`` = 'rows'; a result with no
     rows becomes one row with outcome 'no rows' and NULL fields.
 
-    The result is computed once and written to the shared work folder; its
-    rows are never joined to anything: the 'no rows' marker is a single row
-    kept only when an anti join against one row of the written result finds
-    nothing, so a large result keeps its partitioning.
+    Rows keep the order that the result has.  They are never joined to
+    anything: the 'no rows' marker is a single row kept only when an anti join
+    against one row of the result finds nothing.
     """
     spark = result.sparkSession
-    result = materialize(result, "answer")
     marker = spark.range(1).select(F.lit(1).alias("_k"))
     any_row = result.limit(1).select(F.lit(1).alias("_k"))
     empty = marker.join(any_row, "_k", "left_anti")

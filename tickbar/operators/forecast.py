@@ -203,7 +203,7 @@ def pooled_model(split: DataFrame) -> DataFrame:
     test = split.where(F.col("split") == "test")
     fitted = fit_from_stats(sufficient_stats(train, []), []).first()
     spark = split.sparkSession
-    if fitted is None:
+    if fitted is None or fitted["weights"] is None or fitted["intercept"] is None:
         schema = "features array<string>, weights array<double>, intercept double, n_train bigint, n_test bigint, r2 double"
         return spark.createDataFrame([], schema)
     w = F.array(*[F.lit(float(x)) for x in fitted["weights"]])

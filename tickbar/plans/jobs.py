@@ -57,23 +57,21 @@ def saved_models(spark: SparkSession, root: str, model_dir: str | None = None) -
 def backfill_predictions_job(spark: SparkSession, root: str, model_dir: str | None = None,
                              out: str | None = None) -> DataFrame:
     """Score every complete vendor bar with its symbol's saved model and
-    write the predictions table partitioned by day; reruns replace days."""
+    write the predictions table partitioned by day; a rerun replaces it."""
     out = out or job_dir(spark, "backfill", root)
     models = saved_models(spark, root, model_dir)
     bars = B.complete_bars(tables.bar_history(spark, root))
     scored = M.score(bars, models).withColumn("day", utc_date("ts"))
-    sinks.overwrite_partitions(scored.select("symbol", "ts", "open", "high", "low", "close", "volume",
-                                             "predicted_price", "day"), out, ["day"])
-    return spark.read.parquet(out).drop("day")
+    return sinks.replace_table(scored.select("symbol", "ts", "open", "high", "low", "close", "volume",
+                                             "predicted_price", "day"), out, ["day"]).drop("day")
 
 
 def trades_to_bars_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build one-minute bars from all trades and write them partitioned by
-    date; reruns replace the dates they cover."""
+    date; a rerun replaces the table."""
     out = out or job_dir(spark, "minute_bars", root)
     bars = TR.trades_to_bars(tables.trades(spark, root), 60).withColumn("date", utc_date("bar_ts"))
-    sinks.overwrite_partitions(bars, out, ["date"])
-    return spark.read.parquet(out).drop("date")
+    return sinks.replace_table(bars, out, ["date"]).drop("date")
 
 
 def read_topic(spark: SparkSession, root: str, kafka: dict[str, str] | None = None) -> DataFrame:
@@ -101,13 +99,13 @@ def ingest_bar_messages_job(spark: SparkSession, root: str, out: str | None = No
         valid = (decoded.where("valid")
                  .select(*MSG.BAR_FIELDS, "partition", "offset", F.col("timestamp").alias("message_ts"))
                  .withColumn("day", utc_date("ts")))
-        valid.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/bars")
+        bars = sinks.replace_table(valid, f"{out}/bars", ["day"])
         (decoded.where(~F.col("valid"))
          .select("partition", "offset", "key", "value", "timestamp", "reason")
          .write.mode("overwrite").parquet(f"{out}/rejects"))
     finally:
         decoded.unpersist()
-    return spark.read.parquet(f"{out}/bars").drop("day")
+    return bars.drop("day")
 
 
 def migrate_prediction_docs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -118,11 +116,11 @@ def migrate_prediction_docs(spark: SparkSession, root: str, out: str | None = No
     docs = tables.prediction_docs(spark, root)
     typed = read_predictions(docs)
     good = typed.where(F.col("ts").isNotNull()).withColumn("day", utc_date("ts"))
-    sinks.merge_by_key(good.select("_id", "symbol", "ts", "day", "open", "high", "low", "close", "volume",
-                                   "predicted_price"), f"{out}/predictions", ["_id"], "day")
+    # A document may have moved to another day, or between the two tables.
+    table = sinks.merge_table(good.select("_id", "symbol", "ts", "day", "open", "high", "low", "close", "volume",
+                                          "predicted_price"), docs, f"{out}/predictions", ["_id"], "day")
     bad = docs.where(parse_iso_instant("timestamp").isNull()).withColumn("_bucket", F.lit(0))
-    sinks.merge_by_key(bad, f"{out}/rejects", ["_id"], "_bucket")
-    table = spark.read.parquet(f"{out}/predictions")
+    sinks.merge_table(bad, docs, f"{out}/rejects", ["_id"], "_bucket")
     return table.select("_id", "symbol", "ts", "day", "open", "high", "low", "close", "volume", "predicted_price")
 
 

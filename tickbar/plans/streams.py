@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbar.plans.jobs import job_dir, saved_models
 from tickbar.schemas import BAR_HISTORY, BAR_MESSAGES, DEFAULT_FRAME_MINUTES, PREDICTION_DOCS, TRADES
 from tickbar.operators.predictions import read_predictions
-from tickbar.sources import tables
+from tickbar.sources import sinks, tables
 from tickbar.streaming import jobs as S
 from tickbar.streaming.sources import StreamSource
 
@@ -42,7 +42,9 @@ def score_bar_stream_job(spark: SparkSession, root: str, base: str | None = None
 
 
 def stream_rejects(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Score the topic as a stream and return the messages it quarantined."""
     base = base or job_dir(spark, "score_stream", root)
+    score_bar_stream_job(spark, root, base)
     return spark.read.parquet(f"{base}/out/rejects").drop("batch_id")
 
 
@@ -58,10 +60,10 @@ def dashboard_refresh_job(spark: SparkSession, root: str, minutes: int | None =
                           base: str | None = None) -> DataFrame:
     """Rebuild the dashboard serving table; returns it."""
     base = base or job_dir(spark, f"dashboard_{minutes}", root)
-    store = read_predictions(tables.prediction_docs(spark, root))
-    _run(S.refresh_dashboard(spark, _source(root, "prediction_docs", PREDICTION_DOCS), store,
+    _run(S.refresh_dashboard(spark, _source(root, "prediction_docs", PREDICTION_DOCS),
+                             lambda: read_predictions(tables.prediction_docs(spark, root)),
                              f"{base}/serving", f"{base}/checkpoint", minutes, trigger=None))
-    return spark.read.parquet(f"{base}/serving")
+    return sinks.read_current(spark, f"{base}/serving")
 
 
 def stream_trades_to_bars(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     def counted(name: str, keys: list[str]) -> DataFrame:
         df = tables.read_table(spark, root, name)
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        return per_key.agg(F.sum("_n").cast("long").alias("rows"),
+        return per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
                            F.count(F.lit(1)).alias("distinct_records")).select(
             F.lit(name).alias("table_name"), "rows", "distinct_records")
 

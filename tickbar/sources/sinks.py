@@ -4,15 +4,15 @@ unit, and a merge (upsert) by key for tables without a transactional format.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from tickbar.operators.ordering import null_safe_join
-from tickbar.session import remove_own_folder, work_dir
+from tickbar.session import WorkTables, remove_own_folder, work_dir
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -39,27 +39,43 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Write ``df`` as the whole table, whatever the session's overwrite mode,
+    and read it back; partitions that it no longer has go."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and point readers at it.
+    """Write ``df`` as a new version under ``root``.
 
-    Readers never see a half-written table: the data lands in its own
-    folder first, and only then the one-row pointer is replaced.
+    A version counts once its write has finished, and readers take the newest
+    of those, so they never see a half-written table or none at all.
     """
-    spark = df.sparkSession
-    version = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
+    version = f"{root.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").json(
-        f"{root.rstrip('/')}/_current")
     return version
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The version the pointer names, or None before the first publish."""
-    pointer = read_if_exists(spark, f"{root.rstrip('/')}/_current", "json")
-    if pointer is None:
-        return None
-    row = pointer.first()
-    return None if row is None else spark.read.parquet(row["path"])
+    """The newest finished version, or None before the first publish."""
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/version=*/_SUCCESS")
+    found = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(finished) or []
+    versions = sorted(str(f.getPath().getParent()) for f in found)
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
+def merge_table(updates: DataFrame, seen: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> DataFrame:
+    """Drop the rows whose keys are in ``seen`` from the whole table at
+    ``path``, wherever they are stored, add ``updates``, and read it back."""
+    spark = updates.sparkSession
+    existing = read_if_exists(spark, path)
+    if existing is not None:
+        kept = null_safe_join(existing, seen.select(*keys).distinct(), list(keys), "left_anti")
+        updates = kept.unionByName(updates, allowMissingColumns=True).select(updates.columns)
+    with WorkTables(spark, "merge") as tables:  # a table can't be read and replaced in one job
+        return replace_table(tables.write(updates), path, [partition_col])
 
 
 def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: str | Sequence[str],
@@ -67,11 +83,11 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_c
     """Upsert ``updates`` into the Parquet table at ``path``.
 
     Rows of the target whose key appears in ``updates`` are replaced; other
-    rows stay.  Only partitions that ``updates`` touches are read and
-    rewritten: the touched partition values (a short list, e.g. days and
-    hours) are collected, the merged rows are staged in the shared work
-    folder (a table cannot be read and overwritten in one job), and the
-    staged rows then overwrite those partitions.  Replaying the same updates
+    rows stay.  The key has to decide the partition (``merge_table`` is for
+    tables where it doesn't), so only partitions that ``updates`` touches are
+    read and rewritten: the merged rows are staged in the shared work folder
+    (a table cannot be read and overwritten in one job), and the staged rows
+    then overwrite those partitions.  Replaying the same updates
     gives the same table.
 
     Inside ``foreachBatch`` the batch belongs to the stream's own session,
@@ -83,8 +99,8 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_c
     staging = f"{work_dir(spark)}/_staging/{uuid.uuid4().hex}"
     updates.write.parquet(f"{staging}/updates")
     staged_updates = spark.read.parquet(f"{staging}/updates")
-    touched = [tuple(r) for r in staged_updates.select(*parts).distinct().collect()]
-    if not touched:
+    touched = staged_updates.select(*parts).distinct()
+    if touched.isEmpty():
         remove_own_folder(spark, staging)
         return
     existing = read_if_exists(spark, path)
@@ -93,34 +109,9 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_c
         overwrite_partitions(staged_updates, path, parts)
         remove_own_folder(spark, staging)
         return
-    current = existing.where(_partition_filter(parts, touched))
+    current = null_safe_join(existing, touched, parts, "left_semi")
     kept = null_safe_join(current, staged_updates.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(staged_updates, allowMissingColumns=True)
     merged.write.parquet(f"{staging}/merged")
     overwrite_partitions(spark.read.parquet(f"{staging}/merged"), path, parts)
     remove_own_folder(spark, staging)
-
-
-def _partition_filter(parts: list[str], touched: list[tuple]) -> Column:
-    """Rows in the touched partitions: an exact OR of equalities when the
-    list is short, otherwise one IN list per column (a superset, still
-    pruned per column; the extra partitions are rewritten unchanged)."""
-    def equal(c: str, v) -> Column:
-        return F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
-
-    if len(touched) <= 200:
-        cond = None
-        for values in touched:
-            one = None
-            for c, v in zip(parts, values):
-                one = equal(c, v) if one is None else one & equal(c, v)
-            cond = one if cond is None else cond | one
-        return cond
-    cond = F.lit(True)
-    for i, c in enumerate(parts):
-        values = {t[i] for t in touched}
-        col_cond = F.col(c).isin([v for v in values if v is not None])
-        if None in values:
-            col_cond = col_cond | F.col(c).isNull()
-        cond = cond & col_cond
-    return cond

@@ -8,18 +8,20 @@ a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbar.functions.timecols import floor_time, minutes_before, utc_date, utc_hour
+from tickbar.functions.timecols import minutes_before, utc_date, utc_hour
 from tickbar.functions.wire import decode_frame, encode_key, encode_value
 from tickbar.operators import forecast as M
 from tickbar.operators import predictions as P
 from tickbar.operators.bars import is_complete
 from tickbar.operators.ordering import null_safe_join, with_position
+from tickbar.operators.trades import dedupe_trades, trades_to_bars
 from tickbar.schemas import DEFAULT_FRAME_MINUTES, FEATURES
+from tickbar.session import WorkTables, remove_own_folder
 from tickbar.sources import sinks
 from tickbar.streaming.sources import StreamSource, start
 
@@ -63,36 +65,60 @@ def score_bar_stream(spark: SparkSession, source: StreamSource, models: DataFram
 
 def publish_latest_bars(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
                         trigger: str | None = "60 seconds", kafka: dict[str, str] | None = None):
-    """Send each symbol's newest complete bar, again only when it changes.
-
-    A streaming aggregate keeps, per symbol in checkpointed state, the
-    newest complete download seen (greatest bar time, then fetch time).  In
-    update mode a micro-batch emits only symbols whose newest bar changed;
-    those are encoded and sent to the topic (with ``kafka`` options) or
-    written to ``out`` partitioned by batch id.
+    """Send each symbol's newest complete bar whenever it differs from the last one sent.
+
+    Two tables beside ``out`` are remembered across restarts: the newest
+    download of every bar (``out``_bars, by day), so that a revision can make
+    a bar incomplete and an earlier one the newest, and the last message of
+    each symbol (``out``_sent).  A symbol left without a complete bar gets a
+    NULL value, which withdraws its message.  Messages go to the topic (with
+    ``kafka`` options) or to ``out``, partitioned by batch id.
     """
-    history = source.read(spark).where(is_complete())
-    newest = (history.groupBy("symbol")
-              .agg(F.max(F.struct("bar_ts", "fetched_at", *FEATURES)).alias("_bar")))
-    messages = newest.select(
-        encode_key("symbol").alias("key"),
-        encode_value("_bar.bar_ts", "_bar.open", "_bar.high", "_bar.low", "_bar.close", "_bar.volume").alias("value"))
+    bars, sent = f"{out.rstrip('/')}_bars", f"{out.rstrip('/')}_sent"
+    download = F.struct("fetched_at", *FEATURES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if kafka:
-            batch.write.format("kafka").options(**kafka).save()
-        else:
-            sinks.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
+        with WorkTables(spark, "latest-bars") as tables:
+            new = tables.write(batch.select("symbol", "bar_ts", download.alias("bar")))
+            if new.isEmpty():
+                return
+            stored = sinks.read_if_exists(spark, bars)
+            if stored is not None:
+                same = stored.join(new.select("symbol", "bar_ts").distinct(), ["symbol", "bar_ts"], "left_semi")
+                new = new.unionByName(same.select("symbol", "bar_ts", "bar"))
+            newest = tables.write(new.groupBy("symbol", "bar_ts").agg(F.max("bar").alias("bar")))
+            sinks.merge_by_key(newest.withColumn("day", utc_date("bar_ts")), bars, ["symbol", "bar_ts"], ["day"])
+
+            touched = newest.select("symbol").distinct()
+            complete = (spark.read.parquet(bars).join(touched, "symbol", "left_semi")
+                        .select("symbol", "bar_ts", *[f"bar.{f}" for f in FEATURES]).where(is_complete()))
+            latest = complete.groupBy("symbol").agg(F.max("bar_ts").alias("ts"),
+                                                    *[F.max_by(f, "bar_ts").alias(f) for f in FEATURES])
+            value = F.when(F.col("ts").isNotNull(), encode_value())
+            messages = touched.join(latest, "symbol", "left").select(encode_key("symbol").alias("key"), value.alias("value"))
+            last = sinks.read_if_exists(spark, sent)
+            if last is None:
+                last = spark.createDataFrame([], "key binary, value binary")
+            changed = tables.write(
+                messages.join(last.select("key", F.col("value").alias("last")), "key", "left")
+                .where(~F.col("value").eqNullSafe(F.col("last"))).select("key", "value"))
+            if kafka:
+                changed.write.format("kafka").options(**kafka).save()
+            else:
+                sinks.overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
+            sinks.merge_by_key(changed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(16)).cast("int")),
+                               sent, ["key"], "bucket")
 
-    writer = (messages.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = source.read(spark).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
 
 
 def latest_messages(spark: SparkSession, out: str) -> DataFrame:
-    """What a compacted topic keeps: per key the last message sent."""
+    """What a compacted topic keeps: per key the last message sent, unless it
+    was withdrawn."""
     sent = spark.read.parquet(out)
-    return sent.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    last = sent.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    return last.where(F.col("value").isNotNull())
 
 
 def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES,
@@ -110,13 +136,13 @@ def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES,
     latest = latest if latest is not None else P.latest_per_symbol(preds)
     rows = P.timed(preds)
     if minutes is not None:
-        low = latest.agg(F.min("ts")).first()[0]
+        # In epoch microseconds, which no clock change of any zone can shift.
+        low = latest.agg(F.min(F.unix_micros("ts"))).first()[0]
         if low is not None:
-            bound = low - dt.timedelta(minutes=minutes)
-            rows = rows.where(F.col("ts") >= F.lit(bound))
+            bound = low - minutes * 60_000_000
+            rows = rows.where(F.col("ts") >= F.timestamp_micros(F.lit(bound)))
             if "day" in rows.columns:
-                # A day early: the bound is safe whatever zone renders it.
-                rows = rows.where(F.col("day") >= F.lit(bound.date() - dt.timedelta(days=1)))
+                rows = rows.where(F.col("day") >= F.date_from_unix_date(F.lit(bound // 86_400_000_000)))
     anchors = latest.select("symbol", F.col("ts").alias("_anchor"),
                             F.col("close").alias("latest_close"),
                             F.col("predicted_price").alias("latest_predicted"),
@@ -130,52 +156,59 @@ def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES,
                              "latest_close", "latest_predicted", "latest_volume")
 
 
-def refresh_dashboard(spark: SparkSession, source: StreamSource, store: DataFrame, out: str, checkpoint: str,
-                      minutes: int | None = DEFAULT_FRAME_MINUTES, trigger: str | None = "60 seconds",
-                      latest: DataFrame | None = None):
+def refresh_dashboard(spark: SparkSession, source: StreamSource, read_store: Callable[[], DataFrame], out: str,
+                      checkpoint: str, minutes: int | None = DEFAULT_FRAME_MINUTES, trigger: str | None = "60 seconds",
+                      read_latest: Callable[[], DataFrame] | None = None):
     """Every trigger, rebuild the serving table from the prediction store.
 
-    The stream over new documents only paces the refresh; each refresh
-    recomputes the windows from ``store`` (typed predictions, as
-    ``read_predictions`` gives them) and overwrites the serving table in one
-    write.  ``latest`` is passed on to ``serving_rows``.
+    The stream over new documents only paces the refresh.  Each refresh calls
+    ``read_store`` (typed predictions, as ``read_predictions`` gives them), so
+    it sees the documents stored by then, and publishes the serving table as a
+    new version under ``out``: readers (``read_current``) never find it
+    missing.  Versions that this run has replaced are removed one refresh
+    later.  ``read_latest`` gives what ``serving_rows`` takes as ``latest``.
     """
+    published: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        serving_rows(store, minutes, latest).write.mode("overwrite").parquet(out)
+        rows = serving_rows(read_store(), minutes, read_latest and read_latest())
+        published.append(sinks.publish_version(rows, out))
+        for old in published[:-2]:
+            remove_own_folder(spark, old)
+            published.remove(old)
 
     writer = source.read(spark).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
 
 
 def stream_minute_bars(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
-                       late_limit: str = "1 day", trigger: str | None = None):
+                       trigger: str | None = None):
     """Keep one-minute bars up to date from the trade stream.
 
-    Copies are dropped with ``dropDuplicatesWithinWatermark`` and bars are a
-    streaming aggregate per (symbol, minute) in update mode; both keep state
-    only while the event-time watermark (newest trade time minus
-    ``late_limit``) has not passed, so state stays bounded while trades up to
-    ``late_limit`` late still update their minute.  Changed minutes are
-    merged into the bar table by (symbol, bar_ts); the table is partitioned
-    by date and hour, so a micro-batch rewrites only the hours it touched
-    (usually the current one), not whole days.
+    The trades themselves are the state: each micro-batch is merged by
+    trade_id into the table ``out``_trades, and the hours that it touched are
+    built anew from there.  So a trade updates its minute however late it
+    comes, copies count once, and a replayed batch changes nothing.  Both
+    tables are partitioned by date and hour; a micro-batch usually rewrites
+    the current hour only.
     """
-    trades = (source.read(spark)
-              .withWatermark("ts", late_limit)
-              .dropDuplicatesWithinWatermark(["trade_id"])
-              .where(F.col("price").isNotNull() & F.col("size").isNotNull()))
-    order = F.struct("ts", "seq")
-    bars = (trades.withColumn("bar_ts", floor_time("ts", 60))
-            .groupBy("symbol", "bar_ts")
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trades")))
+    hour = ["date", "hour"]
+    kept = f"{out.rstrip('/')}_trades"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parted = batch.withColumn("date", utc_date("bar_ts")).withColumn("hour", utc_hour("bar_ts"))
-        sinks.merge_by_key(parted, out, ["symbol", "bar_ts"], ["date", "hour"], session=spark)
+        trades = (dedupe_trades(batch, ["trade_id", "symbol", "ts", "seq", "price", "size"])
+                  .where(F.col("price").isNotNull() & F.col("size").isNotNull())
+                  .withColumn("date", utc_date("ts")).withColumn("hour", utc_hour("ts")))
+        sinks.merge_by_key(trades, kept, ["trade_id"], hour, session=spark)
+        stored = sinks.read_if_exists(spark, kept)
+        if stored is not None:
+            with WorkTables(spark, "touched-hours") as tables:
+                touched = tables.write(trades.select(*hour).distinct())
+                bars = trades_to_bars(stored.join(touched, hour, "left_semi"), 60)
+                sinks.overwrite_partitions(bars.withColumn("date", utc_date("bar_ts"))
+                                           .withColumn("hour", utc_hour("bar_ts")), out, hour)
 
-    writer = bars.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = source.read(spark).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
 
 
