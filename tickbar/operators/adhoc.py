@@ -160,6 +160,25 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query, **tables)
 
 
+def rollup_by_unit(preds: DataFrame) -> DataFrame:
+    """OHLCV bars per symbol for every UTC hour, day, week (from Monday) and
+    month with a bar time; the document with the greatest _id stands for its
+    bar time.  Prices that are NULL or NaN don't count as high or low."""
+    bars = (preds.where(F.col("ts").isNotNull() & F.col("symbol").isNotNull())
+            .groupBy("symbol", "ts").agg(*[F.max_by(c, "_id").alias(c) for c in ("open", "high", "low", "close", "volume")]))
+    micros = F.unix_micros("ts")
+    day = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    month = F.unix_date(F.trunc(F.date_from_unix_date(day), "month"))
+    starts = {"hour": micros - F.pmod(micros, F.lit(3_600_000_000)), "day": day * F.lit(86_400_000_000),
+              "week": (day - F.pmod(day + 3, F.lit(7))) * F.lit(86_400_000_000), "month": month * F.lit(86_400_000_000)}
+    periods = F.array(*[F.struct(F.lit(u).alias("unit"), F.timestamp_micros(t.cast("long")).alias("period_start"))
+                        for u, t in starts.items()])
+    return (bars.withColumn("_period", F.explode(periods)).groupBy("symbol", "_period.unit", "_period.period_start")
+            .agg(F.min_by("open", "ts").alias("open"), F.max(F.when(~F.isnan("high"), F.col("high"))).alias("high"),
+                 F.min(F.when(~F.isnan("low"), F.col("low"))).alias("low"), F.max_by("close", "ts").alias("close"),
+                 F.sum("volume").cast("long").alias("volume"), F.count(F.lit(1)).alias("bars")))
+
+
 def with_outcome(result: DataFrame) -> DataFrame:
     """Every row of ``result`` plus ``outcome`` = 'rows'; a result with no
     rows becomes one row with outcome 'no rows' and NULL fields.

@@ -56,7 +56,8 @@ def scan_bars(history: DataFrame, symbols: Iterable[str] | None = None, days: in
     """Rows of the chosen symbols on each symbol's ``days`` latest UTC dates.
 
     The symbol filter is pushed to the scan.  Dates are ranked on the small
-    (symbol, date) table and joined back, so no task sees a whole symbol.
+    (symbol, date) table and joined back, so no task sees a whole symbol; the
+    earliest chosen date bounds what the second scan reads.
     """
     rows = history
     if symbols is not None:
@@ -65,9 +66,43 @@ def scan_bars(history: DataFrame, symbols: Iterable[str] | None = None, days: in
     dates = rows.select("symbol", "_date").distinct()
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("_date").desc()))
     chosen = dates.withColumn("_rank", rank).where(F.col("_rank") <= days).drop("_rank")
+    first = chosen.agg(F.min(F.unix_date("_date"))).first()[0]
+    if first is not None:
+        rows = rows.where(F.col("bar_ts") >= F.timestamp_micros(F.lit(first * 86_400_000_000)))
     return rows.join(chosen, ["symbol", "_date"], "left_semi").drop("_date")
 
 
+SESSION_MINUTES = (13 * 60 + 30, 20 * 60 - 1)   # first and last minute of the UTC day
+
+
+def bar_gaps(history: DataFrame) -> DataFrame:
+    """Per symbol and UTC day of the table: how many session minutes have a
+    complete bar, come before the symbol's first one, or are missing, and which.
+
+    The distinct days, a few hundred a year, are read to the driver.
+    """
+    complete = complete_bars(history).select("symbol", "ts")
+    days = sorted(r[0] for r in history.select(utc_date("bar_ts")).distinct().collect())
+    grid = history.select("symbol").distinct().withColumn(
+        "day", F.explode(F.array(*map(F.lit, days)) if days else F.array().cast("array<date>")))
+    minute = F.expr("unix_micros(ts) div 60000000 - unix_date(day) * 1440")
+    on_minute = F.unix_micros("ts") % 60_000_000 == 0
+    held = (complete.withColumn("day", utc_date("ts")).where(on_minute).withColumn("minute", minute)
+            .where(F.col("minute").between(*SESSION_MINUTES))
+            .groupBy("symbol", "day").agg(F.collect_set("minute").alias("held")))
+    first = complete.groupBy("symbol").agg(F.min(F.unix_micros("ts")).alias("first"))
+    none = F.array().cast("array<bigint>")
+    at = F.transform(F.array_except(F.sequence(*[F.lit(m).cast("long") for m in SESSION_MINUTES]), F.coalesce("held", none)),
+                     lambda m: (F.unix_date("day") * 1440 + m) * 60_000_000)
+    rows = (grid.join(held, ["symbol", "day"], "left").join(first, "symbol", "left")
+            .withColumn("absent", F.array_sort(at))
+            .withColumn("missing_minutes", F.filter("absent", lambda t: F.coalesce(t >= F.col("first"), F.lit(False)))))
+    return rows.select("symbol", "day", F.size(F.coalesce("held", none)).cast("long").alias("bars"),
+                       (F.size("absent") - F.size("missing_minutes")).cast("long").alias("before_first"),
+                       F.size("missing_minutes").cast("long").alias("missing"),
+                       F.transform("missing_minutes", F.timestamp_micros).alias("missing_minutes"))
+
+
 def rollup_bars(bars: DataFrame, seconds: int, ts: str = "ts", bucket: str = "bucket_ts") -> DataFrame:
     """Coarser OHLCV bars: buckets of ``seconds`` aligned to the UTC epoch.
 

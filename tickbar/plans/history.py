@@ -21,6 +21,11 @@ def scan_bars(spark: SparkSession, root: str, symbols: Iterable[str] | None = No
     return B.scan_bars(tables.read_table(spark, root, "bar_history", fmt=fmt), symbols, days)
 
 
+def bar_gaps_report(spark: SparkSession, root: str) -> DataFrame:
+    """Session minutes without a complete vendor bar, per symbol and day."""
+    return B.bar_gaps(tables.bar_history(spark, root))
+
+
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
     """One typed bar per (symbol, minute): the newest download."""
     return B.normalize_bars(tables.bar_history(spark, root))

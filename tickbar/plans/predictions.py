@@ -103,6 +103,11 @@ def adhoc_time_rollup(spark: SparkSession, root: str) -> DataFrame:
     return AH.daily_bars(read_predictions(spark, root))
 
 
+def rollup_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars rolled up by hour, day, week and month."""
+    return AH.rollup_by_unit(read_predictions(spark, root))
+
+
 def adhoc_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Documents and bar times per symbol and UTC hour."""
     return AH.per_symbol_hour(read_predictions(spark, root))

@@ -9,9 +9,11 @@ again resumes from the checkpoint and adds nothing new.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbar.plans.jobs import job_dir, saved_models
 from tickbar.schemas import BAR_HISTORY, BAR_MESSAGES, DEFAULT_FRAME_MINUTES, PREDICTION_DOCS, TRADES
+from tickbar.operators.messages import rejected
 from tickbar.operators.predictions import read_predictions
 from tickbar.sources import sinks, tables
 from tickbar.streaming import jobs as S
@@ -42,10 +44,19 @@ def score_bar_stream_job(spark: SparkSession, root: str, base: str | None = None
 
 
 def stream_rejects(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Score the topic as a stream and return the messages it quarantined."""
+    """Score the topic as a stream and return the messages it quarantined,
+    once every message is known to be scored or quarantined exactly once."""
     base = base or job_dir(spark, "score_stream", root)
-    score_bar_stream_job(spark, root, base)
-    return spark.read.parquet(f"{base}/out/rejects").drop("batch_id")
+    scored = score_bar_stream_job(spark, root, base)
+    rejects = sinks.read_if_exists(spark, f"{base}/out/rejects")
+    rejects = rejects.drop("batch_id") if rejects is not None else rejected(tables.bar_messages(spark, root)).limit(0)
+    place = ["partition", "offset"]
+    times = scored.select(*place).unionByName(rejects.select(*place)).groupBy(*place).count()
+    topic = tables.bar_messages(spark, root).select(*place).withColumn("sent", F.lit(True))
+    wrong = topic.join(times, place, "full").where("sent is null or count is null or count <> 1").count()
+    if wrong:
+        raise ValueError(f"{wrong} messages are not scored or quarantined exactly once")
+    return rejects
 
 
 def publish_latest_bar_job(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

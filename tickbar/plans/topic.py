@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbar.operators import bars as B
 from tickbar.operators import messages as MSG
 from tickbar.plans.history import model_symbols
+from tickbar.plans.jobs import job_dir
 from tickbar.sources import tables
 
 
@@ -17,8 +18,12 @@ def decode_bar_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid messages, unchanged, with a reason."""
-    return MSG.rejected(tables.bar_messages(spark, root))
+    """Write the invalid messages, unchanged and with a reason, to the rejects
+    table, and return it."""
+    rejects = MSG.rejected(tables.bar_messages(spark, root))
+    out = job_dir(spark, "rejects", root)
+    rejects.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rejects.schema).parquet(out)
 
 
 def valid_topic_bars(spark: SparkSession, root: str) -> DataFrame:
