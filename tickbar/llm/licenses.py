@@ -32,6 +32,8 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 CUE = re.compile(r"licen[cs]e|copyright|creative commons|public domain|all rights reserved", re.ASCII | re.IGNORECASE)
+END = re.compile(r"\n|\.(?=\s|$)")
+LONGEST_SENTENCE = 1000
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 
@@ -68,17 +70,30 @@ def best_notice(block: str, least_saving: float = 0.4) -> tuple[str, list[str],
     return None
 
 
+def _candidates(text: str, cue: re.Match, at: int) -> list[tuple[int, int]]:
+    """The sentence around a cue, or the line where that ends first.  In a
+    text without such ends, the parts that each notice would fill if its
+    first cue were this one."""
+    begin = max(text.rfind("\n", at, cue.start()), text.rfind(". ", at, cue.start()) + 1, at - 1) + 1
+    stop = END.search(text, cue.end(), cue.end() + LONGEST_SENTENCE)
+    end = stop.end() - (stop[0] == "\n") if stop else min(len(text), cue.end() + LONGEST_SENTENCE)
+    if end - begin < LONGEST_SENTENCE:
+        return [(begin, end)]
+    starts = [(max(begin, cue.start() - CUE.search(notice).start()), len(notice)) for _, notice in NOTICES]
+    return [(a, min(len(text), a + length)) for a, length in starts]
+
+
 def license_notices(text: str | None) -> list[tuple[str, int, int, int]]:
-    """(license, start, end, differing words) of each notice in the text.  A
-    block is the sentence around a cue, or the line where that ends first."""
+    """(license, start, end, differing words) of each notice in the text."""
     text, found, at = text or "", [], 0
     while cue := CUE.search(text, at):
-        begin = max(text.rfind("\n", 0, cue.start()), text.rfind(". ", 0, cue.start()) + 1, at - 1) + 1
-        stop = re.compile(r"\n|\.(?=\s|$)").search(text, cue.end())
-        end = stop.end() - (stop[0] == "\n") if stop else len(text)
-        if (end - begin < 1000) and (best := best_notice(text[begin:end])):
-            found.append((best[0], begin, end, len(best[1]) + len(best[2])))
-        at = max(end, cue.end())
+        blocks = _candidates(text, cue, at)
+        at = max(cue.end(), blocks[0][1] if len(blocks) == 1 else 0)
+        matches = [(len(best[1]) + len(best[2]), a, z, best[0]) for a, z in blocks if (best := best_notice(text[a:z]))]
+        if matches:
+            differing, a, z, name = min(matches)
+            found.append((name, a, z, differing))
+            at = max(at, z)
     return found
 
 

@@ -12,7 +12,9 @@ reported if its marginal bytes stay high.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -59,10 +61,11 @@ def secret_spans(text: str | None, least_novelty: float = 0.8) -> list[tuple[str
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     taken = sorted((a, z) for _, a, z in found)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((z for _, z in taken), max)]
     for m in TOKEN.finditer(text):
         a, z = m.span()
         if (any(c.isdigit() for c in m[0]) and CONTEXT.search(text, max(0, a - 40), a)
-                and not any(b < z and a < y for b, y in taken) and novelty(text, a, z) >= least_novelty):
+                and reach[bisect_left(starts, z)] <= a and novelty(text, a, z) >= least_novelty):
             found.append(("novel", a, z))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

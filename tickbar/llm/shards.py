@@ -71,7 +71,8 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     and slot, its gapless position in the shard.
 
     A document's size is its UTF-8 bytes plus one.  Null texts count as empty
-    and group with empty ones.  doc_id has no repeats or nulls.
+    and group with empty ones.  Rows whose id is null or repeats are kept, each
+    with a slot of its own.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
