@@ -22,6 +22,7 @@ expanded into its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -119,14 +120,13 @@ def gram_segments(docs: DataFrame, length: int) -> DataFrame:
         cut, "doc_id long, n long, sketch array<long>, fragment int, grams array<long>")
 
 
-def _may_have_partner(reps: DataFrame, percent: int) -> DataFrame:
-    """doc_id of the representatives whose early n-grams repeat often enough
-    in other sets for a similar one to exist."""
+def _early_repeats(reps: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, repeats): how many early n-grams of a
+    representative are also among another's; none gives no row."""
     grams = reps.select("doc_id", "n_shingles", F.explode("early").alias("gram"))
     repeated = grams.groupBy("gram").count().where("count > 1").select("gram")
-    fewest = F.expr(f"(n_shingles * {percent} + 99) div 100 div 20 + 1")
-    return (grams.join(repeated, "gram", "left_semi").groupBy("doc_id", "n_shingles").count()
-            .where(F.col("count") >= fewest).select("doc_id"))
+    return (grams.join(repeated, "gram", "left_semi").groupBy("doc_id", "n_shingles")
+            .agg(F.count("*").alias("repeats")))
 
 
 def similar_pairs(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -191,6 +191,20 @@ def _apart_pairs(segments: DataFrame, groups: DataFrame, percent: int, tables: W
             .distinct())
 
 
+@contextmanager
+def _filter_before_shuffle(spark: SparkSession) -> Iterator[None]:
+    """Let Spark pass the ids of a join's small side to the scan of the other
+    as a Bloom filter, whatever that side's size, so that texts which match
+    nothing aren't shuffled."""
+    setting = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str | Column = "doc_id",
                     text_col: str | Column = "text") -> DataFrame:
     """One row (doc_id, n_shingles, component_id) per document.
@@ -211,8 +225,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         classes = tables.write(profiles.where("n_shingles > 0").groupBy("set_key").agg(
             F.min("doc_id").alias("class_id")))
         reps = profiles.join(classes, (F.col("doc_id") == F.col("class_id")), "left_semi")
-        screened = tables.write(_may_have_partner(reps, percent))
-        segments = tables.write(gram_segments(docs.join(screened, "doc_id", "left_semi"), words))
+        enough = F.expr(f"repeats >= (n_shingles * {percent} + 99) div 100 div 20 + 1")
+        screened = tables.write(_early_repeats(reps)).where(enough)
+        with _filter_before_shuffle(spark):
+            segments = tables.write(gram_segments(docs.join(screened, "doc_id", "left_semi"), words))
         near = tables.write(similar_pairs(tables.write(_leader_pairs(segments, percent)), segments, percent))
         groups = connected_components(near, tables)
         more = similar_pairs(tables.write(_apart_pairs(segments, groups, percent, tables)), segments, percent)
