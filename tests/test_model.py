@@ -43,7 +43,7 @@ def test_golden_fit(spark):
 
 def test_golden_scores(spark):
     bars = golden_bars(spark)
-    split = M.chronological_split(M.label_next_close(bars))
+    split = M.chronological_split(bars)
     fits = M.fit_from_stats(M.sufficient_stats(split.where("split = 'train'"), ["symbol"]), ["symbol"])
     test = M.score(split.where("split = 'test'"), fits).orderBy("ts").collect()
     np.testing.assert_allclose([r.predicted_price for r in test], [101.996986, 102.279484, 103.889080], atol=1e-5)
@@ -83,7 +83,7 @@ def test_split_is_chronological_and_a_fifth(spark):
 def test_fit_matches_numpy(spark):
     """Weights from grouped statistics against lstsq on the raw rows."""
     bars = B.complete_bars(spark.read.parquet(f"{data_dir('sf0.01')}/bar_history.parquet"))
-    split = M.chronological_split(M.label_next_close(bars)).cache()
+    split = M.chronological_split(bars).cache()
     fits = {r.symbol: r for r in M.fit_from_stats(M.sufficient_stats(split.where("split='train'"), ["symbol"]),
                                                   ["symbol"]).collect()}
     train = split.where("split='train'").toPandas()
@@ -105,7 +105,7 @@ def test_rank_deficient_design_still_fits(spark):
     m = M.train_models(spark.createDataFrame(rows, BARS)).first()
     assert m.n_train == 15
     assert all(math.isfinite(w) for w in m.weights)
-    split = M.chronological_split(M.label_next_close(spark.createDataFrame(rows, BARS)))
+    split = M.chronological_split(spark.createDataFrame(rows, BARS))
     train = split.where("split='train'").toPandas()
     pred = m.intercept + sum(w * train[f] for w, f in zip(m.weights, FEATURES))
     np.testing.assert_allclose(pred, train["target"], atol=1e-6)
@@ -147,3 +147,17 @@ def test_model_symbols_are_the_trained_ones(spark):
         fitted = {r.symbol for r in history.trained_models(spark, data_dir(sf)).collect()}
         counted = {r.symbol for r in history.model_symbols(spark, data_dir(sf)).collect()}
         assert fitted == counted
+
+
+def test_split_reads_the_history_once(spark, scratch):
+    """The split only reads bars that were numbered and stored before."""
+    reads = []
+
+    def write(df):
+        reads.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        df.write.parquet(f"{scratch}/numbered")
+        return spark.read.parquet(f"{scratch}/numbered")
+
+    split = M.chronological_split(history.drop_incomplete(spark, data_dir("sf0.001")), write=write)
+    assert reads == [1]
+    assert "bar_history" not in "".join(split.inputFiles())

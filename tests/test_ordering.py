@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import utc_date
+from tickbar.operators.adhoc import bar_windows
 from tickbar.operators.ordering import global_position, with_next, with_position
 
 UTC = dt.timezone.utc
@@ -52,3 +53,17 @@ def test_global_position_is_a_total_order(spark):
     ordered = sorted(got, key=lambda r: r.position)
     keys = [(r.ts is None, r.ts or dt.datetime.min, r.k is not None, r.k or "") for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_bar_windows_reach_back_over_short_days(spark):
+    """Days of one to three bars: a mean over five bars spans several of them."""
+    times = [(1, 0), (2, 0), (2, 1), (3, 0), (4, 0), (4, 1), (4, 2)]
+    rows = [(str(k), "A", dt.datetime(2024, 1, day, 15, minute, tzinfo=UTC), 1.0, 1.0, 1.0, float(k * k), k, 1.0)
+            for k, (day, minute) in enumerate(times)]
+    preds = spark.createDataFrame(rows, "_id string, symbol string, ts timestamp, open double, high double, low double, "
+                                        "close double, volume long, predicted_price double")
+    got = sorted(bar_windows(preds).collect(), key=lambda r: r.ts)
+    assert [r.prev_close for r in got] == [None, 0, 1, 4, 9, 16, 25]
+    assert [r.change for r in got] == [None, 1, 3, 5, 7, 9, 11]
+    assert [r.running_volume for r in got] == [0, 1, 3, 3, 4, 9, 15]
+    assert [r.ma5_close for r in got] == [0, 0.5, 5 / 3, 3.5, 6, 11, 18]

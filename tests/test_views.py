@@ -86,8 +86,8 @@ def test_empty_store_gives_empty_typed_tables(spark, scratch):
 def test_results_ignore_input_order_and_partitioning(spark):
     bars = B.complete_bars(spark.read.parquet(f"{data_dir('odd')}/bar_history.parquet"))
     shuffled = bars.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5))
-    a = M.chronological_split(M.label_next_close(bars))
-    b = M.chronological_split(M.label_next_close(shuffled))
+    a = M.chronological_split(bars)
+    b = M.chronological_split(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import utc_date, utc_hour
 from tickbar.operators.predictions import bars_from_predictions, timed
+from tickbar.session import materialize
 
 
 def _number(c: str) -> Column:
@@ -126,20 +127,29 @@ def bar_windows(preds: DataFrame, ma_rows: int = 5) -> DataFrame:
     """Per symbol and bar: previous close, change, running volume within the
     UTC day and the mean close over this bar and the ``ma_rows - 1`` before.
 
-    Windows run over one row per (symbol, bar time), so a symbol's window
-    holds at most one row per minute of its history, however many copies
-    the store holds.  The running volume is partitioned by (symbol, day).
+    Windows run within a symbol's UTC day.  The last bars before a day are
+    added to it as context rows, so the values at its start are right and no
+    task holds a symbol's whole history.
     """
-    bars = bars_from_predictions(preds).withColumn("_day", utc_date("ts"))
-    by_symbol = Window.partitionBy("symbol").orderBy("ts")
-    by_day = Window.partitionBy("symbol", "_day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    prev = F.lag("close").over(by_symbol)
-    return bars.select(
+    bars = materialize(bars_from_predictions(preds).select("symbol", "ts", "close", "volume", utc_date("ts").alias("_day")), "bars")
+    reach = max(ma_rows - 1, 1)
+    latest = Window.partitionBy("symbol", "_day").orderBy(F.col("ts").desc())
+    tails = (bars.withColumn("_back", F.row_number().over(latest)).where(F.col("_back") <= reach)
+             .groupBy("symbol", "_day").agg(F.sort_array(F.collect_list(F.struct("ts", "close"))).alias("_tail")))
+    # Every day has a bar, so as many days hold enough of them.
+    days_before = Window.partitionBy("symbol").orderBy("_day").rowsBetween(-reach, -1)
+    context = (tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(days_before)))
+               .select("symbol", "_day", F.explode(F.expr(f"slice(_tail, greatest(size(_tail) - {reach - 1}, 1), {reach})")).alias("_bar"))
+               .select("symbol", "_bar.ts", "_bar.close", F.lit(None).cast("long").alias("volume"), "_day", F.lit(True).alias("_context")))
+    by_day = Window.partitionBy("symbol", "_day").orderBy("ts")
+    prev = F.lag("close").over(by_day)
+    return bars.withColumn("_context", F.lit(False)).unionByName(context).select(
         "symbol", "ts", "close",
         prev.alias("prev_close"),
         (F.col("close") - prev).alias("change"),
-        F.sum("volume").over(by_day).cast("long").alias("running_volume"),
-        F.avg(_number("close")).over(by_symbol.rowsBetween(-(ma_rows - 1), 0)).alias("ma5_close"))
+        F.sum("volume").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("running_volume"),
+        F.avg(_number("close")).over(by_day.rowsBetween(-(ma_rows - 1), 0)).alias("ma5_close"),
+        "_context").where(~F.col("_context")).drop("_context")
 
 
 Stage = Callable[[DataFrame], DataFrame]

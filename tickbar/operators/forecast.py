@@ -10,51 +10,65 @@ expressions over that one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import utc_date
-from tickbar.operators.ordering import SEGMENT, null_safe_join, with_next, with_position
+from tickbar.operators.ordering import null_safe_join, with_next
 from tickbar.schemas import FEATURES
-from tickbar.session import materialize
+from tickbar.session import WorkTables, materialize
 
 TEST_FRACTION = 0.2
 
 
-def label_next_close(bars: DataFrame, keep_segment: bool = False) -> DataFrame:
+def label_next_close(bars: DataFrame) -> DataFrame:
     """Each bar with the close of its symbol's next bar as ``target``; the
     last bar of a symbol has none and is left out.  Gaps, nights and
     weekends are crossed: the next bar is the next row, not the next minute."""
     labelled = with_next(bars.select("symbol", "ts", *FEATURES), ["symbol"], ["ts"], utc_date("ts"),
-                         ["close"], prefix="_next_", keep_segment=keep_segment)
-    extra = [SEGMENT] if keep_segment else []
+                         ["close"], prefix="_next_")
     return (labelled.where(F.col("_next_close").isNotNull())
-            .select("symbol", "ts", *FEATURES, F.col("_next_close").alias("target"), *extra))
+            .select("symbol", "ts", *FEATURES, F.col("_next_close").alias("target")))
 
 
-def chronological_split(labelled: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Add ``split``: per symbol the last ceil(f·n) bars by time are 'test'.
+def chronological_split(bars: DataFrame, test_fraction: float = TEST_FRACTION,
+                        write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Complete bars labelled as by ``label_next_close``, with ``split``: per
+    symbol the last ceil(f·n) labelled bars by time are 'test'.
 
-    Positions come from per-(symbol, day) numbering plus day offsets, and
-    n from the same small count table, so no task holds a whole symbol.
+    Bars are numbered within their (symbol, day) and stored with ``write``, so
+    the history is read and cleaned once.  One row per symbol and day then
+    says how many bars came before and which close comes next.
     """
-    segment = SEGMENT if SEGMENT in labelled.columns else utc_date("ts")
-    # Bar symbols are never NULL, so the offsets join can reuse the partitioning.
-    positioned = with_position(labelled, ["symbol"], ["ts"], segment, name="_pos", total="_n", null_keys=False)
-    # Exact decimal arithmetic: ceil(0.2 * 15) is 3, not 4 as in binary floating point.
+    in_day = Window.partitionBy("symbol", "_day").orderBy("ts")
+    numbered = write(bars.select("symbol", "ts", *FEATURES, utc_date("ts").alias("_day"))
+                     .withColumn("_at", F.row_number().over(in_day))
+                     .withColumn("_next", F.lead("close").over(in_day)))
+    days = numbered.groupBy("symbol", "_day").agg(
+        F.count("*").alias("_bars"), F.max(F.when(F.col("_at") == 1, F.col("close"))).alias("_first"))
+    by_day = Window.partitionBy("symbol").orderBy("_day")
+    days = days.select(
+        "symbol", "_day", "_bars", F.lead("_first").over(by_day).alias("_next_first"),
+        (F.sum("_bars").over(by_day) - F.col("_bars")).alias("_before"),
+        (F.sum("_bars").over(Window.partitionBy("symbol")) - 1).alias("_n"))
+    position = F.col("_before") + F.col("_at")
+    # Exact decimal arithmetic, so that the product has no rounding error to round up.
     n_test = F.ceil(F.col("_n") * F.lit(Decimal(str(test_fraction))))
-    split = F.when(F.col("_pos") > F.col("_n") - n_test, "test").otherwise("train")
-    return positioned.withColumn("split", split).drop("_pos", "_n", SEGMENT)
+    return (numbered.join(days, ["symbol", "_day"]).where(position <= F.col("_n"))
+            .select("symbol", "ts", *FEATURES,
+                    F.when(F.col("_at") < F.col("_bars"), F.col("_next")).otherwise(F.col("_next_first")).alias("target"),
+                    F.when(position > F.col("_n") - n_test, "test").otherwise("train").alias("split")))
 
 
 def labelled_split(bars: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Labelled bars with their split, written once to the shared work
     folder: the fit, the scoring and the evaluation all read it, so it is
     computed once and its lineage is cut."""
-    split = chronological_split(label_next_close(bars, keep_segment=True), test_fraction)
-    return materialize(split.drop(SEGMENT), "labelled_split")
+    with WorkTables(bars.sparkSession, "numbered_bars") as tables:
+        return materialize(chronological_split(bars, test_fraction, tables.write), "labelled_split")
 
 
 def _pair_name(a: str, b: str) -> str:

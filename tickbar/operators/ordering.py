@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tickbar.session import materialize
 
 _SEG = "_segment"
-SEGMENT = _SEG
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -41,22 +40,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def _segmented(df: DataFrame, segment: Column | str) -> DataFrame:
-    """``df`` with the segment column; a name reuses an existing column, so a
-    later window over (key, segment) keeps the earlier partitioning."""
-    if isinstance(segment, str):
-        return df if segment == _SEG else df.withColumn(_SEG, F.col(segment))
-    return df.withColumn(_SEG, segment)
-
-
-def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column | str,
-              values: Sequence[str], prefix: str = "next_", keep_segment: bool = False) -> DataFrame:
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column,
+              values: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Attach to every row the ``values`` of the next row of its key.
 
     ``order`` must be a total order within a key and ``segment`` must not
-    decrease along it.  The last row of a key gets NULLs.  With
-    ``keep_segment`` the segment column stays (as ``SEGMENT``) so that a
-    following segmented operator reuses the same partitioning.
+    decrease along it.  The last row of a key gets NULLs.
 
     Plan: the first row of every ``(key, segment)`` is found by an
     aggregate (a small table), handed back to the previous non-empty
@@ -65,7 +54,7 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment:
     the data, plus a shuffle of one row per segment.
     """
     keys, order, values = list(keys), list(order), list(values)
-    base = _segmented(df, segment)
+    base = df.withColumn(_SEG, segment)
     payload = list(dict.fromkeys(order + values))
     if len(order) == 1:
         # One ordering column: min and min_by keep a hash aggregate.
@@ -94,39 +83,28 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment:
     out = both
     for v in values:
         out = out.withColumn(f"{prefix}{v}", F.lead(v).over(w))
-    out = out.where(~F.col("_context")).drop("_context")
-    return out if keep_segment else out.drop(_SEG)
+    return out.where(~F.col("_context")).drop("_context", _SEG)
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], segment: Column | str,
-                  name: str = "position", total: str | None = None, null_keys: bool = True) -> DataFrame:
-    """1-based position of each row within its key, in ``order``; with
-    ``total``, also the key's row count under that name.
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], segment: Column,
+                  name: str = "position") -> DataFrame:
+    """1-based position of each row within its key, in ``order``.
 
     ``order`` must be a total order within a key and ``segment`` must not
     decrease along it.  Rows are numbered inside ``(key, segment)``; each
     segment is offset by the row counts of the key's earlier segments,
-    which a window over the small per-segment count table gives.  When the
-    keys are never NULL (``null_keys=False``) the offsets are joined with a
-    plain equi-join, which reuses the rows' (key, segment) partitioning if
-    the offsets are too large to broadcast.
+    which a window over the small per-segment count table gives.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    base = _segmented(df, segment)
+    base = df.withColumn(_SEG, segment)
     local = base.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, _SEG).orderBy(*order_cols)))
     # Counted from the numbered rows, which are already partitioned by
     # (key, segment): the count needs no shuffle of its own.
     counts = local.groupBy(*keys, _SEG).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
-    summary = [*keys, _SEG, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")]
-    if total:
-        summary.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(total))
-    offsets = counts.select(*summary)
-    if null_keys:
-        joined = null_safe_join(local, offsets, keys + [_SEG], "inner")
-    else:
-        joined = local.join(offsets, keys + [_SEG], "inner")
+    offsets = counts.select(*keys, _SEG, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    joined = null_safe_join(local, offsets, keys + [_SEG], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_offset", "_local", _SEG)
 
 

@@ -10,15 +10,11 @@ from tickbar.functions.text import fixed_decimals, shortest_text
 from tickbar.functions.timecols import minutes_before, parse_iso_instant, utc_date
 from tickbar.operators.ordering import global_position, null_safe_join, with_next, with_position
 from tickbar.schemas import DEFAULT_FRAME_MINUTES, FRAME_MINUTES
+from tickbar.session import materialize
 
 PREDICTION_COLUMNS = ["_id", "symbol", "ts", "open", "high", "low", "close", "volume", "predicted_price"]
 
 
-def _number(c: str) -> Column:
-    """The column with NaN read as missing."""
-    return F.when(~F.isnan(F.col(c)), F.col(c))
-
-
 def read_predictions(docs: DataFrame) -> DataFrame:
     """Documents with the bar time parsed to an instant (NULL if it does not
     parse); everything else as stored."""
@@ -76,8 +72,9 @@ def frame_counts(preds: DataFrame, frames: list[int] = FRAME_MINUTES) -> DataFra
 
 def candlestick(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES) -> DataFrame:
     """The window's open/high/low/close series per symbol with a 1-based
-    position by (ts, _id)."""
-    window = trailing_window(preds, minutes)
+    position by (ts, _id).  The window is cut and stored first, so that
+    numbering and counting read its rows and not the whole store."""
+    window = materialize(trailing_window(preds, minutes).select("_id", "symbol", "ts", "open", "high", "low", "close"), "window")
     positioned = with_position(window, ["symbol"], ["ts", "_id"], utc_date("ts"))
     return positioned.select("symbol", F.col("position").cast("int").alias("position"),
                              "ts", "open", "high", "low", "close")

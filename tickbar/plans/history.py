@@ -43,7 +43,7 @@ def label_next_close(spark: SparkSession, root: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     """Labelled bars marked train or test: the latest fifth per symbol is test."""
-    split = M.chronological_split(M.label_next_close(drop_incomplete(spark, root), keep_segment=True))
+    split = M.chronological_split(drop_incomplete(spark, root))
     return split.select("symbol", "ts", "target", "split")
 
 
