@@ -58,6 +58,15 @@ def test_benchmark_windows_are_found_and_removed(spark, texts):
     assert contamination(docs, items.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_benchmark_hits_of_neighbouring_texts_stay_apart(spark, texts):
+    passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    items = spark.createDataFrame([("b", passage), ("a", "tiny item")], "item_id string, text string")
+    docs = texts([passage, passage, "tiny item", None, "a tiny item", f"{passage} x", "tiny item tiny item"]).coalesce(1)
+    got = {r.doc_id: r.spans for r in contamination(docs, items).collect()}
+    assert got == {0: [0, 10], 1: [0, 10], 2: [0, 2], 3: [], 4: [1, 3], 5: [0, 10], 6: [0, 4]}
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_vectors_link_as_in_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((12, 16))

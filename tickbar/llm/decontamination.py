@@ -59,7 +59,8 @@ def mark_windows(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     old_spans, old_items = batch["spans"].to_pylist(), batch["items"].to_pylist()
     counts, spans, items = [], [], []
     for at, words in split_words(batch["text"], ALNUM_WORDS):
-        edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+        # Word k of text t has slot k + t, so that each text ends with a slot of its own.
+        edges = np.zeros(len(words.hashes) + len(words.first) - 1, dtype=np.int64)
         found: dict[int, set] = defaultdict(set)
         for size, known in hashes.items():
             codes = window_hashes(words.hashes, size)
@@ -71,8 +72,8 @@ def mark_windows(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
                     same = [item for known_words, item in windows[size][int(codes[k])]
                             if known_words == words.text(k, size)]
                     if same:
-                        edges[k] += 1
-                        edges[k + size] -= 1
+                        edges[k + text] += 1
+                        edges[k + text + size] -= 1
                         found[text].update(same)
         for text, (a, z) in enumerate(zip(words.first[:-1], words.first[1:])):
             counts.append(z - a)
@@ -81,8 +82,7 @@ def mark_windows(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
                 spans.append(before)
                 items.append(old_items[at + text])
                 continue
-            own = edges[a:z + 1].copy()
-            own[-1] = -own[:-1].sum()
+            own = edges[a + text:z + text + 1]
             np.add.at(own, before[::2], 1)
             np.add.at(own, before[1::2], -1)
             covered = np.concatenate([[False], np.cumsum(own)[:-1] > 0, [False]])
