@@ -6,14 +6,18 @@ a compressor that has just read the surrounding text and a dictionary of
 common identifiers still needs nearly a byte for each of their characters,
 while a name or a path costs little.  So every long token in a sensitive
 context is compressed with zstandard, primed with that dictionary, and
-reported if its marginal bytes stay high.
+reported if its marginal bytes come near those of a random string of its
+length and alphabet.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -28,6 +32,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")      # a run's leftmost match is the whole ru
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 CONTEXT = re.compile(
     r"auth|bearer|cert|cookie|cred|jwt|key|login|pass|private|pwd|secret|session|signature|token", re.ASCII | re.IGNORECASE)
+# Narrow alphabets first.
+ALPHABETS = (string.digits, "0123456789abcdef", "0123456789ABCDEF", string.ascii_uppercase + "234567",
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
+             string.digits + string.ascii_letters + "+/_=-")
 KINDS = ("assign", "access", "hex", "novel")
 
 # Words that names in code are made of.
@@ -46,12 +54,30 @@ IDENTIFIERS = (
     "webhook window workspace 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 00000000 xxxxxxxx")
 
 
-def novelty(text: str, start: int, end: int, around: int = 400) -> float:
-    """Compressed bytes that the string adds to its surroundings, per character."""
-    known = f"{IDENTIFIERS} {text[max(0, start - around):start]} {text[end:end + around]}".encode()
-    primer = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _added_bytes(text: str, known: str) -> int:
+    """Compressed bytes of the text for a reader of ``known``."""
+    primer = zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_dict_id=False)
-    return (len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))) / (end - start)
+    return len(packer.compress(text.encode())) - len(packer.compress(b""))
+
+
+@lru_cache(maxsize=10_000)
+def _random_bytes(alphabet: str, length: int) -> int:
+    """Compressed bytes of a random string: one per character in short ones,
+    down to the alphabet's entropy in long ones."""
+    return _added_bytes("".join(random.Random(7).choices(alphabet, k=length)), IDENTIFIERS)
+
+
+def is_novel(text: str, start: int, end: int, least_novelty: float, least_share: float = 0.9, around: int = 400) -> bool:
+    """Whether the string adds that many compressed bytes per character to its
+    surroundings, or that share of what a random string of its alphabet adds."""
+    found = text[start:end]
+    added = _added_bytes(found, f"{IDENTIFIERS} {text[max(0, start - around):start]} {text[end:end + around]}")
+    if added >= least_novelty * len(found):
+        return True
+    alphabet = next((a for a in ALPHABETS if set(found) <= set(a)), ALPHABETS[-1])
+    sampled = min(len(found), 4096)
+    return added >= least_share * _random_bytes(alphabet, sampled) * len(found) / sampled
 
 
 def secret_spans(text: str | None, least_novelty: float = 0.8) -> list[tuple[str, int, int]]:
@@ -65,7 +91,7 @@ def secret_spans(text: str | None, least_novelty: float = 0.8) -> list[tuple[str
     for m in TOKEN.finditer(text):
         a, z = m.span()
         if (any(c.isdigit() for c in m[0]) and CONTEXT.search(text, max(0, a - 40), a)
-                and reach[bisect_left(starts, z)] <= a and novelty(text, a, z) >= least_novelty):
+                and reach[bisect_left(starts, z)] <= a and is_novel(text, a, z, least_novelty)):
             found.append(("novel", a, z))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
