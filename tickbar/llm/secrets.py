@@ -7,7 +7,8 @@ common identifiers still needs nearly a byte for each of their characters,
 while a name or a path costs little.  So every long token in a sensitive
 context is compressed with zstandard, primed with that dictionary, and
 reported if its marginal bytes come near those of a random string of its
-length and alphabet.
+length and alphabet.  A private key between its BEGIN and END lines is one
+secret; other wrapped keys are found line by line.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")      # a run's leftmost match is the whole ru
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 CONTEXT = re.compile(
     r"auth|bearer|cert|cookie|cred|jwt|key|login|pass|private|pwd|secret|session|signature|token", re.ASCII | re.IGNORECASE)
+# Between the lines of a wrapped key, also one quoted in code.
+LINE_GAP = re.compile(r"""[\s\\"']*""")
+PRIVATE_KEY = re.compile(
+    r"""-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY[A-Z\x20]*-----"""
+    r"""(?:[\s\\"']*+[A-Za-z-]++:\x20[^\n\\]*+)*+"""        # header lines
+    r"""[\s\\"']*+((?=[A-Za-z0-9+/=]{16})[A-Za-z0-9+/=\s\\"']++)-----END\x20""")
 # Narrow alphabets first.
 ALPHABETS = (string.digits, "0123456789abcdef", "0123456789ABCDEF", string.ascii_uppercase + "234567",
              string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
@@ -86,13 +93,18 @@ def secret_spans(text: str | None, least_novelty: float = 0.8) -> list[tuple[str
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    found += [("novel", *m.span(1)) for m in PRIVATE_KEY.finditer(text) if is_novel(text, *m.span(1), least_novelty)]
     taken = sorted((a, z) for _, a, z in found)
     starts, reach = [a for a, _ in taken], [0, *accumulate((z for _, z in taken), max)]
+    sensitive, last = False, 0
     for m in TOKEN.finditer(text):
         a, z = m.span()
-        if (any(c.isdigit() for c in m[0]) and CONTEXT.search(text, max(0, a - 40), a)
+        # What is said before a token also holds for those that directly follow it.
+        sensitive = bool(sensitive and LINE_GAP.fullmatch(text, last, a) or CONTEXT.search(text, max(0, a - 40), a))
+        if (sensitive and any(c.isdigit() for c in m[0])
                 and reach[bisect_left(starts, z)] <= a and is_novel(text, a, z, least_novelty)):
             found.append(("novel", a, z))
+        sensitive, last = sensitive or bool(CONTEXT.search(m[0])), z
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
