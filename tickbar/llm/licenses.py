@@ -31,8 +31,9 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
+TELLING = {"affero", "lesser", "noncommercial", "noderivatives", "sharealike"}     # one license from another
 CUE = re.compile(r"licen[cs]e|copyright|creative commons|public domain|all rights reserved", re.ASCII | re.IGNORECASE)
-END = re.compile(r"\n|\.(?=\s|$)")
+END = re.compile(r"\n|\.(?=\s+[^\s0-9]|\s*$)")      # not in "v. 2.0"
 LONGEST_SENTENCE = 1000
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
@@ -54,46 +55,52 @@ def wording_difference(block: str, notice: str) -> tuple[list[str], list[str]]:
     return lacks, adds
 
 
-def best_notice(block: str, least_saving: float = 0.4) -> tuple[str, list[str], list[str]] | None:
+def best_notice(block: str, notices: tuple[tuple[str, str], ...] = NOTICES,
+                least_saving: float = 0.4) -> tuple[str, list[str], list[str]] | None:
     """The license whose notice saves most, with the differences in wording.
     One that lacks more than a quarter of the notice's words, or any with a
     digit, isn't confirmed; the next best is tried then."""
-    block = block.lower()
+    block = " ".join(block.lower().split())
     alone = _packed(block, " ")
-    ranked = sorted((_packed(block, notice.lower()), name, notice) for name, notice in NOTICES)
+    ranked = sorted((_packed(block, notice.lower()), name, notice) for name, notice in notices)
     for size, name, notice in ranked:
         if size > alone * (1 - least_saving):
             return None
         lacks, adds = wording_difference(block, notice)
-        if 4 * len(lacks) <= len(WORD.findall(notice)) and not re.search("[0-9]", "".join(lacks)):
+        want = WORD.findall(notice.lower())
+        if (4 * len(lacks) <= len(want) and not re.search("[0-9]", "".join(lacks))
+                and not TELLING & (set(want) ^ set(WORD.findall(block)))):
             return name, lacks, adds
     return None
 
 
 def _candidates(text: str, cue: re.Match, at: int) -> list[tuple[int, int]]:
-    """The sentence around a cue, or the line where that ends first.  In a
-    text without such ends, the parts that each notice would fill if its
-    first cue were this one."""
+    """The sentence around a cue, or the line where that ends first, and the
+    parts that each notice would fill if its first cue were this one."""
     begin = max(text.rfind("\n", at, cue.start()), text.rfind(". ", at, cue.start()) + 1, at - 1) + 1
     stop = END.search(text, cue.end(), cue.end() + LONGEST_SENTENCE)
     end = stop.end() - (stop[0] == "\n") if stop else min(len(text), cue.end() + LONGEST_SENTENCE)
-    if end - begin < LONGEST_SENTENCE:
-        return [(begin, end)]
-    starts = [(max(begin, cue.start() - CUE.search(notice).start()), len(notice)) for _, notice in NOTICES]
-    return [(a, min(len(text), a + length)) for a, length in starts]
+    blocks = [(begin, end)] if end - begin < LONGEST_SENTENCE else []
+    for _, notice in NOTICES:
+        a = max(at, cue.start() - CUE.search(notice).start())
+        z = min(len(text), a + len(notice))
+        want = set(WORD.findall(notice.lower()))
+        if 2 * len(want & set(WORD.findall(text[a:z].lower()))) >= len(want):
+            blocks.append((a, z))
+    return blocks
 
 
 def license_notices(text: str | None) -> list[tuple[str, int, int, int]]:
     """(license, start, end, differing words) of each notice in the text."""
-    text, found, at = text or "", [], 0
+    text, found, at, done = text or "", [], 0, 0
     while cue := CUE.search(text, at):
-        blocks = _candidates(text, cue, at)
-        at = max(cue.end(), blocks[0][1] if len(blocks) == 1 else 0)
-        matches = [(len(best[1]) + len(best[2]), a, z, best[0]) for a, z in blocks if (best := best_notice(text[a:z]))]
+        at = cue.end()
+        matches = [(len(best[1]) + len(best[2]), a, z, best[0])
+                   for a, z in dict.fromkeys(_candidates(text, cue, done)) if (best := best_notice(text[a:z]))]
         if matches:
             differing, a, z, name = min(matches)
             found.append((name, a, z, differing))
-            at = max(at, z)
+            at = done = max(at, z)
     return found
 
 
