@@ -5,13 +5,20 @@ already knows a template: a copy shrinks to a few bytes, unrelated text
 doesn't shrink at all.  Every block that speaks of licensing is compressed
 with each template as a zstandard dictionary; the largest saving wins, and a
 word-by-word comparison then confirms the wording.
+
+Notices of one sentence are looked for around words such as "license".  File
+headers and full license texts run over many lines, wrapped and commented in
+any way; runs of words that they share with a template show where they are.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 
 import pyarrow as pa
 import zstandard
@@ -31,7 +38,29 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
-TELLING = {"affero", "lesser", "noncommercial", "noderivatives", "sharealike"}     # one license from another
+# What the licenses ask to be put at the top of each file.
+_GNU_HEADER = (
+    "{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public License "
+    "as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version. "
+    "{0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1}General Public License for more details.")
+HEADERS = (
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+     "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+     'applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT '
+     "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+     "permissions and limitations under the License."),
+    ("GPL-2.0", _GNU_HEADER.format("This program", "", 2)),
+    ("GPL-3.0", _GNU_HEADER.format("This program", "", 3)),
+    ("LGPL-3.0", _GNU_HEADER.format("This library", "Lesser ", 3)),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+)
+FULL_TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MIT", "MPL-2.0")
+# Words that tell one license from another with nearly the same text.
+TELLING = {"noncommercial", "noderivatives", "sharealike"}
+TELLING_NOTICES = TELLING | {"affero", "lesser"}       # full texts mention each other
+RUN = 5                 # words that a text must share in a row with a template
 CUE = re.compile(r"licen[cs]e|copyright|creative commons|public domain|all rights reserved", re.ASCII | re.IGNORECASE)
 END = re.compile(r"\n|\.(?=\s+[^\s0-9]|\s*$)")      # not in "v. 2.0"
 LONGEST_SENTENCE = 1000
@@ -59,7 +88,8 @@ def best_notice(block: str, notices: tuple[tuple[str, str], ...] = NOTICES,
                 least_saving: float = 0.4) -> tuple[str, list[str], list[str]] | None:
     """The license whose notice saves most, with the differences in wording.
     One that lacks more than a quarter of the notice's words, or any with a
-    digit, isn't confirmed; the next best is tried then."""
+    digit, isn't confirmed; the next best is tried then.  In full texts,
+    digits are also dates and addresses, and may differ."""
     block = " ".join(block.lower().split())
     alone = _packed(block, " ")
     ranked = sorted((_packed(block, notice.lower()), name, notice) for name, notice in notices)
@@ -68,12 +98,54 @@ def best_notice(block: str, notices: tuple[tuple[str, str], ...] = NOTICES,
             return None
         lacks, adds = wording_difference(block, notice)
         want = WORD.findall(notice.lower())
-        if (4 * len(lacks) <= len(want) and not re.search("[0-9]", "".join(lacks))
-                and not TELLING & (set(want) ^ set(WORD.findall(block)))):
+        full = len(want) > 1000
+        if (4 * len(lacks) <= len(want) and (full or not re.search("[0-9]", "".join(lacks)))
+                and not (TELLING if full else TELLING_NOTICES) & (set(want) ^ set(WORD.findall(block)))):
             return name, lacks, adds
     return None
 
 
+@cache
+def _long_notices() -> tuple[list[tuple[str, str, int]], dict[tuple[str, ...], list[tuple[int, int]]]]:
+    """Headers and full texts as (license, text, words), and where each run of words stands in them."""
+    texts = [*HEADERS, *((name, " ".join(files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8").split()))
+                         for name in FULL_TEXTS)]
+    notices, runs = [], defaultdict(list)
+    for k, (name, text) in enumerate(texts):
+        words = WORD.findall(text.lower())
+        notices.append((name, text, len(words)))
+        for at in range(len(words) - RUN + 1):
+            runs[tuple(words[at:at + RUN])].append((k, at))
+    return notices, dict(runs)
+
+
+def long_notices(text: str) -> list[tuple[str, int, int, int]]:
+    """(license, start, end, differing words) of each header and full text."""
+    notices, runs = _long_notices()
+    # Runs that belong to one copy imply nearly the same place for its first word.
+    near = defaultdict(lambda: defaultdict(list))
+    last = deque(maxlen=RUN)
+    for i, m in enumerate(WORD.finditer(text)):
+        last.append((m[0].lower(), m.start()))
+        for k, at in runs.get(tuple(word for word, _ in last), ()):
+            near[k][(i - at) // (notices[k][2] // 8 + RUN)].append((last[0][1], m.end(), at))
+    matches = []
+    for k, places in near.items():
+        name, notice, size = notices[k]
+        for place, hits in places.items():
+            hits = hits + places.get(place + 1, [])
+            if 2 * len({at for _, _, at in hits}) >= size - RUN:
+                a, z = min(hits)[0], max(end for _, end, _ in hits)
+                if best := best_notice(text[a:z], ((name, notice),)):
+                    differing = len(best[1]) + len(best[2])
+                    matches.append((differing - size, a, z, name, differing))
+    found = []
+    for _, a, z, name, differing in sorted(matches):      # most words in common first
+        if all(z <= b or y <= a for _, b, y, _ in found):
+            found.append((name, a, z, differing))
+    return sorted(found, key=lambda n: n[1])
+
+
 def _candidates(text: str, cue: re.Match, at: int) -> list[tuple[int, int]]:
     """The sentence around a cue, or the line where that ends first, and the
     parts that each notice would fill if its first cue were this one."""
@@ -92,16 +164,24 @@ def _candidates(text: str, cue: re.Match, at: int) -> list[tuple[int, int]]:
 
 def license_notices(text: str | None) -> list[tuple[str, int, int, int]]:
     """(license, start, end, differing words) of each notice in the text."""
-    text, found, at, done = text or "", [], 0, 0
+    text, at, done = text or "", 0, 0
+    long = long_notices(text) if CUE.search(text) else []
+    found, ahead = list(long), iter([*long, ("", len(text), len(text), 0)])
+    _, skip, resume, _ = next(ahead)
     while cue := CUE.search(text, at):
+        while cue.start() >= resume and resume < len(text):
+            _, skip, resume, _ = next(ahead)
+        if cue.start() >= skip:
+            at = done = resume
+            continue
         at = cue.end()
-        matches = [(len(best[1]) + len(best[2]), a, z, best[0])
-                   for a, z in dict.fromkeys(_candidates(text, cue, done)) if (best := best_notice(text[a:z]))]
+        matches = [(len(best[1]) + len(best[2]), a, min(z, skip), best[0])
+                   for a, z in dict.fromkeys(_candidates(text, cue, done)) if (best := best_notice(text[a:min(z, skip)]))]
         if matches:
             differing, a, z, name = min(matches)
             found.append((name, a, z, differing))
             at = done = max(at, z)
-    return found
+    return sorted(found, key=lambda n: n[1])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
