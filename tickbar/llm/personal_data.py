@@ -1,9 +1,9 @@
 """Personal data: fixed patterns, and number spans judged by weak labelers.
 
 E-mail addresses, IP addresses, card numbers and international phone numbers
-are found by pattern.  Other long numbers may be personal too, and no labels
-exist for them, so several weak labelers vote on each: a format pattern, a
-gazetteer of prefixes and the words around it.  Expectation-maximisation over
+are found by pattern.  Other long numbers, personal names and places may be
+personal too, and no labels exist for them, so several weak labelers vote on
+each: a format pattern, a gazetteer of names and the words around it.  Expectation-maximisation over
 the counts of each combination of votes estimates how reliable every labeler
 is, and the estimates train a naive Bayes classifier of spans on their votes
 and shape.
@@ -16,13 +16,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbar.llm.gazetteer import FIRST_NAMES, ORDINARY, PLACES, SURNAMES
 from tickbar.session import WorkTables, materialize
 
-KINDS = ("email", "ip", "card", "phone", "number")
+JUDGED = ("number", "name", "place")
+KINDS = ("email", "ip", "card", "phone", *JUDGED)
 
 # Spark's regular expressions recurse for every repetition of a group, which
 # a very long match would not survive.  So what may stand between two parts of
@@ -36,12 +39,31 @@ IP = "(?<![0-9])[0-9]++\\.[0-9]++\\.[0-9]++\\.[0-9]++"
 CARD = f"[0-9][0-9{JOINT}]*+"
 PHONE = "\\+[0-9][\\x20().0-9-]+[0-9]"
 
-# What the labelers of other numbers look for.
-NATIONAL_FORMAT = r"^(\(?0?[0-9]{3}\)?[ .-][0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"
-ISSUER_PREFIXES = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"
+
+
+def _any_of(words: frozenset[str]) -> str:
+    """A pattern for any of the words, sorted by first letter so that few are tried."""
+    by_letter = defaultdict(list)
+    for word in sorted(words, key=lambda w: (-len(w), w)):
+        by_letter[word[0]].append(word[1:])
+    return "(?:" + "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in sorted(by_letter.items())) + ")"
+
+
+# Candidates for the labelers, besides joined digit runs.
+NATIONAL = r"(?<![0-9])(?<![0-9][.-])(?:\([0-9]{3,4}\)[ .-]?|0?[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+_SURNAME = r"\x20\p{Lu}[\p{L}'-]++"
+NAME = (rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_any_of(FIRST_NAMES)}(?!\p{{L}})(?:\x20\p{{Lu}}\.)?(?:{_SURNAME})?"
+        rf"|{_any_of(SURNAMES)}(?!\p{{L}}))")
+PLACE = rf"(?<!\p{{L}})(?=\p{{Lu}}){_any_of(PLACES)}(?!\p{{L}})"
+
+# What the labelers look for.
+NATIONAL_FORMAT = r"^(\(?0?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"
 PERSONAL_WORDS = r"(?i)(account|birth|call|card|contact|fax|iban|member|mobile|name|passport|phone|ssn|tax|tel)[^0-9]{0,20}$"
 ORDINARY_WORDS = r"(?i)(build|error|id|isbn|issue|line|order|page|part|rev|serial|ticket|version)[^0-9]{0,12}$"
-LABELERS = ("format", "issuer", "context", "length")
+NAME_WORDS = r"(?i)\b(author|by|called|contact|dear|dr|from|hello|hi|i am|i'm|miss|mr|mrs|ms|name|name is|named|patient|prof|regards|sincerely|signed)[\s.,:]{0,3}$"
+PLACE_WORDS = r"(?i)\b(address|born in|city|home|home in|live in|lives in|lived in|living in|moved to|resident of|street|town)\b[^.!?\n]{0,20}$"
+THING_WORDS = r"(?i)\b(a|an|the|this|that)\s$"
+LABELERS = ("format", "gazetteer", "context", "length")
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
@@ -65,7 +87,7 @@ def _digits(found: Column) -> Column:
 
 
 def _base_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with the matches of each fixed pattern and all joined digit runs."""
+    """(doc_id, text) with the matches of each fixed pattern and all candidates for the labelers."""
     plain = F.translate(F.coalesce("text", F.lit("")), JOINT, "?")
     none = F.array().cast("array<struct<kind:string,start:int,end:int,found:string>>")
     numeric = F.regexp_replace("plain", "(?<=[0-9])[\\x20-](?=[0-9])", JOINT)
@@ -76,6 +98,9 @@ def _base_spans(docs: DataFrame) -> DataFrame:
             .withColumn("ip", F.when(has_digit, F.filter(_spans(F.col("plain"), IP, "ip"), lambda s: F.forall(
                 F.split(s["found"], "\\."), _is_ip_part))).otherwise(none))
             .withColumn("run", F.when(has_digit, _spans(numeric, CARD, "card")).otherwise(none))
+            .withColumn("national", F.when(has_digit, _spans(F.col("plain"), NATIONAL, "number")).otherwise(none))
+            .withColumn("names", _spans(F.col("plain"), NAME, "name"))
+            .withColumn("places", _spans(F.col("plain"), PLACE, "place"))
             .withColumn("phone", F.when(F.contains("plain", F.lit("+")), F.filter(
                 _spans(F.col("plain"), PHONE, "phone"), lambda s: F.length(_digits(s["found"])).between(9, 15))).otherwise(none)))
 
@@ -94,20 +119,52 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
-def _votes(span: Column, text: Column) -> Column:
-    """The labelers' votes on a digit run (1 yes, -1 no, 0 no opinion), then its shape."""
+def _before(span: Column, text: Column) -> Column:
+    return F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
+
+
+def _overlaps(span: Column, others: str) -> Column:
+    return F.exists(others, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+
+
+def _names_someone(before: Column) -> Column:
+    names = sorted((FIRST_NAMES | SURNAMES) - ORDINARY)
+    return F.exists(F.split(before, r"[^\p{L}]+"), lambda w: w.isin(*names))
+
+
+def _number_votes(span: Column, text: Column) -> Column:
+    """The labelers' votes on a number (1 yes, -1 no, 0 no opinion), then its shape."""
     found = F.translate(span["found"], JOINT, "-")
     digits = _digits(found)
-    before = F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
+    before = _before(span, text)
     size = F.length(digits)
     return F.array(
         _vote(found.rlike(NATIONAL_FORMAT), size < 9),
-        _vote(digits.rlike(ISSUER_PREFIXES) & size.between(15, 16), size == 16),
+        _vote(_names_someone(before), size == 16),       # would be a card, but its check digit is wrong
         _vote(before.rlike(PERSONAL_WORDS), before.rlike(ORDINARY_WORDS)),
         _vote(size.isin(9, 10, 11, 15, 16), (size < 9) | (size > 19)),
         F.least(size, F.lit(20)), F.when(F.contains(found, F.lit("-")), 1).otherwise(0))
 
 
+def _name_votes(span: Column, text: Column) -> Column:
+    """The same for a name."""
+    words, before = F.split(span["found"], " "), _before(span, text)
+    several = F.size(words) > 1
+    return F.array(
+        _vote(several, ~several),
+        _vote(several & F.element_at(words, -1).isin(*sorted(SURNAMES)), ~several & span["found"].isin(*sorted(ORDINARY))),
+        _vote(before.rlike(NAME_WORDS), before.rlike(THING_WORDS)),
+        F.lit(0), F.size(words), F.lit(0))
+
+
+def _place_votes(span: Column, text: Column) -> Column:
+    """The same for a place, which is personal where it is said to be someone's."""
+    before = _before(span, text)
+    return F.array(
+        F.lit(0), _vote(_names_someone(before), span["found"].isin(*sorted(ORDINARY))),
+        _vote(before.rlike(PLACE_WORDS), ~before.rlike(PLACE_WORDS)), F.lit(0), F.lit(0), F.lit(1))
+
+
 def estimate_reliability(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """The probability that a span with these votes is personal, from how often
     each combination of votes occurs.  Labelers start out trusted alike."""
@@ -148,32 +205,42 @@ def train_classifier(counts: dict[tuple[int, ...], int]) -> tuple[float, list[di
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) to one row (doc_id, spans) each; spans is an
-    array of (kind, start, end) in text order.  Null texts hold none.  With no
-    number to learn from, only the fixed patterns report."""
+    array of (kind, start, end) in text order.  Null texts hold none.  Numbers
+    are judged by what was learnt from all numbers; names and places likewise."""
     with WorkTables(docs.sparkSession, "personal-data") as tables:
         found = _base_spans(docs)
         card = F.filter("run", _is_card)
         base = F.concat("email", "ip", card, "phone")
-        # Numbers of seven digits or more that no fixed pattern covers.
-        free = F.filter("run", lambda s: (F.length(_digits(s["found"])) >= 7) & ~F.exists(
-            "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        judged = F.transform("free", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                                                        _votes(s, F.col("plain")).alias("votes")))
-        found = tables.write(found.withColumn("base", base).withColumn("free", free).select(
-            "doc_id", F.transform("base", lambda s: s.dropFields("found")).alias("base"), judged.alias("free")))
-        rows = found.select(F.explode("free.votes").alias("votes")).groupBy("votes").count().collect()
-        if rows:
-            prior, odds = train_classifier({tuple(r["votes"]): r["count"] for r in rows})
-
-            def log_odds(votes: Column) -> Column:
+        # Numbers of seven digits or more, names and places that no fixed pattern covers.
+        # A national number goes before the digit runs inside it, but not before one that holds it.
+        national = F.filter("national", lambda s: ~F.exists("run", lambda r: (r["start"] <= s["start"]) & (s["end"] <= r["end"])))
+        runs = F.filter("run", lambda s: (F.length(_digits(s["found"])) >= 7) & ~_overlaps(s, "national"))
+
+        def judge(spans: Column, kind: str, votes: Callable[[Column, Column], Column]) -> Column:
+            return F.transform(F.filter(spans, lambda s: ~_overlaps(s, "base")), lambda s: F.struct(
+                F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+                votes(s, F.col("plain")).alias("votes")))
+
+        places = F.filter("places", lambda s: ~_overlaps(s, "names"))
+        found = tables.write(found.withColumn("base", base).withColumn("national", national).withColumn("run", runs).select(
+            "doc_id", F.transform("base", lambda s: s.dropFields("found")).alias("base"),
+            F.concat(judge(F.concat("national", "run"), "number", _number_votes), judge(F.col("names"), "name", _name_votes),
+                     judge(places, "place", _place_votes)).alias("free")))
+        counts = defaultdict(dict)      # of numbers, and of names and places together
+        for r in found.select(F.explode("free").alias("s")).groupBy((F.col("s.kind") == "number").alias("number"), "s.votes").count().collect():
+            counts[r["number"]][tuple(r["votes"])] = r["count"]
+        models = {number: train_classifier(seen) for number, seen in counts.items()}
+
+        def is_personal(span: Column) -> Column:
+            answer = F.lit(False)
+            for number, (prior, odds) in models.items():
                 tables_of = [F.create_map(*(F.lit(x) for pair in values.items() for x in pair)) for values in odds]
-                return sum((F.element_at(t, votes[k]) for k, t in enumerate(tables_of)), F.lit(prior))
+                score = sum((F.element_at(t, span["votes"][k]) for k, t in enumerate(tables_of)), F.lit(prior))
+                answer = F.when((span["kind"] == "number") == F.lit(number), score > 0).otherwise(answer)
+            return answer
 
-            more = F.transform(F.filter("free", lambda s: log_odds(s["votes"]) > 0), lambda s: F.struct(
-                F.lit("number").alias("kind"), s["start"], s["end"]))
-            found = found.select("doc_id", F.concat("base", more).alias("spans"))
-        else:
-            found = found.select("doc_id", F.col("base").alias("spans"))
+        more = F.transform(F.filter("free", is_personal), lambda s: s.dropFields("votes"))
+        found = found.select("doc_id", F.concat("base", more).alias("spans"))
         order = F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"), s.alias("span")))
         return materialize(found.select("doc_id", F.array_sort(order)["span"].alias("spans")), "personal-data")
@@ -189,5 +256,5 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def text(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    return found.select("doc_id", *map(count, KINDS), F.sha2(text(F.filter("spans", lambda s: s["kind"] != "number")), 256)
+    return found.select("doc_id", *map(count, KINDS), F.sha2(text(F.filter("spans", lambda s: ~s["kind"].isin(*JUDGED))), 256)
                         .alias("base_sha256"), text(F.col("spans")).alias("spans"))
