@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 from tickbar.llm.decontamination import contamination, drop_contaminated, remove_spans
-from tickbar.llm.embeddings import near_duplicate_vectors
+from tickbar.llm.embeddings import near_duplicate_vectors, visited_cells
 from tickbar.llm.near_duplicates import near_duplicates
 
 
@@ -81,3 +81,24 @@ def test_vectors_link_as_in_brute_force(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(table).collect()}
     assert links and got == want
+
+
+def test_vectors_visit_all_cells_of_coinciding_centres():
+    # Means of identical vectors differ by rounding only.
+    centres = np.random.default_rng(1).standard_normal((50, 64))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    for k in range(0, 50, 3):
+        centres[k] = np.repeat(centres[:1], 3 + 7 * k, axis=0).mean(axis=0)
+    near = centres[0] + np.random.default_rng(2).standard_normal((50, 64)) * 0.01
+    units = np.concatenate([centres[:1], near / np.linalg.norm(near, axis=1, keepdims=True)])
+    assert visited_cells(units, centres, 0.95)[1][:, ::3].all()
+
+
+def test_a_third_of_the_vectors_identical(spark):
+    rng = np.random.default_rng(9)
+    same = rng.standard_normal(16)
+    vectors = [same] * 100 + [same + rng.standard_normal(16) * 0.05 for _ in range(20)] + list(rng.standard_normal((180, 16)))
+    units = np.array([v / np.linalg.norm(v) for v in vectors])
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()} == dict(enumerate(links.tolist()))

@@ -64,8 +64,8 @@ def visited_cells(units: np.ndarray, centres: np.ndarray, cosine: float) -> tupl
     near = units @ centres.T - (centres ** 2).sum(1) / 2
     home = near.argmax(axis=1)
     apart = np.linalg.norm(centres[home][:, None] - centres[None], axis=2)
-    reach = np.sqrt(2 - 2 * cosine) + 1e-9
-    return home, near.max(axis=1, keepdims=True) - near <= reach * apart
+    reach = np.sqrt(2 - 2 * cosine) + 1e-9       # the slack below is for centres that coincide
+    return home, near.max(axis=1, keepdims=True) - near <= reach * apart + 1e-9
 
 
 def similar_rows(residents: np.ndarray, codes: np.ndarray, factors: np.ndarray, visitors: np.ndarray,
