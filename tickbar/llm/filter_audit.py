@@ -59,7 +59,7 @@ def _marked(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(mark, "doc_id long, part string, failed int, digest binary")
 
 
-def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def failure_cells(docs: DataFrame, labels: DataFrame, tables: WorkTables) -> DataFrame:
     """Count documents by part and failed filters: part, failed, docs, good, toxic.
 
     ``docs`` has doc_id, text and lang, which names the part (null: the empty
@@ -74,9 +74,10 @@ def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
     same = ["digest", "part", "failed", "good", "toxic"]
     # Copies are counted in two steps, so that no task or group holds all
     # rows of a text, however often it is repeated.
-    groups = (rows.groupBy(*same, "doc_id").agg(F.count("*").alias("docs")).groupBy(*same)
-              .agg(F.sum("docs").alias("docs"), F.min("doc_id").alias("first"), F.min_by("docs", "doc_id").alias("of_first"),
-                   F.coalesce(F.sum(F.expr("if(doc_id is null, docs, 0)")), F.lit(0)).alias("unnamed")))
+    groups = tables.write(
+        rows.groupBy(*same, "doc_id").agg(F.count("*").alias("docs")).groupBy(*same)
+        .agg(F.sum("docs").alias("docs"), F.min("doc_id").alias("first"), F.min_by("docs", "doc_id").alias("of_first"),
+             F.coalesce(F.sum(F.expr("if(doc_id is null, docs, 0)")), F.lit(0)).alias("unnamed")))
     first = groups.groupBy("digest").agg(F.min("first").alias("smallest"))
     originals = F.expr("unnamed + if(first = smallest, of_first, 0)")
     split = groups.join(first, "digest").withColumn("originals", F.coalesce(originals, "unnamed")).select(
@@ -95,8 +96,9 @@ PREFIXES_SQL = """
 WITH RECURSIVE prefixes (part, failed, docs, good, toxic, prefix, applied, bit) AS (
   SELECT part, failed, docs, good, toxic, '', 0, 0 FROM {cells}
   UNION ALL
-  SELECT part, failed, docs, good, toxic, concat(prefix, letter), applied | p.bit, f.bit
-  FROM prefixes p JOIN {filters} f ON (applied | p.bit) & f.bit = 0
+  SELECT part, failed, docs, good, toxic, concat(prefix, substring({letters}, k + 1, 1)), applied | bit, shiftleft(1, k)
+  FROM prefixes LATERAL VIEW explode(sequence(0, length({letters}) - 1)) AS k
+  WHERE (applied | bit) & shiftleft(1, k) = 0
 )
 SELECT part, prefix,
        sum(if(failed & (applied | bit) = 0, docs, 0)) AS kept,
@@ -140,9 +142,8 @@ def filter_audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     with WorkTables(spark, "filter-audit") as tables, _any_number_of_parts(spark):
-        cells = tables.write(failure_cells(docs, labels).coalesce(1))
-        filters = spark.createDataFrame([(letter, 1 << k) for k, letter in enumerate(LETTERS)], "letter string, bit int")
-        steps = tables.write(spark.sql(PREFIXES_SQL, cells=cells, filters=filters))
+        cells = tables.write(failure_cells(docs, labels, tables).coalesce(1))
+        steps = tables.write(spark.sql(PREFIXES_SQL, cells=cells, letters=LETTERS))
         return materialize(spark.sql(ORDERS_SQL, steps=steps, length=len(LETTERS)), "filter-audit")
 
 
