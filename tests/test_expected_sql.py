@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import diff, duck
 from tests.conftest import data_dir
-from tickbar.plans import history, jobs, predictions, streams, topic, trades
+from tickbar.plans import history, jobs, outcomes, predictions, streams, topic, trades
 
 CASES = {
     "scan_bars": (history.scan_bars, history.SCAN_BARS_SQL),
@@ -26,6 +26,9 @@ CASES = {
     "preview_latest_trades": (trades.preview_latest_trades, trades.PREVIEW_LATEST_TRADES_SQL),
     "table_row_counts": (trades.table_row_counts, trades.TABLE_ROW_COUNTS_SQL),
     "decode_bar_messages": (topic.decode_bar_messages, topic.DECODE_BAR_MESSAGES_SQL),
+    "decode_bars_32bit": (topic.decode_bars_32bit, topic.DECODE_BARS_32BIT_SQL),
+    "settle_predictions_job": (outcomes.settle_predictions_job, outcomes.SETTLE_PREDICTIONS_SQL),
+    "repair_history_job": (outcomes.repair_history_job, outcomes.REPAIR_HISTORY_SQL),
     "message_duplicate_report": (topic.message_duplicate_report, topic.MESSAGE_DUPLICATE_REPORT_SQL),
     "message_lag_report": (topic.message_lag_report, topic.MESSAGE_LAG_REPORT_SQL),
     "bar_message_reconcile": (topic.bar_message_reconcile, topic.BAR_MESSAGE_RECONCILE_SQL),
@@ -58,7 +61,7 @@ CASES = {
 def test_matches_expected_sql(spark, scratch, name, sf):
     query, sql = CASES[name]
     folder = data_dir(sf)
-    if name in ("minute_bars_job", "minute_bars_stream"):
+    if name in ("minute_bars_job", "minute_bars_stream", "settle_predictions_job", "repair_history_job"):
         result = query(spark, folder, scratch)
     else:
         result = query(spark, folder)

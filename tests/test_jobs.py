@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -85,3 +86,28 @@ def test_default_scalar_answer_is_the_busiest_symbol(spark):
     top = (predictions.latest_timestamp(spark, folder)
            .orderBy(F.col("documents").desc(), F.col("symbol").asc_nulls_last()).first())
     assert (r.field, r.answer, r.outcome) == ("symbol", top.symbol, "value")
+
+
+def test_a_failed_write_leaves_the_old_rows(spark, scratch):
+    rows = spark.range(100).select("id", (F.col("id") % 4).cast("int").alias("part"))
+    sinks.replace_table(rows, scratch, ["part"])
+    fails = rows.withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("made up to fail"))))
+    for write in (lambda: sinks.replace_table(fails, scratch, ["part"]),
+                  lambda: sinks.merge_table(fails, rows, scratch, ["id"], "part")):
+        with pytest.raises(Exception, match="made up to fail"):
+            write()
+        assert spark.read.parquet(scratch).count() == 100
+    assert sinks.replace_table(rows.where("part > 1"), scratch, ["part"]).count() == 50
+    moved = rows.where("id = 2").withColumn("part", F.lit(3))
+    assert {tuple(r) for r in sinks.merge_table(moved, moved, scratch, ["id"], "part").where("id in (2, 3)").collect()} == {(2, 3), (3, 3)}
+
+
+def test_a_merge_reads_touched_partitions_only(spark, scratch):
+    rows = spark.range(100).select("id", (F.col("id") % 4).cast("int").alias("part"), F.lit(None).cast("date").alias("day"))
+    sinks.replace_table(rows, scratch, ["part", "day"])
+    table = spark.read.parquet(scratch)
+    chosen = sinks.in_partitions(table, rows.where("part = 2"), ["part", "day"])
+    assert chosen.count() == 25
+    assert len({r[0] for r in chosen.select(F.input_file_name()).collect()}) == 1
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan

@@ -45,6 +45,24 @@ def complete_bars(history: DataFrame) -> DataFrame:
     return drop_incomplete(normalize_bars(history))
 
 
+def by_priority(sources: dict[str, DataFrame], tie: str = "_version") -> DataFrame:
+    """One bar per symbol and ts, whole, from the first of the named sources
+    that has it, with ``source``.
+
+    A source may hold several versions of a bar; the one with the greatest
+    ``tie`` column, an array of numbers, counts.  One aggregate picks source and version, partly
+    before the shuffle, so a bar crosses the network at most once per task.
+    """
+    ranked = None
+    for rank, (name, bars) in enumerate(sources.items()):
+        version = F.col(tie) if tie in bars.columns else F.lit(None)
+        rows = bars.select("symbol", "ts", F.struct(F.lit(-rank).alias("rank"), version.cast("array<long>").alias("version"),
+                                                    *FEATURES, F.lit(name).alias("source")).alias("bar"))
+        ranked = rows if ranked is None else ranked.union(rows)
+    best = ranked.groupBy("symbol", "ts").agg(F.max("bar").alias("bar"))
+    return best.select("symbol", "ts", *[f"bar.{f}" for f in FEATURES], "bar.source")
+
+
 def latest_bar(bars: DataFrame) -> DataFrame:
     """Each symbol's bar with the greatest ts ((symbol, ts) is unique, so
     every field taken by the greatest ts comes from that one bar)."""

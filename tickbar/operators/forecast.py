@@ -71,7 +71,8 @@ def labelled_split(bars: DataFrame, test_fraction: float = TEST_FRACTION) -> Dat
         return materialize(chronological_split(bars, test_fraction, tables.write), "labelled_split")
 
 
-def _pair_name(a: str, b: str) -> str:
+def covariance_name(a: str, b: str) -> str:
+    """The statistics column for two features, or a feature and the target (``y``)."""
     return f"_cov_{a}_{b}"
 
 
@@ -82,8 +83,8 @@ def sufficient_stats(rows: DataFrame, keys: list[str], target: str = "target") -
         aggs.append(F.avg(F.col(f).cast("double")).alias(f"_mean_{f}"))
     for i, a in enumerate(FEATURES):
         for b in FEATURES[i:]:
-            aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(_pair_name(a, b)))
-        aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(target)).alias(_pair_name(a, "y")))
+            aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(covariance_name(a, b)))
+        aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(target)).alias(covariance_name(a, "y")))
     if keys:
         return rows.groupBy(*keys).agg(*aggs)
     return rows.agg(*aggs)
@@ -96,7 +97,7 @@ def sufficient_stats(rows: DataFrame, keys: list[str], target: str = "target") -
 PIVOT_TOLERANCE = 1e-12
 
 
-def fit_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
+def fit_from_stats(stats: DataFrame, keys: list[str], with_rank: bool = False) -> DataFrame:
     """Least-squares weights and intercept from one row of statistics per
     model, solved with SQL expressions (no Python on executors).
 
@@ -106,19 +107,20 @@ def fit_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
     marks a feature that is constant or a combination of earlier ones; its
     weight is set to 0, so rank-deficient designs still get a least-squares
     solution.  Each pivot step is one projection, so expressions stay small;
-    they are written as SQL text, one call per projection.
+    they are written as SQL text, one call per projection.  ``with_rank`` adds
+    ``rank``, the number of features that aren't such combinations.
     """
     k = len(FEATURES)
     key_sql = [f"`{c}`" for c in keys]
 
     def cov(i: int, j: int) -> str:
         a, b = (FEATURES[i], FEATURES[j]) if i <= j else (FEATURES[j], FEATURES[i])
-        return f"coalesce({_pair_name(a, b)}, 0D)"
+        return f"coalesce({covariance_name(a, b)}, 0D)"
 
     means = ["_n", "_mean_y", *[f"_mean_{f}" for f in FEATURES]]
     first = [*key_sql, *means,
              *[f"{cov(i, j)} AS _c{i}{j}" for i in range(k) for j in range(k)],
-             *[f"coalesce({_pair_name(f, 'y')}, 0D) AS _b{i}" for i, f in enumerate(FEATURES)],
+             *[f"coalesce({covariance_name(f, 'y')}, 0D) AS _b{i}" for i, f in enumerate(FEATURES)],
              *[f"CASE WHEN {cov(i, i)} > 0 THEN sqrt({cov(i, i)}) ELSE 1D END AS _s{i}" for i in range(k)]]
     df = stats.selectExpr(*first)
     scales = [f"_s{i}" for i in range(k)]
@@ -150,7 +152,8 @@ def fit_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
     intercept = "_mean_y" + "".join(f" - ({w}) * _mean_{f}" for w, f in zip(weights, FEATURES))
     feature_list = ", ".join(f"'{f}'" for f in FEATURES)
     return df.selectExpr(*key_sql, f"array({feature_list}) AS features", f"array({', '.join(weights)}) AS weights",
-                         f"{intercept} AS intercept", "CAST(_n AS BIGINT) AS n_train")
+                         f"{intercept} AS intercept", "CAST(_n AS BIGINT) AS n_train",
+                         *([" + ".join(f"int(_d{i} > 0)" for i in range(k)) + " AS rank"] if with_rank else []))
 
 
 def predict(weights: Column | str = "weights", intercept: Column | str = "intercept") -> Column:

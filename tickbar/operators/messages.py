@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickbar.functions.timecols import MICROS_PER_SECOND, utc_date
 from tickbar.functions.wire import decode_frame
-from tickbar.schemas import FEATURES
+from tickbar.schemas import FEATURES, WIRE_VALUE_32BIT
 
 BAR_FIELDS = ["symbol", "ts", *FEATURES]
 
@@ -26,6 +27,23 @@ def valid_bars(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return decoded.where("valid").select(*BAR_FIELDS, *keep)
 
 
+def narrowed_bars(messages: DataFrame, schema: T.StructType = WIRE_VALUE_32BIT, keep: list[str] | None = None) -> DataFrame:
+    """Valid messages with their numbers in the types of ``schema``.
+
+    Prices become the nearest value of their type, infinite beyond its range;
+    a volume that doesn't fit becomes NULL.  ``narrowed`` tells whether any
+    number of the message differs from what was sent.
+    """
+    keep = keep if keep is not None else ["partition", "offset"]
+    bars = valid_bars(messages, keep)
+    narrow = {f: F.col(f).try_cast(schema[f].dataType) for f in FEATURES}
+    differs = [~F.coalesce(value.cast(bars.schema[f].dataType) == F.col(f), F.lit(False)) for f, value in narrow.items()]
+    narrowed = differs[0]
+    for d in differs[1:]:
+        narrowed = narrowed | d
+    return bars.select(*keep, "symbol", "ts", *[value.alias(f) for f, value in narrow.items()], narrowed.alias("narrowed"))
+
+
 def rejected(messages: DataFrame) -> DataFrame:
     """Invalid messages, unchanged, with the first problem found."""
     decoded = decode_messages(messages, ["partition", "offset", "key", "value", "timestamp"])

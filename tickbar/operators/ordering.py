@@ -12,10 +12,12 @@ Keys may hold NULL; NULL forms a group of its own, as in ``groupBy``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickbar.session import materialize
 
@@ -133,3 +135,77 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     # One row per partition: a proven small side.
     out = numbered.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop("_pid", "_local", "_offset")
+
+
+def next_after(rows: DataFrame, events: DataFrame, key: str, order: str, segment: Column,
+               values: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Attach to each of ``rows`` the earliest of ``events`` with the same key
+    and a later ``order``: a forward as-of join.
+
+    Adds ``order`` and the ``values`` of that event, all NULL where there is
+    none or the row's key or order is NULL.  Events are unique by key and order.
+    ``segment``, computed from ``order``, must not decrease along it: rows look
+    for their event inside ``(key, segment)``, else take the first event of the
+    next segment that has one, from a table with one row per segment.
+    """
+    event = F.struct(F.col(order).alias(order), *[F.col(v).alias(v) for v in values])
+    marked = events.where(F.col(key).isNotNull() & F.col(order).isNotNull()).select(key, order, event.alias("_event"))
+    placed = rows.where(F.col(key).isNotNull() & F.col(order).isNotNull())
+    both = placed.unionByName(marked, allowMissingColumns=True).withColumn(_SEG, segment)
+    # Latest first, and a row before an event of the same time: what a row has behind it is later than it.
+    behind = (Window.partitionBy(key, _SEG).orderBy(F.col(order).desc(), F.col("_event").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    beyond = Window.partitionBy(key).orderBy(F.col(_SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    segments = (both.groupBy(key, _SEG).agg(F.min("_event").alias("_first"))
+                .select(key, _SEG, F.last("_first", ignorenulls=True).over(beyond).alias("_later")))
+    found = (both.withColumn("_found", F.last("_event", ignorenulls=True).over(behind)).where(F.col("_event").isNull())
+             .join(segments, [key, _SEG]).withColumn("_found", F.coalesce("_found", "_later")))
+    out = found.select(*rows.columns, *[F.col("_found")[v].alias(f"{prefix}{v}") for v in (order, *values)])
+    return out.unionByName(rows.where(F.col(key).isNull() | F.col(order).isNull()), allowMissingColumns=True)
+
+
+def linear_recurrence(df: DataFrame, keys: Sequence[str], order: str, segment: Column,
+                      terms: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Add a column per entry of ``terms`` (factor, addend) that runs through
+    each key's rows in ``order``: value = factor * value before + addend,
+    starting from 0.
+
+    No window function can express this, and a loop over a key's rows would be
+    one task.  But any run of rows is itself one step of the same kind: the
+    rows of each ``(key, segment)`` are run from 0 and shrunk to a factor and
+    an addend, these few steps are run per key, and what arrives at a segment is
+    added to its rows.  ``segment`` must not decrease along ``order``.
+    """
+    keys, names = list(keys), list(terms)
+
+    def scan(table: pa.Table, order: str) -> pa.Table:
+        """Run y = factor * y + addend down the rows from y = 0, and the product of the factors beside it."""
+        table = table.sort_by(order)
+        for name in names:
+            y, product, ys, products = 0.0, 1.0, [], []
+            for factor, addend in zip(table[f"_f_{name}"].to_pylist(), table[f"_a_{name}"].to_pylist()):
+                y = factor * y + addend
+                product *= factor
+                ys.append(y)
+                products.append(product)
+            table = table.append_column(f"_y_{name}", pa.array(ys, pa.float64()))
+            table = table.append_column(f"_p_{name}", pa.array(products, pa.float64()))
+        return table
+
+    base = df.withColumn(_SEG, segment)
+    for name, (factor, addend) in terms.items():
+        base = base.withColumn(f"_f_{name}", factor.cast("double")).withColumn(f"_a_{name}", addend.cast("double"))
+
+    def with_runs(rows: DataFrame, at: str, groups: list[str]) -> DataFrame:
+        added = [T.StructField(f"{kind}{name}", T.DoubleType()) for name in names for kind in ("_y_", "_p_")]
+        return rows.groupBy(*groups).applyInArrow(lambda table: scan(table, at), T.StructType([*rows.schema, *added]))
+
+    # Read twice: for the segments' steps and for the rows.
+    rows = materialize(with_runs(base, order, [*keys, _SEG]), "recurrence")
+    steps = rows.groupBy(*keys, _SEG).agg(*[F.max_by(f"{old}{n}", order).alias(f"{new}{n}")
+                                           for n in names for old, new in (("_p_", "_f_"), ("_y_", "_a_"))])
+    before = Window.partitionBy(*keys).orderBy(_SEG)
+    arriving = with_runs(steps, _SEG, keys).select(
+        *keys, _SEG, *[F.coalesce(F.lag(f"_y_{n}").over(before), F.lit(0.0)).alias(f"_in_{n}") for n in names])
+    return null_safe_join(rows, arriving, [*keys, _SEG]).select(
+        *df.columns, *[(F.col(f"_y_{n}") + F.col(f"_p_{n}") * F.col(f"_in_{n}")).alias(n) for n in names])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbar.functions.text import fixed_decimals, shortest_text
 from tickbar.functions.timecols import minutes_before, parse_iso_instant, utc_date
-from tickbar.operators.ordering import global_position, null_safe_join, with_next, with_position
+from tickbar.operators.ordering import global_position, next_after, null_safe_join, with_next, with_position
 from tickbar.schemas import DEFAULT_FRAME_MINUTES, FRAME_MINUTES
 from tickbar.session import materialize
 
@@ -111,6 +111,19 @@ def bars_from_predictions(preds: DataFrame) -> DataFrame:
             .select("symbol", "ts", *[F.col(f"_top.{f}").alias(f) for f in fields]))
 
 
+def settled(preds: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each document with the first bar after its own: settled_ts,
+    actual_close and err = prediction - close.
+
+    The bar may come after a gap, a night or a weekend.  All three are NULL
+    while it hasn't come, and for documents without a symbol or time.
+    ``bars`` are complete and unique by symbol and ts.
+    """
+    found = next_after(preds.select("_id", "symbol", "ts", "predicted_price"), bars, "symbol", "ts", utc_date("ts"), ["close"])
+    return found.select("_id", "symbol", "ts", "predicted_price", F.col("next_ts").alias("settled_ts"),
+                        F.col("next_close").alias("actual_close"), (F.col("predicted_price") - F.col("next_close")).alias("err"))
+
+
 def prediction_errors(preds: DataFrame) -> DataFrame:
     """Per stored bar: the next bar's close and err = prediction - next
     close, where prediction, close and next close are all numbers."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbar.operators import adhoc as AH
 from tickbar.operators import predictions as P
+from tickbar.operators.indicators import indicators
 from tickbar.schemas import DEFAULT_FRAME_MINUTES
 from tickbar.sources import tables
 
@@ -141,6 +142,11 @@ def busiest_days_stages() -> list[AH.Stage]:
     ]
 
 
+def indicator_series(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential averages over 12 and 26 bars and the 14-bar relative strength index of the stored bars."""
+    return indicators(P.bars_from_predictions(read_predictions(spark, root)))
+
+
 def adhoc_table(spark: SparkSession, root: str, stages: list[AH.Stage] | None = None) -> DataFrame:
     """Run a caller's multi-step query over the predictions; every row comes
     back with outcome 'rows', or one row with outcome 'no rows'."""

@@ -17,6 +17,11 @@ def decode_bar_messages(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("partition", "offset", "valid", *MSG.BAR_FIELDS)
 
 
+def decode_bars_32bit(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages as a scorer with 32-bit numbers reads them, and whether that changes them."""
+    return MSG.narrowed_bars(tables.bar_messages(spark, root))
+
+
 def reject_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Write the invalid messages, unchanged and with a reason, to the rejects
     table, and return it."""
@@ -94,6 +99,18 @@ SELECT "partition", "offset", valid,
        CASE WHEN valid THEN v END AS volume
 FROM decoded"""
 
+VALID_TOPIC_BARS_SQL = f'WITH {_DECODED_SQL} SELECT "partition", "offset", symbol, ts, open, high, low, close, volume FROM valid_bars'
+
+DECODE_BARS_32BIT_SQL = f"""
+WITH {_DECODED_SQL},
+narrow AS (
+  SELECT *, CAST(open AS FLOAT) AS o, CAST(high AS FLOAT) AS h, CAST(low AS FLOAT) AS l, CAST(close AS FLOAT) AS c,
+         TRY_CAST(volume AS INTEGER) AS v
+  FROM valid_bars)
+SELECT "partition", "offset", symbol, ts, o AS open, h AS high, l AS low, c AS close, v AS volume,
+       o::DOUBLE <> open OR h::DOUBLE <> high OR l::DOUBLE <> low OR c::DOUBLE <> close OR v IS NULL AS narrowed
+FROM narrow"""
+
 MESSAGE_DUPLICATE_REPORT_SQL = f"""
 WITH {_DECODED_SQL},
 per_time AS (

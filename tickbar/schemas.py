@@ -78,6 +78,16 @@ WIRE_VALUE = T.StructType([
     T.StructField("volume", T.LongType()),
 ])
 
+# The same fields as a scorer with 32-bit numbers reads them.
+WIRE_VALUE_32BIT = T.StructType([
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("open", T.FloatType()),
+    T.StructField("high", T.FloatType()),
+    T.StructField("low", T.FloatType()),
+    T.StructField("close", T.FloatType()),
+    T.StructField("volume", T.IntegerType()),
+])
+
 # The model's features, in the order its weights are stored.
 FEATURES = ["open", "high", "low", "close", "volume"]
 

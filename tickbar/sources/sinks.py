@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tickbar.operators.ordering import null_safe_join
@@ -39,12 +40,44 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
-    """Write ``df`` as the whole table, whatever the session's overwrite mode,
-    and read it back; partitions that it no longer has go."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_cols).parquet(path))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+# More touched partitions than this are looked up with a join instead of a literal filter.
+LITERAL_PARTITIONS = 1000
+
+
+def in_partitions(table: DataFrame, touched: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` in the partitions that ``touched`` lists.  The few
+    values go into the plan as literals, so only those folders are read."""
+    cols = list(partition_cols)
+    values = touched.select(*cols).distinct().limit(LITERAL_PARTITIONS + 1).collect()
+    if len(values) > LITERAL_PARTITIONS:
+        return null_safe_join(table, touched.select(*cols).distinct(), cols, "left_semi")
+    wanted = [F.struct(*[F.lit(v).cast(table.schema[c].dataType).alias(c) for c, v in zip(cols, row)]) for row in values]
+    return table.where(F.struct(*cols).isin(wanted) if wanted else F.lit(False))
+
+
+def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str], within: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` as the whole table, or as all of its partitions that
+    ``within`` lists, and read the table back.
+
+    Spark swaps partitions in after the last task has finished, so a write that
+    fails leaves the old rows in place.  Partitions that are gone from the table
+    are emptied after that.
+    """
+    spark, cols = df.sparkSession, list(partition_cols)
+    old = read_if_exists(spark, path)
+    if old is not None:
+        old = {tuple(r) for r in (within if within is not None else old).select(*cols).distinct().collect()}
+    overwrite_partitions(df, path, cols)
+    table = spark.read.schema(df.schema).parquet(path)
+    if old:
+        new = {tuple(r) for r in df.select(*cols).distinct().collect()}
+        for values in old - new:
+            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(cols, values))
+            # A partitioned write of no rows leaves no file.
+            (df.drop(*cols).limit(0).withColumn("_none", F.lit(0)).write.mode("overwrite").partitionBy("_none")
+             .option("partitionOverwriteMode", "static").parquet(f"{path}/{folder}"))
+        table = spark.read.schema(df.schema).parquet(path)
+    return table
 
 
 def publish_version(df: DataFrame, root: str) -> str:
@@ -67,15 +100,21 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def merge_table(updates: DataFrame, seen: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> DataFrame:
-    """Drop the rows whose keys are in ``seen`` from the whole table at
-    ``path``, wherever they are stored, add ``updates``, and read it back."""
-    spark = updates.sparkSession
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        kept = null_safe_join(existing, seen.select(*keys).distinct(), list(keys), "left_anti")
-        updates = kept.unionByName(updates, allowMissingColumns=True).select(updates.columns)
+    """Drop the rows whose keys are in ``seen`` from the table at ``path``,
+    whatever partition they are in, add ``updates``, and read it back.  Only
+    partitions that lose or gain rows are rewritten."""
+    spark, keys = updates.sparkSession, list(keys)
     with WorkTables(spark, "merge") as tables:  # a table can't be read and replaced in one job
-        return replace_table(tables.write(updates), path, [partition_col])
+        updates = tables.write(updates)
+        existing = read_if_exists(spark, path)
+        if existing is None:
+            return replace_table(updates, path, [partition_col])
+        seen = tables.write(seen.select(*keys).distinct())
+        leaving = null_safe_join(existing.select(*keys, partition_col), seen, keys, "left_semi")
+        touched = tables.write(leaving.select(partition_col).union(updates.select(partition_col)).distinct())
+        kept = null_safe_join(in_partitions(existing, touched, [partition_col]), seen, keys, "left_anti")
+        merged = tables.write(kept.unionByName(updates, allowMissingColumns=True).select(updates.columns))
+        return replace_table(merged, path, [partition_col], touched)
 
 
 def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: str | Sequence[str],
@@ -109,7 +148,7 @@ def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], partition_c
         overwrite_partitions(staged_updates, path, parts)
         remove_own_folder(spark, staging)
         return
-    current = null_safe_join(existing, touched, parts, "left_semi")
+    current = in_partitions(existing, touched, parts)
     kept = null_safe_join(current, staged_updates.select(*keys).distinct(), list(keys), "left_anti")
     merged = kept.unionByName(staged_updates, allowMissingColumns=True)
     merged.write.parquet(f"{staging}/merged")

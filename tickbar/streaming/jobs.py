@@ -204,7 +204,7 @@ def stream_minute_bars(spark: SparkSession, source: StreamSource, out: str, chec
         if stored is not None:
             with WorkTables(spark, "touched-hours") as tables:
                 touched = tables.write(trades.select(*hour).distinct())
-                bars = trades_to_bars(stored.join(touched, hour, "left_semi"), 60)
+                bars = trades_to_bars(sinks.in_partitions(stored, touched, hour), 60)
                 sinks.overwrite_partitions(bars.withColumn("date", utc_date("bar_ts"))
                                            .withColumn("hour", utc_hour("bar_ts")), out, hour)
 
