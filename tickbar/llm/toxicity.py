@@ -104,7 +104,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.n
 
     # At most ``rows`` ids are sent to every task, and as many texts to one.
     training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    return np.frombuffer(training.repartition(1).mapInArrow(fit, "weights binary").first()["weights"], np.float32)
+    fitted = training.repartition(1).mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(fitted["weights"], np.float32) if fitted else fit_weights([], np.zeros(0))  # no task without rows
 
 
 def toxicity_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
