@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ from tickbar.llm.words import SPACED_WORDS, split_words, window_hashes
 from tickbar.session import WorkTables, materialize
 
 FRAGMENTS = 8
+# N-grams are counted in so many passes, each over its slice of them, so that
+# only one slice at a time is on disk for a shuffle.
+PASSES = 4
 SKETCH_LONGS = 8
 
 
@@ -120,13 +124,16 @@ def gram_segments(docs: DataFrame, length: int) -> DataFrame:
         cut, "doc_id long, n long, sketch array<long>, fragment int, grams array<long>")
 
 
-def _early_repeats(reps: DataFrame) -> DataFrame:
+def _early_repeats(reps: DataFrame, tables: WorkTables) -> DataFrame:
     """(doc_id, n_shingles, repeats): how many early n-grams of a
     representative are also among another's; none gives no row."""
-    grams = reps.select("doc_id", "n_shingles", F.explode("early").alias("gram"))
-    repeated = grams.groupBy("gram").count().where("count > 1").select("gram")
-    return (grams.join(repeated, "gram", "left_semi").groupBy("doc_id", "n_shingles")
-            .agg(F.count("*").alias("repeats")))
+    found = []
+    for k in range(PASSES):
+        grams = reps.select("doc_id", "n_shingles", F.explode(F.expr(f"filter(early, g -> pmod(g, {PASSES}) = {k})")).alias("gram"))
+        repeated = grams.groupBy("gram").count().where("count > 1").select("gram")
+        found.append(tables.write(grams.join(repeated, "gram", "left_semi").groupBy("doc_id", "n_shingles")
+                                  .agg(F.count("*").alias("repeats"))))
+    return reduce(DataFrame.union, found).groupBy("doc_id", "n_shingles").agg(F.sum("repeats").alias("repeats"))
 
 
 def similar_pairs(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -161,11 +168,21 @@ def _leader_pairs(segments: DataFrame, percent: int) -> DataFrame:
 def _apart_pairs(segments: DataFrame, groups: DataFrame, percent: int, tables: WorkTables) -> DataFrame:
     """Pairs of documents in different groups that may be similar: they share
     one of their rarest n-grams, as any similar pair does."""
+    with WorkTables(segments.sparkSession, "repeated-grams") as counted:
+        return _pairs_of_rare(segments, groups, percent, reduce(DataFrame.union, [
+            counted.write(_repeated_grams(segments.where(f"fragment % {PASSES} = {k}"))) for k in range(PASSES)]), tables)
+
+
+def _repeated_grams(segments: DataFrame) -> DataFrame:
+    """(doc_id, df, gram): the n-grams that other documents hold too, and how many hold them."""
     grams = segments.select("doc_id", F.explode("grams").alias("gram"))
     repeated = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
+    return grams.join(repeated, "gram").select("doc_id", "df", "gram")
+
+
+def _pairs_of_rare(segments: DataFrame, groups: DataFrame, percent: int, repeated: DataFrame, tables: WorkTables) -> DataFrame:
     # N-grams of one document only come first in the order and match nothing.
-    ranked = (grams.join(repeated, "gram").groupBy("doc_id")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("order")))
+    ranked = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("order"))
     sizes = segments.groupBy("doc_id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     alone = F.expr("n - size(order)")
     kept = F.expr(f"n - (n * {percent} + 99) div 100 + 1 - (n - size(order))")
@@ -221,12 +238,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id") if isinstance(id_col, str) else id_col.alias("doc_id"),
                        F.col(text_col).alias("text") if isinstance(text_col, str) else text_col.alias("text"))
     with WorkTables(spark, "near-duplicates") as tables:
-        profiles = tables.write(gram_profiles(docs, words, percent))
-        classes = tables.write(profiles.where("n_shingles > 0").groupBy("set_key").agg(
-            F.min("doc_id").alias("class_id")))
-        reps = profiles.join(classes, (F.col("doc_id") == F.col("class_id")), "left_semi")
-        enough = F.expr(f"repeats >= (n_shingles * {percent} + 99) div 100 div 20 + 1")
-        screened = tables.write(_early_repeats(reps)).where(enough)
+        with WorkTables(spark, "early-grams") as early:
+            full = early.write(gram_profiles(docs, words, percent))
+            profiles = tables.write(full.drop("early"))
+            classes = tables.write(profiles.where("n_shingles > 0").groupBy("set_key").agg(
+                F.min("doc_id").alias("class_id")))
+            reps = early.write(full.join(classes, (F.col("doc_id") == F.col("class_id")), "left_semi")
+                               .select("doc_id", "n_shingles", "early"))
+            enough = F.expr(f"repeats >= (n_shingles * {percent} + 99) div 100 div 20 + 1")
+            screened = tables.write(_early_repeats(reps, early).where(enough))
         with _filter_before_shuffle(spark):
             segments = tables.write(gram_segments(docs.join(screened, "doc_id", "left_semi"), words))
         near = tables.write(similar_pairs(tables.write(_leader_pairs(segments, percent)), segments, percent))
