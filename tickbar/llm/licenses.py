@@ -17,7 +17,6 @@ import difflib
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import cache
 from importlib.resources import files
 
 import pyarrow as pa
@@ -105,7 +104,6 @@ def best_notice(block: str, notices: tuple[tuple[str, str], ...] = NOTICES,
     return None
 
 
-@cache
 def _long_notices() -> tuple[list[tuple[str, str, int]], dict[tuple[str, ...], list[tuple[int, int]]]]:
     """Headers and full texts as (license, text, words), and where each run of words stands in them."""
     texts = [*HEADERS, *((name, " ".join(files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8").split()))
@@ -119,9 +117,13 @@ def _long_notices() -> tuple[list[tuple[str, str, int]], dict[tuple[str, ...], l
     return notices, dict(runs)
 
 
+# Read here, so that the texts go to the executors with the functions that use them.
+LONG_NOTICES, NOTICE_RUNS = _long_notices()
+
+
 def long_notices(text: str) -> list[tuple[str, int, int, int]]:
     """(license, start, end, differing words) of each header and full text."""
-    notices, runs = _long_notices()
+    notices, runs = LONG_NOTICES, NOTICE_RUNS
     # Runs that belong to one copy imply nearly the same place for its first word.
     near = defaultdict(lambda: defaultdict(list))
     last = deque(maxlen=RUN)

@@ -256,5 +256,5 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def text(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    return found.select("doc_id", *map(count, KINDS), F.sha2(text(F.filter("spans", lambda s: ~s["kind"].isin(*JUDGED))), 256)
-                        .alias("base_sha256"), text(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *[count(k) for k in KINDS if k not in JUDGED], F.sha2(text(F.filter("spans", lambda s: ~s["kind"].isin(*JUDGED))), 256)
+                        .alias("base_sha256"), text(F.col("spans")).alias("spans"), *map(count, JUDGED))

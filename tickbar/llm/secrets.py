@@ -18,7 +18,6 @@ import re
 import string
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -68,11 +67,17 @@ def _added_bytes(text: str, known: str) -> int:
     return len(packer.compress(text.encode())) - len(packer.compress(b""))
 
 
-@lru_cache(maxsize=10_000)
+# What ``_random_bytes`` has measured.  A plain dict goes to the executors with
+# the functions that use it; a cached function would need this package there.
+_MEASURED: dict[tuple[str, int], int] = {}
+
+
 def _random_bytes(alphabet: str, length: int) -> int:
     """Compressed bytes of a random string: one per character in short ones,
     down to the alphabet's entropy in long ones."""
-    return _added_bytes("".join(random.Random(7).choices(alphabet, k=length)), IDENTIFIERS)
+    if (alphabet, length) not in _MEASURED:
+        _MEASURED[alphabet, length] = _added_bytes("".join(random.Random(7).choices(alphabet, k=length)), IDENTIFIERS)
+    return _MEASURED[alphabet, length]
 
 
 def is_novel(text: str, start: int, end: int, least_novelty: float, least_share: float = 0.9, around: int = 400) -> bool:
@@ -83,8 +88,7 @@ def is_novel(text: str, start: int, end: int, least_novelty: float, least_share:
     if added >= least_novelty * len(found):
         return True
     alphabet = next((a for a in ALPHABETS if set(found) <= set(a)), ALPHABETS[-1])
-    sampled = min(len(found), 4096)
-    return added >= least_share * _random_bytes(alphabet, sampled) * len(found) / sampled
+    return added >= least_share * _random_bytes(alphabet, len(found))
 
 
 def secret_spans(text: str | None, least_novelty: float = 0.8) -> list[tuple[str, int, int]]:
@@ -158,5 +162,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("secrets", lambda s: s["kind"] != "novel")
-    return found.select("doc_id", *map(count, KINDS), F.sha2(span_text(base), 256).alias("base_sha256"),
-                        span_text(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *[count(k) for k in KINDS if k != "novel"], F.sha2(span_text(base), 256).alias("base_sha256"),
+                        span_text(F.col("secrets")).alias("spans"), count("novel"))
