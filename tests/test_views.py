@@ -161,3 +161,9 @@ def test_scan_bars_lookback_days(spark):
     everything = history.scan_bars(spark, folder, ["HQ0TX"], 10_000)
     assert everything.count() == rows.where("symbol = 'HQ0TX'").count()
     assert history.scan_bars(spark, folder, ["hq0tx"], 6).count() == 0
+
+
+def test_window_bound_reaches_the_scan(spark, scratch):
+    P.read_predictions(spark.read.schema(PREDICTION_DOCS).parquet(f"{data_dir('odd')}/prediction_docs.parquet")).write.parquet(f"{scratch}/typed")
+    plan = P.trailing_window(spark.read.parquet(f"{scratch}/typed"), 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(ts,") == plan.count("PushedFilters:") > 0

@@ -32,19 +32,35 @@ def anchors(preds: DataFrame) -> DataFrame:
             .agg(F.max("ts").alias("anchor"), F.count(F.lit(1)).alias("documents")))
 
 
+def in_reach(rows: DataFrame, newest: DataFrame, minutes: int, ts: str = "ts") -> DataFrame:
+    """The rows that any symbol's window may hold: windows start at the
+    smallest of the ``newest`` times (one per symbol, column ``ts``) minus the
+    frame or later.  As a literal, this bound reaches the scan of a typed store
+    and prunes the folders of one partitioned by ``day``."""
+    # In epoch microseconds, which no clock change of any zone can shift.
+    low = newest.agg(F.min(F.unix_micros(ts))).first()[0]
+    if low is None:
+        return rows
+    bound = low - minutes * 60_000_000
+    if "day" in rows.columns:
+        rows = rows.where(F.col("day") >= F.date_from_unix_date(F.lit(bound // 86_400_000_000)))
+    return rows.where(F.col("ts") >= F.timestamp_micros(F.lit(bound)))
+
+
 def trailing_window(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES) -> DataFrame:
     """Documents with ts >= the symbol's newest ts minus ``minutes``
     (inclusive).  ``None`` keeps every timed document.
 
-    The anchors are one row per symbol and are joined back on symbol; the
-    join is broadcast by AQE when the anchor table is measured small and is
-    a shuffle join otherwise.
+    One pass over symbols and times finds where the earliest window starts;
+    the rest reads the store from there on only.  The anchors are one row per
+    symbol and are joined back on symbol; the join is broadcast by AQE when the
+    anchor table is measured small and is a shuffle join otherwise.
     """
     rows = timed(preds)
     if minutes is None:
         return rows.select(*PREDICTION_COLUMNS)
-    a = anchors(preds).select("symbol", "anchor")
-    joined = null_safe_join(rows, a, ["symbol"])
+    rows = in_reach(rows, anchors(preds), minutes, "anchor")
+    joined = null_safe_join(rows, anchors(rows).select("symbol", "anchor"), ["symbol"])
     return joined.where(F.col("ts") >= minutes_before("anchor", minutes)).select(*PREDICTION_COLUMNS)
 
 

@@ -136,13 +136,7 @@ def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES,
     latest = latest if latest is not None else P.latest_per_symbol(preds)
     rows = P.timed(preds)
     if minutes is not None:
-        # In epoch microseconds, which no clock change of any zone can shift.
-        low = latest.agg(F.min(F.unix_micros("ts"))).first()[0]
-        if low is not None:
-            bound = low - minutes * 60_000_000
-            rows = rows.where(F.col("ts") >= F.timestamp_micros(F.lit(bound)))
-            if "day" in rows.columns:
-                rows = rows.where(F.col("day") >= F.date_from_unix_date(F.lit(bound // 86_400_000_000)))
+        rows = P.in_reach(rows, latest, minutes)
     anchors = latest.select("symbol", F.col("ts").alias("_anchor"),
                             F.col("close").alias("latest_close"),
                             F.col("predicted_price").alias("latest_predicted"),
