@@ -74,6 +74,36 @@ def test_latest_bar_is_sent_again_only_when_it_differs(spark, scratch):
     assert sent == [[1.0], [2.0], [], [], [2.5], [1.0]]
 
 
+def test_a_withdrawn_bar_gives_way_to_the_one_before_however_old(spark, scratch):
+    folder, out, ckpt = (os.path.join(scratch, n) for n in ("history", "out", "ckpt"))
+
+    def bar(symbol, day, close, fetched):
+        return (symbol, at(day, 15, 0), close, close, close, close, 5, at(31, fetched, 0))
+
+    def publish(k, *rows):
+        add_file(spark, folder, rows, BAR_HISTORY)
+        finish(S.publish_latest_bars(spark, StreamSource(path=folder, schema=BAR_HISTORY), out, ckpt, trigger=None))
+        sent = spark.read.parquet(out).where(F.col("batch_id") == k).collect()
+        return {r.key.decode(): r.value and json.loads(r.value)["close"] for r in sent}
+
+    assert publish(0, bar("AAA", 2, 1.0, 0), bar("BBB", 19, 2.0, 0), bar("CCC", 20, 3.0, 0)) == {"AAA": 1.0, "BBB": 2.0, "CCC": 3.0}
+    assert publish(1, *[bar(s, 20, 4.0, 1) for s in ("AAA", "BBB", "CCC")]) == {"AAA": 4.0, "BBB": 4.0, "CCC": 4.0}
+    assert publish(2, *[bar(s, 20, None, 2) for s in ("AAA", "BBB", "CCC")]) == {"AAA": 1.0, "BBB": 2.0, "CCC": None}
+    assert publish(3, bar("AAA", 1, 9.0, 3), bar("CCC", 1, 5.0, 3)) == {"CCC": 5.0}
+
+
+def test_latest_bars_read_only_the_days_of_a_batch(spark, scratch):
+    folder, out, ckpt = (os.path.join(scratch, n) for n in ("history", "out", "ckpt"))
+    for k, day in enumerate([2, 3, 4]):
+        add_file(spark, folder, [("AAA", at(day, 15, 0), 1.0, 1.0, 1.0, 1.0, k, at(9, 0, 0))], BAR_HISTORY)
+        finish(S.publish_latest_bars(spark, StreamSource(path=folder, schema=BAR_HISTORY), out, ckpt, trigger=None))
+        if k == 0:
+            # Made up for the test: a newer bar in the folder of an old day, found only by reading that day.
+            decoy = spark.read.parquet(f"{out}_bars").withColumn("bar_ts", F.lit(at(30, 0, 0)))
+            decoy.drop("day").write.mode("append").parquet(f"{out}_bars/day=2024-01-02")
+    assert [json.loads(r.value)["volume"] for r in spark.read.parquet(out).orderBy("batch_id").collect()] == [0, 1, 2]
+
+
 def doc(key, ts, close=1.0):
     return (key, ts, close, close, close, close, 5, close, "AAA")
 
@@ -81,16 +111,33 @@ def doc(key, ts, close=1.0):
 DOC = "_id string, timestamp string, open double, high double, low double, close double, volume long, predicted_price double, symbol string"
 
 
-def test_dashboard_shows_documents_stored_since(spark, scratch):
+def test_dashboard_windows_move_with_new_documents(spark, scratch):
+    """Documents come in any order, repeated, late and without a time; every
+    refresh equals the table built from all documents so far."""
+    stored = [[doc("a", "2024-01-02 14:30:00+00:00"), doc("b", "2024-01-02 14:33:00Z", 2.0), doc("n", None)],
+              [doc("c", "2024-01-02 14:36:00Z", 3.0), doc("b", "2024-01-02 14:33:00Z", 2.0), doc("d", "2024-01-02 14:29:00Z")],
+              [doc("e", "2024-01-02 14:31:00Z", 5.0), doc("f", "junk")],
+              [doc("g", "2024-01-02 14:39:00Z", 6.0), doc("h", "2024-01-02 14:39:00Z", 7.0)]]
+    for minutes in (5, None):
+        folder, out, ckpt = (os.path.join(scratch, f"{n}-{minutes}") for n in ("docs", "serving", "ckpt"))
+        for rows in stored:
+            add_file(spark, folder, rows, DOC)
+            finish(S.refresh_dashboard(spark, StreamSource(path=folder, schema=PREDICTION_DOCS), out, ckpt, minutes, trigger=None))
+            want = S.serving_rows(read_predictions(spark.read.schema(PREDICTION_DOCS).parquet(folder)), minutes)
+            assert sorted(sinks.read_current(spark, out).collect()) == sorted(want.collect())
+
+
+def test_a_replayed_dashboard_refresh_adds_nothing(spark, scratch):
     folder, out, ckpt = (os.path.join(scratch, n) for n in ("docs", "serving", "ckpt"))
-    for k in range(3):
-        add_file(spark, folder, [doc(f"{k}", f"2024-01-02 14:3{k}:00+00:00")], DOC)
-        if k == 1:
-            continue
-        finish(S.refresh_dashboard(spark, StreamSource(path=folder, schema=PREDICTION_DOCS),
-                                   lambda: read_predictions(spark.read.schema(PREDICTION_DOCS).parquet(folder)),
-                                   out, ckpt, trigger=None))
-        assert sinks.read_current(spark, out).count() == k + 1
+    source = StreamSource(path=folder, schema=PREDICTION_DOCS)
+    for k in range(2):
+        add_file(spark, folder, [doc(f"{k}", f"2024-01-02 14:3{k}:00Z")], DOC)
+        finish(S.refresh_dashboard(spark, source, out, ckpt, trigger=None))
+    # As after a crash between the write and the commit.
+    os.remove(f"{ckpt}/commits/1")
+    os.remove(f"{ckpt}/commits/.1.crc")
+    finish(S.refresh_dashboard(spark, source, out, ckpt, trigger=None))
+    assert sorted(r["_id"] for r in sinks.read_current(spark, out).collect()) == ["0", "1"]
 
 
 def test_migration_moves_changed_documents(spark, scratch):

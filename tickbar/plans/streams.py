@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tickbar.plans.jobs import job_dir, saved_models
 from tickbar.schemas import BAR_HISTORY, BAR_MESSAGES, DEFAULT_FRAME_MINUTES, PREDICTION_DOCS, TRADES
 from tickbar.operators.messages import rejected
-from tickbar.operators.predictions import read_predictions
 from tickbar.sources import sinks, tables
 from tickbar.streaming import jobs as S
 from tickbar.streaming.sources import StreamSource
@@ -69,10 +68,9 @@ def publish_latest_bar_job(spark: SparkSession, root: str, base: str | None = No
 
 def dashboard_refresh_job(spark: SparkSession, root: str, minutes: int | None = DEFAULT_FRAME_MINUTES,
                           base: str | None = None) -> DataFrame:
-    """Rebuild the dashboard serving table; returns it."""
+    """Bring the dashboard's serving table up to date; returns it."""
     base = base or job_dir(spark, f"dashboard_{minutes}", root)
     _run(S.refresh_dashboard(spark, _source(root, "prediction_docs", PREDICTION_DOCS),
-                             lambda: read_predictions(tables.prediction_docs(spark, root)),
                              f"{base}/serving", f"{base}/checkpoint", minutes, trigger=None))
     return sinks.read_current(spark, f"{base}/serving")
 

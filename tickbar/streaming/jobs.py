@@ -8,8 +8,6 @@ a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tickbar.functions.timecols import minutes_before, utc_date, utc_hour
 from tickbar.functions.wire import decode_frame, encode_key, encode_value
 from tickbar.operators import forecast as M
 from tickbar.operators import predictions as P
-from tickbar.operators.bars import is_complete
+from tickbar.operators.bars import drop_incomplete, latest_bar
 from tickbar.operators.ordering import null_safe_join, with_position
 from tickbar.operators.trades import dedupe_trades, trades_to_bars
 from tickbar.schemas import DEFAULT_FRAME_MINUTES, FEATURES
@@ -68,44 +66,48 @@ def publish_latest_bars(spark: SparkSession, source: StreamSource, out: str, che
     """Send each symbol's newest complete bar whenever it differs from the last one sent.
 
     Two tables beside ``out`` are remembered across restarts: the newest
-    download of every bar (``out``_bars, by day), so that a revision can make
-    a bar incomplete and an earlier one the newest, and the last message of
-    each symbol (``out``_sent).  A symbol left without a complete bar gets a
-    NULL value, which withdraws its message.  Messages go to the topic (with
-    ``kafka`` options) or to ``out``, partitioned by batch id.
+    download of every bar (``out``_bars, by day), and the last message of each
+    symbol with its bar time (``out``_sent).  A micro-batch reads and rewrites
+    the days that it touches.  Only when a download makes a sent bar
+    incomplete are earlier days searched for the one before it.  A symbol left
+    without a complete bar gets a NULL value, which withdraws its message.
+    Messages go to the topic (with ``kafka`` options) or to ``out``,
+    partitioned by batch id.
     """
     bars, sent = f"{out.rstrip('/')}_bars", f"{out.rstrip('/')}_sent"
     download = F.struct("fetched_at", *FEATURES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with WorkTables(spark, "latest-bars") as tables:
-            new = tables.write(batch.select("symbol", "bar_ts", download.alias("bar")))
+            new = tables.write(batch.select("symbol", "bar_ts", download.alias("bar"), utc_date("bar_ts").alias("day")))
             if new.isEmpty():
                 return
             stored = sinks.read_if_exists(spark, bars)
-            if stored is not None:
-                same = stored.join(new.select("symbol", "bar_ts").distinct(), ["symbol", "bar_ts"], "left_semi")
-                new = new.unionByName(same.select("symbol", "bar_ts", "bar"))
-            newest = tables.write(new.groupBy("symbol", "bar_ts").agg(F.max("bar").alias("bar")))
-            sinks.merge_by_key(newest.withColumn("day", utc_date("bar_ts")), bars, ["symbol", "bar_ts"], ["day"])
-
-            touched = newest.select("symbol").distinct()
-            complete = (spark.read.parquet(bars).join(touched, "symbol", "left_semi")
-                        .select("symbol", "bar_ts", *[f"bar.{f}" for f in FEATURES]).where(is_complete()))
-            latest = complete.groupBy("symbol").agg(F.max("bar_ts").alias("ts"),
-                                                    *[F.max_by(f, "bar_ts").alias(f) for f in FEATURES])
-            value = F.when(F.col("ts").isNotNull(), encode_value())
-            messages = touched.join(latest, "symbol", "left").select(encode_key("symbol").alias("key"), value.alias("value"))
+            known = new if stored is None else new.unionByName(sinks.in_partitions(stored, new, ["day"]))
+            days = tables.write(known.groupBy("symbol", "bar_ts", "day").agg(F.max("bar").alias("bar")))
+            sinks.overwrite_partitions(days, bars, ["day"])
+
             last = sinks.read_if_exists(spark, sent)
             if last is None:
-                last = spark.createDataFrame([], "key binary, value binary")
-            changed = tables.write(
-                messages.join(last.select("key", F.col("value").alias("last")), "key", "left")
-                .where(~F.col("value").eqNullSafe(F.col("last"))).select("key", "value"))
+                last = spark.createDataFrame([], "symbol string, ts timestamp, key binary, value binary")
+            last = last.select("symbol", F.col("ts").alias("last_ts"), F.col("value").alias("last_value"))
+            newest = tables.write(new.select("symbol").distinct().join(_newest_complete(days), "symbol", "left")
+                                  .join(last, "symbol", "left"))
+            # Nothing changed outside these days, so a bar from them that isn't older than the last one sent is the newest.
+            ahead = F.col("last_ts").isNull() | F.coalesce(F.col("ts") >= F.col("last_ts"), F.lit(False))
+            withdrawn = tables.write(newest.where(~ahead).select("symbol", "last_ts", "last_value").join(
+                days.select("symbol", F.col("bar_ts").alias("last_ts")), ["symbol", "last_ts"], "left_semi"))
+            latest = newest.where(ahead)
+            if not withdrawn.isEmpty():
+                latest = latest.unionByName(_bars_before(spark.read.parquet(bars), withdrawn, tables))
+            value = F.when(F.col("ts").isNotNull(), encode_value())
+            changed = tables.write(latest.select("symbol", "ts", encode_key("symbol").alias("key"), value.alias("value"), "last_value")
+                                   .where(~F.col("value").eqNullSafe(F.col("last_value"))).drop("last_value"))
+            messages = changed.select("key", "value")
             if kafka:
-                changed.write.format("kafka").options(**kafka).save()
+                messages.write.format("kafka").options(**kafka).save()
             else:
-                sinks.overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
+                sinks.overwrite_partitions(messages.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
             sinks.merge_by_key(changed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(16)).cast("int")),
                                sent, ["key"], "bucket")
 
@@ -113,6 +115,33 @@ def publish_latest_bars(spark: SparkSession, source: StreamSource, out: str, che
     return start(writer, trigger)
 
 
+def _newest_complete(downloads: DataFrame) -> DataFrame:
+    """Each symbol's newest complete bar among the newest downloads."""
+    return latest_bar(drop_incomplete(downloads.select("symbol", F.col("bar_ts").alias("ts"), *[f"bar.{f}" for f in FEATURES])))
+
+
+# Days before a withdrawn bar that are searched before all older ones.
+NEAR_DAYS = 7
+
+
+def _bars_before(downloads: DataFrame, withdrawn: DataFrame, tables: WorkTables) -> DataFrame:
+    """The ``withdrawn`` symbols (symbol, last_ts, last_value) with the newest
+    complete bar before last_ts, or nulls: from the days just before, and for
+    symbols that have none there from all days."""
+    first, last = withdrawn.agg(F.date_sub(F.min(utc_date("last_ts")), NEAR_DAYS), F.max(utc_date("last_ts"))).first()
+    near = downloads.where(F.col("day").between(F.lit(first), F.lit(last)))
+    older = downloads.where(F.col("day") < F.lit(first))
+
+    def search(days: DataFrame, symbols: DataFrame) -> DataFrame:
+        return symbols.join(_newest_complete(days.join(symbols.select("symbol"), "symbol", "left_semi")), "symbol", "left")
+
+    found = tables.write(search(near, withdrawn))
+    missing = found.where("ts is null").select(*withdrawn.columns)
+    if missing.isEmpty():
+        return found
+    return found.where("ts is not null").unionByName(search(older, missing))
+
+
 def latest_messages(spark: SparkSession, out: str) -> DataFrame:
     """What a compacted topic keeps: per key the last message sent, unless it
     was withdrawn."""
@@ -121,19 +150,16 @@ def latest_messages(spark: SparkSession, out: str) -> DataFrame:
     return last.where(F.col("value").isNotNull())
 
 
-def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES,
-                 latest: DataFrame | None = None) -> DataFrame:
+def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES) -> DataFrame:
     """The dashboard's serving table: each symbol's trailing-window rows with
     a position and the latest close, prediction and volume on every row.
 
-    ``latest`` (one row per symbol: symbol, ts, _id, close, predicted_price,
-    volume) may come from the table the latest-prediction stream maintains;
-    otherwise it is aggregated from ``preds``.  Every window starts at or
-    after the smallest anchor minus the frame, so that bound is applied to
-    the store as a literal first: on a store partitioned by ``day`` it
-    prunes partitions, and it shrinks the join input on any store.
+    Every window starts at or after the smallest anchor minus the frame, so
+    that bound is applied to the store as a literal first: on a store
+    partitioned by ``day`` it prunes partitions, and it shrinks the join input
+    on any store.
     """
-    latest = latest if latest is not None else P.latest_per_symbol(preds)
+    latest = P.latest_per_symbol(preds)
     rows = P.timed(preds)
     if minutes is not None:
         rows = P.in_reach(rows, latest, minutes)
@@ -150,26 +176,34 @@ def serving_rows(preds: DataFrame, minutes: int | None = DEFAULT_FRAME_MINUTES,
                              "latest_close", "latest_predicted", "latest_volume")
 
 
-def refresh_dashboard(spark: SparkSession, source: StreamSource, read_store: Callable[[], DataFrame], out: str,
-                      checkpoint: str, minutes: int | None = DEFAULT_FRAME_MINUTES, trigger: str | None = "60 seconds",
-                      read_latest: Callable[[], DataFrame] | None = None):
-    """Every trigger, rebuild the serving table from the prediction store.
+def refresh_dashboard(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
+                      minutes: int | None = DEFAULT_FRAME_MINUTES, trigger: str | None = "60 seconds"):
+    """Every trigger, bring the serving table up to date with the new documents.
+
+    A symbol's newest time only grows, so its next window holds nothing but
+    rows of the last one and new documents.  Each micro-batch therefore reads
+    the windows that the one before it left (``out``_windows, one folder per
+    batch) and never the store; a replayed batch starts from the same windows
+    and gives the same table.  A new checkpoint starts from the first document.
 
-    The stream over new documents only paces the refresh.  Each refresh calls
-    ``read_store`` (typed predictions, as ``read_predictions`` gives them), so
-    it sees the documents stored by then, and publishes the serving table as a
-    new version under ``out``: readers (``read_current``) never find it
-    missing.  Versions that this run has replaced are removed one refresh
-    later.  ``read_latest`` gives what ``serving_rows`` takes as ``latest``.
+    The table is published as a new version under ``out``: readers
+    (``read_current``) never find it missing.  Versions and windows that this
+    run has replaced are removed one refresh later.
     """
-    published: list[str] = []
+    windows = f"{out.rstrip('/')}_windows"
+    replaced: list[list[str]] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = serving_rows(read_store(), minutes, read_latest and read_latest())
-        published.append(sinks.publish_version(rows, out))
-        for old in published[:-2]:
-            remove_own_folder(spark, old)
-            published.remove(old)
+        with WorkTables(spark, "dashboard") as tables:
+            rows = tables.write(P.timed(P.read_predictions(batch)))
+            if batch_id > 0:
+                rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{windows}/batch={batch_id - 1}"))
+            kept = f"{windows}/batch={batch_id}"
+            P.trailing_window(rows, minutes).write.mode("overwrite").parquet(kept)
+        replaced.append([kept, sinks.publish_version(serving_rows(spark.read.parquet(kept), None), out)])
+        if len(replaced) > 2:
+            for old in replaced.pop(0):
+                remove_own_folder(spark, old)
 
     writer = source.read(spark).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
