@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,17 @@ def unescape(text: str) -> str:
     return READ_BACK.sub(r"\1\2", text)
 
 
+def _ties_by_text(turns: list[dict], vocabulary: Vocabulary) -> Iterator[dict]:
+    """Sorted turns with those of equal turn and role put in the order of
+    their texts.  Texts are decoded for such ties only, so that they needn't be
+    shuffled beside their tokens."""
+    for _, tied in groupby(turns, key=itemgetter("turn", "role")):
+        tied = list(tied)
+        if len(tied) > 1:
+            tied.sort(key=lambda turn: unescape(decode(turn["text_ids"], vocabulary)))
+        yield from tied
+
+
 def format_conversations(turns: DataFrame, vocabulary: bytes) -> DataFrame:
     """``turns`` (conv_id, turn, role, text) to one row (conv_id, ids, loss)
     per conversation: token ids (unsigned 32-bit, little-endian) and one byte
@@ -52,17 +65,18 @@ def format_conversations(turns: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             roles, texts = ([escape(t.as_py() or "") for t in batch[name]] for name in ("role", "text"))
             ids = [pa.array(encoder.encode(t), pa.binary()) for t in (roles, texts)]
-            yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["turn"], batch["role"], batch["text"], *ids],
-                                             ["conv_id", "turn", "role", "text", "role_ids", "text_ids"])
+            yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["turn"], batch["role"], *ids],
+                                             ["conv_id", "turn", "role", "role_ids", "text_ids"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = Vocabulary(shared.value).size
+        known = Vocabulary(shared.value)
+        first = known.size
         before, between, after = (np.array([first + k], "<u4") for k in range(len(CONTROLS)))
         for batch in batches:
             sequences, masks = [], []
             for turns in batch["turns"].to_pylist():
                 parts, edges, at = [], [], 0
-                for turn in turns:
+                for turn in _ties_by_text(turns, known):
                     role, text = (np.frombuffer(turn[k], "<u4") for k in ("role_ids", "text_ids"))
                     parts += [before, role, between, text, after]
                     if turn["role"] == "assistant":
@@ -79,9 +93,9 @@ def format_conversations(turns: DataFrame, vocabulary: bytes) -> DataFrame:
 
     encoded = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                            "role", "text").mapInArrow(
-        encode, "conv_id long, turn long, role string, text string, role_ids binary, text_ids binary")
+        encode, "conv_id long, turn long, role string, role_ids binary, text_ids binary")
     whole = encoded.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text", "role_ids", "text_ids"))).alias("turns"))
+        F.sort_array(F.collect_list(F.struct("turn", "role", "role_ids", "text_ids"))).alias("turns"))
     return whole.mapInArrow(assemble, "conv_id long, ids binary, loss binary")
 
 
