@@ -5,6 +5,9 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
+
+from tickbar.llm import decontamination
 from tickbar.llm.decontamination import contamination, drop_contaminated, remove_spans
 from tickbar.llm.embeddings import near_duplicate_vectors, visited_cells
 from tickbar.llm.near_duplicates import near_duplicates
@@ -67,6 +70,32 @@ def test_benchmark_hits_of_neighbouring_texts_stay_apart(spark, texts):
     assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [3]
 
 
+@pytest.mark.parametrize("limit", [decontamination.BROADCAST_BYTES, 300])
+def test_contamination_equals_brute_force(spark, texts, monkeypatch, limit):
+    """Short alphabets make many equal windows; a small limit takes several scans."""
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", limit)
+    rng = np.random.default_rng(3)
+    items = [(f"i{k % 9}", " ".join(rng.choice(["a", "B", "é"], n))) for k, n in enumerate([0, 1, 2, 3, 4, 4, 5, 7, 9, 12, 12])]
+    items[1] = ("i1", "rare")
+    docs = [", ".join(rng.choice(["A", "b", "é", "x", "x2"], n)) for n in rng.integers(0, 40, 60)]
+    want = {}
+    for k, doc in enumerate(docs):
+        words, hit, found = doc.lower().split(", ") if doc else [], set(), set()
+        for name, text in items:
+            item = text.lower().split()
+            size = min(3, len(item))
+            windows = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)} if size else set()
+            for i in range(len(words)):
+                if tuple(words[i:i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    found.add(name)
+        want[k] = (len(words), hit, sorted(found))
+    table = spark.createDataFrame(items, "item_id string, text string")
+    got = {r.doc_id: (r.n_words, {w for a, z in zip(r.spans[::2], r.spans[1::2]) for w in range(a, z)}, r["items"])
+           for r in contamination(texts(docs), table, 3).collect()}
+    assert got == want and any(found for _, _, found in want.values())
+
+
 def test_vectors_link_as_in_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((12, 16))

@@ -1,8 +1,9 @@
 """Benchmark decontamination: find test items inside training documents.
 
 Every run of ten consecutive words of a benchmark item is a window.  The
-windows' hashes are broadcast as a set; each document's own windows are
-looked up there, and a hit counts once its words equal the item's.
+windows' hashes are broadcast as a sorted set, with the items' words; each
+document's own windows are looked up there, and a hit counts once its words
+equal the item's.
 """
 
 from __future__ import annotations
@@ -16,65 +17,85 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbar.llm.words import ALNUM_WORDS, split_words, window_hashes
+from tickbar.llm.words import ALNUM_WORDS, Words, split_words, window_hashes
 
 WINDOW = 10
-# Benchmark text broadcast at once; a larger benchmark takes several scans.
-BROADCAST_BYTES = 16 << 20
+# Largest window table broadcast at once; a larger benchmark takes several
+# scans.  A byte of item text takes up to 11 bytes there: itself, and half a
+# word's share of hashes and positions.  An item is never cut.
+BROADCAST_BYTES = 64 << 20
+BYTES_PER_TEXT_BYTE = 11
 
 MARKED = "doc_id long, text string, n_words long, spans array<int>, items array<string>"
 
-Windows = dict[int, dict[int, list[tuple[tuple[bytes, ...], str | None]]]]
+# Item ids, the fields of their ``Words``, and by window length the sorted hashes and first words of all windows.
+Windows = tuple[list[str | None], tuple[np.ndarray, ...], dict[int, tuple[np.ndarray, np.ndarray]]]
 
 
 def item_windows(rows: list[tuple[str | None, str | None]], length: int) -> Windows:
-    """Window hashes by window length, each with its words and item.  An item
-    with fewer words than a window is one window by itself."""
-    found: Windows = defaultdict(lambda: defaultdict(list))
-    item = 0
+    """The windows of some items (id, text).  An item with fewer words than a
+    window is one window by itself."""
+    none = np.zeros(0, dtype=np.int32)
+    data, starts, ends, first = [none.astype(np.uint8)], [none], [none], [none]
+    hashes, places = defaultdict(list), defaultdict(list)
+    n_words = n_bytes = 0
     for _, words in split_words(pa.array([text for _, text in rows], pa.string()), ALNUM_WORDS):
-        for a, z in zip(words.first[:-1], words.first[1:]):
-            size = min(length, int(z - a))
-            for k, code in enumerate(window_hashes(words.hashes[a:z], size).tolist() if size else []):
-                found[size][code].append((words.text(a + k, size), rows[item][0]))
-            item += 1
-    return {size: dict(codes) for size, codes in found.items()}
+        for a, z in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+            size = min(length, z - a)
+            if size:
+                hashes[size].append(window_hashes(words.hashes[a:z], size))
+                places[size].append(np.arange(a, z - size + 1, dtype=np.int32) + n_words)
+        data.append(words.data)
+        starts.append((words.starts + n_bytes).astype(np.int32))
+        ends.append((words.ends + n_bytes).astype(np.int32))
+        first.append((words.first[:-1] + n_words).astype(np.int32))
+        n_words, n_bytes = n_words + len(words.starts), n_bytes + len(words.data)
+    windows = {}
+    for size in hashes:
+        codes = np.concatenate(hashes[size])
+        order = np.argsort(codes, kind="stable")
+        windows[size] = codes[order], np.concatenate(places[size])[order]
+    fields = *map(np.concatenate, (data, starts, ends)), none, np.concatenate(first), none
+    return [item for item, _ in rows], fields, windows
 
 
 def _benchmark_blocks(benchmark: DataFrame, length: int) -> Iterator[Windows]:
     block, held = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        block.append(tuple(row))
-        held += len(row["text"] or "")
-        if held > BROADCAST_BYTES:
+        size = len((row["text"] or "").encode()) * BYTES_PER_TEXT_BYTE
+        if block and held + size > BROADCAST_BYTES:
             yield item_windows(block, length)
             block, held = [], 0
+        block.append(tuple(row))
+        held += size
     yield item_windows(block, length)
 
 
 def mark_windows(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     """Add the hits of these windows to a batch of MARKED rows.  ``spans``
     lists the first word of each hit run and the word after it, in turn."""
-    hashes = {size: np.sort(np.array(list(codes), dtype=np.uint64)) for size, codes in windows.items()}
+    names, fields, known_windows = windows
+    item_words = Words(*fields)
     old_spans, old_items = batch["spans"].to_pylist(), batch["items"].to_pylist()
     counts, spans, items = [], [], []
     for at, words in split_words(batch["text"], ALNUM_WORDS):
         # Word k of text t has slot k + t, so that each text ends with a slot of its own.
         edges = np.zeros(len(words.hashes) + len(words.first) - 1, dtype=np.int64)
         found: dict[int, set] = defaultdict(set)
-        for size, known in hashes.items():
+        for size, (known, places) in known_windows.items():
             codes = window_hashes(words.hashes, size)
-            near = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            hits = np.flatnonzero(known[near] == codes)
+            low = np.searchsorted(known, codes)
+            hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == codes)
+            high = np.searchsorted(known, codes[hits], side="right")
             texts = np.searchsorted(words.first, hits, side="right") - 1
-            for k, text in zip(hits.tolist(), texts.tolist()):
+            for k, text, a, z in zip(hits.tolist(), texts.tolist(), low[hits].tolist(), high.tolist()):
                 if k + size <= words.first[text + 1]:
-                    same = [item for known_words, item in windows[size][int(codes[k])]
-                            if known_words == words.text(k, size)]
+                    window = words.text(k, size)
+                    same = [p for p in places[a:z].tolist() if item_words.text(p, size) == window]
                     if same:
                         edges[k + text] += 1
                         edges[k + text + size] -= 1
-                        found[text].update(same)
+                        found[text].update(names[i] for i in np.searchsorted(item_words.first, same, side="right") - 1)
         for text, (a, z) in enumerate(zip(words.first[:-1], words.first[1:])):
             counts.append(z - a)
             before = old_spans[at + text]
