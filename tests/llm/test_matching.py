@@ -7,9 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tickbar.llm import decontamination
+from tickbar.llm import decontamination, embeddings
 from tickbar.llm.decontamination import contamination, drop_contaminated, remove_spans
-from tickbar.llm.embeddings import near_duplicate_vectors, visited_cells
+from tickbar.llm.embeddings import near_duplicate_vectors
 from tickbar.llm.near_duplicates import near_duplicates
 
 
@@ -112,15 +112,28 @@ def test_vectors_link_as_in_brute_force(spark):
     assert links and got == want
 
 
-def test_vectors_visit_all_cells_of_coinciding_centres():
-    # Means of identical vectors differ by rounding only.
-    centres = np.random.default_rng(1).standard_normal((50, 64))
-    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    for k in range(0, 50, 3):
-        centres[k] = np.repeat(centres[:1], 3 + 7 * k, axis=0).mean(axis=0)
-    near = centres[0] + np.random.default_rng(2).standard_normal((50, 64)) * 0.01
-    units = np.concatenate([centres[:1], near / np.linalg.norm(near, axis=1, keepdims=True)])
-    assert visited_cells(units, centres, 0.95)[1][:, ::3].all()
+def test_vectors_meet_in_code_slices(spark, monkeypatch):
+    """Many small buckets, cut into parts: links at and above the threshold are found once each, and none below it."""
+    monkeypatch.setattr(embeddings, "CELL", 20)
+    monkeypatch.setattr(embeddings, "BLOCK", 30)
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((400, 32))
+    vectors = np.concatenate([base, base + rng.standard_normal(base.shape) * 0.3, base[:1] + rng.standard_normal((200, 32)) * 0.1])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    got = np.array([found[k] for k in range(len(vectors))])
+    assert embeddings.slices_for(len(vectors), 0.95)[1] == 6
+    assert (got <= want).all() and got.sum() >= 0.995 * want.sum() and want[:400].sum() > 200
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 4.1]), (3, [1.0, 2.0, 0.0]), (4, [1.0, 2.0, 0.1]), (4, [1.0, 2.0, 0.1]), (5, [1.0]), (None, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in near_duplicate_vectors(table).where("vec_id is not null").collect())
+    assert got == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (4, 1, 3), (5, 0, 5)]
+    assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
 def test_a_third_of_the_vectors_identical(spark):
