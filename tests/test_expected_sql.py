@@ -22,6 +22,7 @@ CASES = {
     "minute_bars_job": (jobs.trades_to_bars_job, trades.TRADES_TO_MINUTE_BARS_SQL),
     "minute_bars_stream": (streams.stream_trades_to_bars, trades.TRADES_TO_MINUTE_BARS_SQL),
     "hourly_bars": (trades.trades_to_hourly_bars, trades.TRADES_TO_HOURLY_BARS_SQL),
+    "suspect_trades": (trades.suspect_trades, trades.SUSPECT_TRADES_SQL),
     "late_trade_report": (trades.late_trade_report, trades.LATE_TRADE_REPORT_SQL),
     "preview_latest_trades": (trades.preview_latest_trades, trades.PREVIEW_LATEST_TRADES_SQL),
     "table_row_counts": (trades.table_row_counts, trades.TABLE_ROW_COUNTS_SQL),
@@ -52,6 +53,8 @@ CASES = {
     "adhoc_frequencies": (predictions.adhoc_frequencies, predictions.ADHOC_FREQUENCIES_SQL),
     "error_histogram": (predictions.error_histogram, predictions.ERROR_HISTOGRAM_SQL),
     "adhoc_top_k": (predictions.adhoc_top_k, predictions.ADHOC_TOP_K_SQL),
+    "market_overview": (predictions.market_overview, predictions.MARKET_OVERVIEW_SQL),
+    "strategy_backtest": (predictions.strategy_backtest, predictions.STRATEGY_BACKTEST_SQL),
     "adhoc_window": (predictions.adhoc_window, predictions.ADHOC_WINDOW_SQL),
 }
 

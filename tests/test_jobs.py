@@ -2,6 +2,7 @@
 
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tickbar.operators import adhoc as AH
 from tickbar.operators import forecast as M
-from tickbar.plans import history, jobs, predictions
+from tickbar.plans import history, jobs, outcomes, predictions, topic
 from tickbar.sources import sinks, tables
 
 
@@ -111,3 +112,32 @@ def test_a_merge_reads_touched_partitions_only(spark, scratch):
     assert len({r[0] for r in chosen.select(F.input_file_name()).collect()}) == 1
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: []" not in plan
+
+
+def test_the_chain_serves_what_it_has_stored(spark, scratch):
+    folder = data_dir("odd")
+    served = outcomes.train_score_serve_job(spark, folder, scratch).collect()
+    messages = topic.decode_bar_messages(spark, folder).collect()
+    valid = [m for m in messages if m.valid]
+    newest, counts = {}, Counter(m.symbol for m in valid)
+    for m in sorted(valid, key=lambda m: (m.ts, m.partition, m.offset)):
+        newest[m.symbol] = (m.ts, m.close, m.volume, counts[m.symbol])
+    assert {r.symbol: (r.ts, r.close, r.volume, r.predictions) for r in served} == newest
+    assert sum(r.predictions for r in served) + spark.read.parquet(f"{scratch}/topic/rejects").count() == len(messages)
+    modelled = {r.symbol for r in sinks.read_current(spark, f"{scratch}/models").collect()}
+    assert {r.symbol for r in served if r.predicted_price is not None} == modelled & set(newest)
+    again = outcomes.train_score_serve_job(spark, folder, scratch).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, served), key=str)
+
+
+def test_missed_bars_are_scored_once(spark, scratch):
+    folder = data_dir("odd")
+    added = outcomes.catch_up_predictions_job(spark, folder, scratch).collect()
+    stored = {(r.symbol, r.ts) for r in predictions.read_predictions(spark, folder).collect()}
+    want = {}
+    for m in topic.decode_bar_messages(spark, folder).where("valid").orderBy("partition", "offset").collect():
+        if (m.symbol, m.ts) not in stored:
+            want[m.symbol, m.ts] = (m.partition, m.offset, m.close)
+    assert want and {(r.symbol, r.ts): (r.partition, r.offset, r.close) for r in added} == want and len(added) == len(want)
+    assert outcomes.catch_up_predictions_job(spark, folder, scratch).count() == len(added)
+    assert spark.read.parquet(scratch).count() == tables.prediction_docs(spark, folder).count() + len(added)

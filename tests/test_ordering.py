@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import utc_date
 from tickbar.operators.adhoc import bar_windows
-from tickbar.operators.ordering import global_position, with_next, with_position
+from tickbar.operators.ordering import global_position, lower_median, with_next, with_position
 
 UTC = dt.timezone.utc
 
@@ -67,3 +67,14 @@ def test_bar_windows_reach_back_over_short_days(spark):
     assert [r.change for r in got] == [None, 1, 3, 5, 7, 9, 11]
     assert [r.running_volume for r in got] == [0, 1, 3, 3, 4, 9, 15]
     assert [r.ma5_close for r in got] == [0, 0.5, 5 / 3, 3.5, 6, 11, 18]
+
+
+def test_lower_median_is_exact(spark):
+    rng = random.Random(3)
+    rows = [(key, float(rng.randrange(-5, 40))) for key in ("a", "b", None) for _ in range(rng.randrange(50, 90))] + [("one", 2.0)]
+    want = {}
+    for key in {k for k, _ in rows}:
+        values = sorted(v for k, v in rows if k == key)
+        want[key] = values[(len(values) - 1) // 2]
+    got = lower_median(spark.createDataFrame(rows, "key string, value double"), ["key"], "value", F.floor(F.col("value") / 7))
+    assert {r.key: r.median for r in got.collect()} == want

@@ -137,6 +137,27 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long")).drop("_pid", "_local", "_offset")
 
 
+def lower_median(df: DataFrame, keys: Sequence[str], value: str, segment: Column, name: str = "median") -> DataFrame:
+    """One row per key: the exact middle one of its values in ascending order,
+    of an even number the lower of the two middle ones.
+
+    Equal values are counted first, and ``segment``, which must not decrease
+    along ``value``, cuts a key's values into runs: the runs' counts show which
+    one holds the middle, so no task gets all values of a key.
+    """
+    keys = list(keys)
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).withColumn(_SEG, segment)
+    so_far = Window.partitionBy(*keys, _SEG).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = counted.select(*keys, _SEG, value, F.sum("_n").over(so_far).alias("_upto"))
+    earlier = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    middle = (values.groupBy(*keys, _SEG).agg(F.max("_upto").alias("_n"))
+              .select(*keys, _SEG, "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                      F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"))
+              .withColumn("_at", F.expr("(_total + 1) div 2 - _offset")).where("_at between 1 and _n"))
+    return (null_safe_join(values, middle.select(*keys, _SEG, "_at"), [*keys, _SEG]).where("_upto >= _at")
+            .groupBy(*keys).agg(F.min(value).alias(name)))
+
+
 def next_after(rows: DataFrame, events: DataFrame, key: str, order: str, segment: Column,
                values: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Attach to each of ``rows`` the earliest of ``events`` with the same key

@@ -3,7 +3,7 @@ prediction quality measured against the next bar's close."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.text import fixed_decimals, shortest_text
@@ -127,6 +127,32 @@ def bars_from_predictions(preds: DataFrame) -> DataFrame:
             .select("symbol", "ts", *[F.col(f"_top.{f}").alias(f) for f in fields]))
 
 
+def relative_change(new: str, old: str) -> Column:
+    """new / old - 1, or NULL where either isn't a finite number or old is 0."""
+    usable = (F.abs(new) < float("inf")) & (F.abs(old) < float("inf")) & (F.col(old) != 0)
+    return F.when(usable, F.col(new) / F.col(old) - 1)
+
+
+def market_overview(preds: DataFrame) -> DataFrame:
+    """Each symbol's newest bar, its change since the last bar of an earlier
+    UTC day, and its position by predicted change, greatest first.
+
+    Documents are reduced to the last bar of each symbol and day before a
+    window looks at the day before.
+    """
+    last = F.max(F.struct("ts", "_id", "close", "predicted_price")).alias("_last")
+    days = (preds.where(F.col("ts").isNotNull() & F.col("symbol").isNotNull())
+            .groupBy("symbol", utc_date("ts").alias("day")).agg(last))
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    newest = (days.select("symbol", "_last.*", F.lag("_last.close").over(by_day).alias("prev_close"),
+                          F.lead("day").over(by_day).isNull().alias("_newest")).where("_newest")
+              .withColumn("day_change", relative_change("close", "prev_close"))
+              .withColumn("predicted_change", relative_change("predicted_price", "close")))
+    placed = global_position(newest, [F.col("predicted_change").desc_nulls_last(), F.col("symbol")])
+    return placed.select(F.col("position").cast("int").alias("position"), "symbol", "ts", "close", "prev_close", "day_change",
+                         "predicted_price", "predicted_change")
+
+
 def settled(preds: DataFrame, bars: DataFrame) -> DataFrame:
     """Each document with the first bar after its own: settled_ts,
     actual_close and err = prediction - close.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import MICROS_PER_SECOND, floor_time, utc_date
+from tickbar.operators.ordering import lower_median, null_safe_join
 from tickbar.session import materialize
 
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "seq", "price", "size", "venue", "cond", "received_at"]
@@ -61,6 +62,23 @@ def block_trades(trades: DataFrame, min_size: int = 10_000) -> DataFrame:
     return trades.where(F.col("size") >= F.lit(min_size)).select(*cols).distinct()
 
 
+def suspect_trades(trades: DataFrame, factor: float = 5) -> DataFrame:
+    """Distinct trades more than ``factor`` times above or below the median
+    price of their symbol and UTC day, as a misplaced decimal point makes them.
+
+    Only the median needs every trade to be counted once; copies among the few
+    suspects are dropped after the comparison.
+    """
+    priced = trades.where(F.col("price").isNotNull() & ~F.isnan("price")).withColumn("day", utc_date("ts"))
+    # Steps of one percent; prices that aren't above 0 come first.
+    step = F.coalesce(F.floor(F.ln("price") * 100), F.lit(-1_000_000))
+    medians = lower_median(priced.select("trade_id", "symbol", "day", "price").distinct(), ["symbol", "day"], "price", step,
+                           "median_price")
+    far = (F.col("price") > F.col("median_price") * factor) | (F.col("price") < F.col("median_price") / factor)
+    return (null_safe_join(priced, medians, ["symbol", "day"]).where(far)
+            .select("trade_id", "symbol", "ts", "price", "size", "venue", "median_price").distinct())
+
+
 def late_trade_report(trades: DataFrame, late_seconds: int = 60) -> DataFrame:
     """Per symbol and UTC day of ts: trades, late ones (capture delay above
     ``late_seconds``), the largest delay in whole seconds and the late share."""

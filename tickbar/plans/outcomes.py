@@ -1,5 +1,6 @@
-"""Jobs that combine several tables: predictions settled against what came
-next, and a training history without gaps."""
+"""Jobs that combine several tables: the whole chain from training to serving,
+predictions made up for or settled against what came next, and a training
+history without gaps."""
 
 from __future__ import annotations
 
@@ -10,9 +11,11 @@ from tickbar.functions.timecols import utc_date
 from tickbar.operators import bars as B
 from tickbar.operators import messages as MSG
 from tickbar.operators import trades as TR
+from tickbar.operators.forecast import score
 from tickbar.operators.predictions import read_predictions, settled
+from tickbar.schemas import FEATURES
 from tickbar.plans.history import DROP_INCOMPLETE_SQL
-from tickbar.plans.jobs import job_dir
+from tickbar.plans.jobs import ingest_bar_messages_job, job_dir, saved_models, train_next_close_job
 from tickbar.plans.predictions import READ_PREDICTIONS_SQL
 from tickbar.plans.topic import VALID_TOPIC_BARS_SQL
 from tickbar.plans.trades import TRADES_TO_MINUTE_BARS_SQL
@@ -20,6 +23,50 @@ from tickbar.session import WorkTables
 from tickbar.sources import sinks, tables
 
 
+def train_score_serve_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the whole chain once and return each symbol's newest prediction.
+
+    Each step reads what the one before it has written: ``models`` (trained from
+    the vendor bars), ``topic`` (valid bars and rejected messages),
+    ``predictions`` (every valid bar scored, by day) and ``serving``.  A rerun
+    replaces them all, so nothing is stored twice.
+    """
+    out = out or job_dir(spark, "chain", root)
+    train_next_close_job(spark, root, f"{out}/models")
+    models = sinks.read_current(spark, f"{out}/models")
+    bars = ingest_bar_messages_job(spark, root, f"{out}/topic")
+    scored = score(bars, models, symbols_present=True).withColumn("day", utc_date("ts"))
+    stored = sinks.replace_table(scored, f"{out}/predictions", ["day"])
+    newest = F.max(F.struct("ts", "partition", "offset", "close", "predicted_price", "volume")).alias("_newest")
+    serving = (stored.groupBy("symbol").agg(newest, F.count("*").alias("predictions"))
+               .select("symbol", "_newest.ts", "_newest.close", "_newest.predicted_price", "_newest.volume", "predictions"))
+    return spark.read.parquet(sinks.publish_version(serving, f"{out}/serving"))
+
+
+def catch_up_predictions_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score the bars that reached the topic while no scorer was running.
+
+    The predictions table in ``out`` starts as a copy of the stored documents.
+    Bars of the topic whose symbol and time it lacks are scored with the saved
+    models and added, from the last message of each; a rerun finds none of them
+    missing.  Returns all rows added so far.
+    """
+    out = out or job_dir(spark, "caught_up", root)
+    columns = ["symbol", "ts", *FEATURES, "partition", "offset", "predicted_price"]
+    stored = sinks.read_if_exists(spark, out)
+    if stored is None:
+        docs = read_predictions(tables.prediction_docs(spark, root))
+        stored = sinks.replace_table(docs.withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("long"))
+                                     .withColumn("day", utc_date("ts")), out, ["day"])
+    last = F.max(F.struct("partition", "offset", *FEATURES)).alias("_last")
+    sent = MSG.valid_bars(tables.bar_messages(spark, root)).groupBy("symbol", "ts").agg(last).select("symbol", "ts", "_last.*")
+    missed = sent.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
+    with WorkTables(spark, "caught-up") as work:   # a table can't be read and added to in one job
+        added = work.write(score(missed, saved_models(spark, root), symbols_present=True).select(*columns, utc_date("ts").alias("day")))
+        added.write.mode("append").partitionBy("day").parquet(out)
+    return spark.read.schema(stored.schema).parquet(out).where("offset is not null").select(*columns)
+
+
 def settle_predictions_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Settle every stored prediction against the vendor's next close and keep
     the outcomes by day, one row per document.  A later run changes only the

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickbar.operators import adhoc as AH
 from tickbar.operators import predictions as P
 from tickbar.operators.indicators import indicators
+from tickbar.operators.strategy import replay_strategy
 from tickbar.schemas import DEFAULT_FRAME_MINUTES
 from tickbar.sources import tables
 
@@ -147,6 +148,16 @@ def indicator_series(spark: SparkSession, root: str) -> DataFrame:
     return indicators(P.bars_from_predictions(read_predictions(spark, root)))
 
 
+def market_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Every symbol's newest close, its change since the day before, and its place by predicted move."""
+    return P.market_overview(read_predictions(spark, root))
+
+
+def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Capital from holding each symbol only while a rise was predicted."""
+    return replay_strategy(P.bars_from_predictions(read_predictions(spark, root)))
+
+
 def adhoc_table(spark: SparkSession, root: str, stages: list[AH.Stage] | None = None) -> DataFrame:
     """Run a caller's multi-step query over the predictions; every row comes
     back with outcome 'rows', or one row with outcome 'no rows'."""
@@ -328,3 +339,31 @@ SELECT symbol, ts, close, lag(close) OVER w AS prev_close, close - lag(close) OV
        avg(CASE WHEN isfinite(close) OR isinf(close) THEN close END)
          OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS ma5_close
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY ts)"""
+
+MARKET_OVERVIEW_SQL = f"""
+WITH {_PREDICTIONS_SQL}, {_BARS_SQL},
+days AS (
+  SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, arg_max_null(close, ts) AS close FROM bars GROUP BY ALL),
+newest AS (SELECT * FROM bars QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1),
+joined AS (
+  SELECT n.symbol, n.ts, n.close, arg_max_null(d.close, d.day) FILTER (d.day IS NOT NULL) AS prev_close, n.predicted_price
+  FROM newest n LEFT JOIN days d ON d.symbol = n.symbol AND d.day < CAST(n.ts AT TIME ZONE 'UTC' AS DATE) GROUP BY ALL),
+changes AS (
+  SELECT *, CASE WHEN isfinite(close) AND isfinite(prev_close) AND prev_close <> 0 THEN close / prev_close - 1 END AS day_change,
+    CASE WHEN isfinite(close) AND isfinite(predicted_price) AND close <> 0 THEN predicted_price / close - 1 END AS predicted_change
+  FROM joined)
+SELECT row_number() OVER (ORDER BY predicted_change DESC NULLS LAST, symbol)::INT AS position, symbol, ts, close, prev_close,
+       day_change, predicted_price, predicted_change FROM changes"""
+
+STRATEGY_BACKTEST_SQL = f"""
+WITH {_PREDICTIONS_SQL}, {_BARS_SQL},
+priced AS (
+  SELECT symbol, ts, close, lag(close) OVER w AS last_close, lag(predicted_price) OVER w AS predicted
+  FROM bars WHERE isfinite(close) AND close > 0 WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+steps AS (SELECT *, coalesce(predicted > last_close AND NOT isnan(predicted), false) AS held FROM priced),
+run AS (
+  SELECT *, product(CASE WHEN held THEN close / last_close ELSE 1 END) OVER (PARTITION BY symbol ORDER BY ts) AS capital FROM steps),
+peaks AS (SELECT *, max(capital) OVER (PARTITION BY symbol ORDER BY ts) AS peak FROM run)
+SELECT symbol, count(*) AS bars, count(*) FILTER (held) AS held, arg_max(capital, ts) AS final_capital,
+       arg_max(close, ts) / arg_min(close, ts) AS buy_hold, max(1 - capital / peak) AS max_drawdown
+FROM peaks GROUP BY symbol"""

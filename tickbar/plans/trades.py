@@ -19,6 +19,11 @@ def block_trades(spark: SparkSession, root: str, min_size: int = 10_000) -> Data
     return TR.block_trades(tables.trades(spark, root), min_size)
 
 
+def suspect_trades(spark: SparkSession, root: str, factor: float = 5) -> DataFrame:
+    """Trades whose price is ``factor`` times off the day's median."""
+    return TR.suspect_trades(tables.trades(spark, root), factor)
+
+
 def late_trade_report(spark: SparkSession, root: str, late_seconds: int = 60) -> DataFrame:
     """Per symbol and day: trades captured more than ``late_seconds`` after their time."""
     return TR.late_trade_report(tables.trades(spark, root), late_seconds)
@@ -93,3 +98,11 @@ SELECT 'trades' AS table_name, count(*) AS rows, count(DISTINCT trade_id) AS dis
 UNION ALL SELECT 'bar_history', count(*), (SELECT count(*) FROM (SELECT DISTINCT symbol, bar_ts FROM bar_history)) FROM bar_history
 UNION ALL SELECT 'bar_messages', count(*), (SELECT count(*) FROM (SELECT DISTINCT "partition", "offset" FROM bar_messages)) FROM bar_messages
 UNION ALL SELECT 'prediction_docs', count(*), count(DISTINCT _id) FROM prediction_docs"""
+
+SUSPECT_TRADES_SQL = """
+WITH t AS (
+  SELECT DISTINCT trade_id, symbol, ts, price, size, venue, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM trades WHERE price IS NOT NULL AND NOT isnan(price)),
+m AS (SELECT symbol, day, quantile_disc(price, 0.5) AS median_price FROM t GROUP BY symbol, day)
+SELECT trade_id, symbol, ts, price, size, venue, median_price FROM t JOIN m USING (symbol, day)
+WHERE price > 5 * median_price OR price < median_price / 5"""
