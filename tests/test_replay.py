@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tickbar.operators.indicators import indicators
 from tickbar.plans import jobs, outcomes, replay
@@ -144,3 +145,74 @@ def test_model_versions_replay_the_downloads(spark, folder, scratch):
             assert (r.replaced_r2 is None) == (symbol not in before or r.r2 is None)
         before = want
     assert spark.read.parquet(f"{scratch}/out/version=1").count() == len([r for r in got if r.version == 1])
+
+
+def fitted(bars):
+    """Train rows, test rows and least-squares weights for complete bars in time order."""
+    x = np.array([b[2:7] for b in bars], dtype=float).reshape(-1, 5)
+    design, target = np.column_stack([np.ones(len(x)), x])[:-1], x[1:, 3]
+    n = len(target) - math.ceil(len(target) / 5)
+    if n < 1:
+        return None
+    scale = np.abs(design).max(axis=0)
+    return n, design[n:], target[n:], np.linalg.lstsq(design[:n] / scale, target[:n], rcond=None)[0] / scale
+
+
+def r2(model, design, target):
+    return 1 - ((target - design @ model) ** 2).sum() / ((target - target.mean()) ** 2).sum()
+
+
+def test_versions_equal_a_refit_when_bars_come_late_and_are_withdrawn(spark, folder, scratch):
+    rng = random.Random(11)
+    rows = []
+    for symbol, n in (("AAA", 400), ("BBB", 60), ("CCC", 4)):
+        price = 100.0
+        for k in range(n):
+            ts = START + dt.timedelta(minutes=k * (60 * 24 * 50 // n) + rng.randrange(9))
+            # Downloads in any order: later ones bring earlier days, change bars or take them back.
+            for day in sorted(rng.sample(range(60, 67), rng.choice([1, 1, 1, 2, 3]))):
+                price += rng.uniform(-1, 1)
+                o, c = price + rng.uniform(-0.5, 0.5), rng.choice([price] * 9 + [None, math.nan])
+                rows.append((symbol, ts, o, price + 1 + rng.random(), price - 1 - rng.random(), c, rng.randrange(1, 5000), START + dt.timedelta(days=day)))
+    last = START + dt.timedelta(days=67)
+    rows += [(*r[:5], None, r[6], last) for r in rows if r[0] == "BBB"]   # all of them taken back
+    rows = list({(r[0], r[1], r[7]): r for r in rows}.values())
+    got = {(r.version, r.symbol): r for r in replay.model_versions(spark, folder(rows), f"{scratch}/out").collect()}
+    want, before = {}, {}
+    for version, day in enumerate(sorted({r[7] for r in rows}), 1):
+        models = {}
+        for symbol in ("AAA", "BBB", "CCC"):
+            newest = {r[1]: r for r in sorted(rows, key=lambda r: r[7]) if r[0] == symbol and r[7] <= day}
+            model = fitted([r for _, r in sorted(newest.items()) if r[5] is not None and not math.isnan(r[5])])
+            if model:
+                models[symbol] = model
+                want[version, symbol] = (*model, before.get(symbol))
+        before = models
+    assert got.keys() == want.keys() and (8, "BBB") not in got and (7, "BBB") in got
+    for key, (n, design, target, weights, old) in want.items():
+        r = got[key]
+        assert (r.n_train, r.n_test) == (n, len(target))
+        if n > 6 and len(target) > 1:
+            assert r.r2 == pytest.approx(r2(weights, design, target), rel=1e-6)
+        if old is None or len(target) == 1:
+            assert r.replaced_r2 is None
+        elif old[0] > 6:
+            assert r.replaced_r2 == pytest.approx(r2(old[3], design, target), rel=1e-6)
+
+
+def test_a_version_costs_its_changes_not_the_history(spark, folder, scratch, monkeypatch):
+    rng = random.Random(12)
+    rows = []
+    for day in range(30):
+        for minute in range(60):
+            ts = START.replace(minute=0) + dt.timedelta(days=day, minutes=minute)
+            rows.append(("AAA", ts, *[100 + rng.random() for _ in range(4)], rng.randrange(1, 5000), ts.replace(hour=23, minute=0)))
+    root, written, write = folder(rows), [], DataFrameWriter.parquet
+
+    def counted(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    assert replay.model_versions(spark, root, f"{scratch}/out").count() == 30
+    assert sum(written) < 2 * len(rows)

@@ -22,8 +22,9 @@ def is_complete(prefix: str = "") -> Column:
     return cond
 
 
-def normalize_bars(history: DataFrame) -> DataFrame:
-    """One bar per (symbol, bar_ts): the row of the latest download.
+def normalize_bars(history: DataFrame, *within: str) -> DataFrame:
+    """One bar per (symbol, bar_ts): the row of the latest download; with
+    ``within``, the latest for each value of those columns.
 
     Rows that share symbol, bar_ts and fetched_at are copies, so taking each
     field by the greatest fetched_at reads one and the same row (NULL and
@@ -31,8 +32,8 @@ def normalize_bars(history: DataFrame) -> DataFrame:
     aggregate, computed partially in each task before the shuffle.
     """
     fields = [F.max_by(f, "fetched_at").alias(f) for f in FEATURES]
-    return (history.groupBy("symbol", "bar_ts").agg(*fields)
-            .select("symbol", F.col("bar_ts").alias("ts"), *FEATURES))
+    return (history.groupBy("symbol", "bar_ts", *within).agg(*fields)
+            .select("symbol", F.col("bar_ts").alias("ts"), *within, *FEATURES))
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@ model table as it stood after each download."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbar.functions.timecols import utc_date
 from tickbar.operators import bars as B
 from tickbar.operators import forecast as M
 from tickbar.operators.backtest import hourly_retrained
+from tickbar.operators.versions import versioned_models
 from tickbar.plans.jobs import job_dir
 from tickbar.session import WorkTables
 from tickbar.sources import sinks, tables
@@ -34,11 +35,10 @@ def model_versions(spark: SparkSession, root: str, out: str | None = None) -> Da
     symbol's model with the one that it replaces.
 
     Version v uses the rows fetched by the end of the v-th UTC date with a
-    download.  A symbol is refitted only in versions that bring it new rows;
+    download.  A symbol is refitted only in versions that change its bars;
     otherwise its model is carried over.  Each version is a partition of
-    ``out`` that holds the whole model table and stays readable.  All missing
-    versions are fitted in one pass, with (version, symbol) in place of the
-    symbol.  Dates with downloads, a few hundred a year, are read to the driver.
+    ``out`` that holds the whole model table and stays readable.  Dates with
+    downloads, a few hundred a year, are read to the driver.
     """
     out = out or job_dir(spark, "model_versions", root)
     history = tables.bar_history(spark, root)
@@ -47,23 +47,11 @@ def model_versions(spark: SparkSession, root: str, out: str | None = None) -> Da
     versions = spark.createDataFrame(numbered, "version int, date date, fitted_at timestamp")
     with WorkTables(spark, "model-versions") as work:
         rows = history.withColumn("date", utc_date("fetched_at")).join(F.broadcast(versions.drop("fitted_at")), "date")
-        changes = rows.select("symbol", "version").distinct()
-        changes = work.write(changes.withColumn("until", F.coalesce(
-            F.lead("version").over(Window.partitionBy("symbol").orderBy("version")) - 1, F.lit(len(numbered)))))
-        seen = (rows.join(changes.select("symbol", F.col("version").alias("fit")), "symbol").where("version <= fit")
-                .withColumn("symbol", F.struct("fit", "symbol")).select(*history.columns))
-        split = work.write(M.labelled_split(B.complete_bars(seen)))
-        models = work.write(M.models_from_split(split))
-        fits = work.write(changes.join(models.select("symbol.fit", F.col("symbol.symbol").alias("symbol"), "features", "weights", "intercept",
-                                                     "n_train", "n_test", "r2").withColumnRenamed("fit", "version"), ["symbol", "version"], "left"))
-        # A model is judged on the test rows of the version that replaces it.
-        last = Window.partitionBy("symbol").orderBy("version")
-        replaced = fits.select(F.struct(F.col("version").alias("fit"), "symbol").alias("symbol"),
-                               F.lag("weights").over(last).alias("weights"), F.lag("intercept").over(last).alias("intercept"))
-        before = (M.score(split.where("split = 'test'"), replaced.where("weights is not null")).groupBy("symbol")
-                  .agg(M.r2_from().alias("replaced_r2")).select(F.col("symbol.fit").alias("version"), F.col("symbol.symbol").alias("symbol"), "replaced_r2"))
-        whole = (fits.where("n_train is not null").join(before, ["symbol", "version"], "left")
-                 .withColumn("fit", F.col("version")).withColumn("version", F.explode(F.sequence("fit", "until")))
+        # Dealt out by bar, so that all downloads of a bar are together from here on.
+        downloads = B.normalize_bars(rows.repartition("symbol", "bar_ts"), "version")
+        models = versioned_models(downloads, work).where("n_train is not null")
+        whole = (models.withColumn("fit", F.col("version"))
+                 .withColumn("version", F.explode(F.sequence("fit", F.least("until", F.lit(len(numbered))))))
                  # Carried over, a model replaces itself.
                  .withColumn("replaced_r2", F.when(F.col("version") == F.col("fit"), F.col("replaced_r2")).otherwise(F.col("r2")))
                  .join(F.broadcast(versions.drop("date")), "version")
